@@ -106,12 +106,11 @@ def breakdown(tagged: DataFrame) -> DataFrame:
 
 def reconcile(raw: DataFrame, tagged: DataFrame) -> DataFrame:
     """Raw, clean and quarantined row counts; raw is counted from the input itself."""
-    raw_count = raw.agg(F.count(F.lit(1)).alias("raw"))
-    sides = tagged.agg(
+    raw_count = raw.agg(F.count(F.lit(1)))
+    both = tagged.agg(
         F.count_if(F.col(REASON).isNull()).alias("clean"),
         F.coalesce(F.sum(_quarantined_per_row()), F.lit(0)).alias("quarantine"),
-    )
-    both = raw_count.crossJoin(sides)
+    ).select(raw_count.scalar().alias("raw"), "clean", "quarantine")
     return both.select(
         F.inline(
             F.array(
