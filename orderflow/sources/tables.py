@@ -22,11 +22,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Create or replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    """Create or replace the table at ``path`` with ``df``.
+
+    Partitioned writes are rebalanced on the partition columns first, so each partition gets
+    few files; adaptive execution still splits a partition that holds a large share of rows.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def append(df: DataFrame, path: str, columns: Sequence[str]) -> None:
@@ -54,7 +58,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
