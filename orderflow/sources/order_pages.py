@@ -104,20 +104,29 @@ def latest_successful(pages: DataFrame) -> DataFrame:
     ).select("page_no", "f.fetched_at", "f.range_start", "f.range_end", "f.body")
 
 
-def records_from_bodies(bodies: DataFrame, fields: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """One row per element of each body's JSON array, with ``fields`` as text."""
-    fields = list(fields)
-    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+def records_from_bodies(bodies: DataFrame, fields: Sequence[str] = RAW_COLUMNS, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per element of each body's JSON array, with ``fields`` as text.
+
+    Columns named in ``carry`` (such as ``page_no``) are copied from the page onto its records.
+    """
+    fields, carry = list(fields), list(carry)
+    carried = [bodies.schema[c] for c in carry]
+    schema = T.StructType(carried + [T.StructField(f, T.StringType(), True) for f in fields])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for page_no, body in zip(pdf["page_no"], pdf["body"]):
+            for i, (page_no, body) in enumerate(zip(pdf["page_no"], pdf["body"])):
+                extra = [pdf[c].iloc[i] for c in carry]
                 for rec in _page_records(body, page_no):
-                    rows.append([as_text(rec, f) for f in fields])
-            yield pd.DataFrame(rows, columns=fields, dtype=object)
-
-    return bodies.select("page_no", "body").mapInPandas(decode, schema)
+                    rows.append(extra + [as_text(rec, f) for f in fields])
+            out = pd.DataFrame(rows, columns=carry + fields)
+            for f in fields:
+                out[f] = out[f].astype(object)
+            yield out
+
+    needed = list(dict.fromkeys(["page_no", "body", *carry]))
+    return bodies.select(*needed).mapInPandas(decode, schema)
 
 
 def field_kind_counts(bodies: DataFrame, fields: Sequence[str] = RAW_COLUMNS) -> DataFrame:
