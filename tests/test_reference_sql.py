@@ -1,0 +1,34 @@
+"""Every query with reference SQL gives the same rows as DuckDB running that SQL."""
+
+import pytest
+
+from orderflow.plans import cleaning, incremental, ingest, profiling, reports, streams
+from tests.compare import assert_same_rows, data_dir
+
+MODULES = [cleaning, reports, ingest, profiling, incremental, streams]
+
+
+def _pairs():
+    out = []
+    for module in MODULES:
+        for attr in dir(module):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[:-4].lower()
+                fn = getattr(module, name, None)
+                if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
+                    out.append((name, fn, getattr(module, attr)))
+    return out
+
+
+PAIRS = _pairs()
+
+
+def test_every_query_module_has_reference_sql():
+    assert len(PAIRS) >= 55
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_query_matches_reference_sql(spark, dataset, name, fn, sql):
+    folder = data_dir(dataset)
+    assert_same_rows(fn(spark, folder), sql, folder)
