@@ -76,7 +76,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str] = KEY, cols
         eq = F.col(c).eqNullSafe(F.col("_t_" + c))
         cond = eq if cond is None else cond & eq
     loose_new = loose.join(t, cond, "left_anti")
-    return kept.unionByName(replaced).unionByName(loose_new)
+    return kept.unionByName(replaced).unionByName(loose_new).select(*cols)
 
 
 def touched_dates(target: DataFrame, changes: DataFrame, date_of: Column, key: Sequence[str] = KEY, cols: Sequence[str] = RAW_COLUMNS) -> DataFrame:
