@@ -141,3 +141,51 @@ def profile(raw: DataFrame) -> DataFrame:
         .unionByName(_metrics(cols, col_names))
         .unionByName(_metrics(keys, keys.columns))
     )
+
+
+def missing_profile(raw: DataFrame, cols: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """One row: NULL-or-blank count per column, as ``null_<column>``."""
+    return raw.agg(*[F.count_if(is_blank(c)).cast("long").alias(f"null_{c}") for c in cols])
+
+
+def field_counts(raw: DataFrame, field: str) -> DataFrame:
+    """(<field>, how_many): every raw value with its count, NULL included, most frequent first."""
+    counts = raw.groupBy(field).agg(F.count(F.lit(1)).cast("long").alias("how_many"))
+    return counts.orderBy(F.col("how_many").desc(), F.col(field).asc_nulls_first())
+
+
+def integer_profile(raw: DataFrame, col: str = "qty") -> DataFrame:
+    v = read_int(col)
+    return raw.agg(
+        F.min(v).alias(f"min_{col}"),
+        F.max(v).alias(f"max_{col}"),
+        F.count_if(v <= 0).cast("long").alias("zero_or_negative"),
+        F.count_if(~F.coalesce(F.col(col).rlike(WHOLE_NUMBER), F.lit(False))).cast("long").alias("not_a_whole_number"),
+    )
+
+
+def number_profile(raw: DataFrame, col: str = "unit_price", sentinel: float = 999999) -> DataFrame:
+    v = read_decimal(col)
+    return raw.agg(
+        F.min(v).alias("min_price"),
+        F.max(v).alias("max_price"),
+        F.count_if(v == 0).cast("long").alias("zero_price"),
+        F.count_if(v == float(sentinel)).cast("long").alias(f"placeholder_{int(sentinel)}"),
+        F.count_if(~F.coalesce(F.col(col).rlike(PLAIN_PRICE), F.lit(False))).cast("long").alias("not_a_number"),
+    )
+
+
+def date_profile(raw: DataFrame, col: str = "fx_reference_date") -> DataFrame:
+    v = read_date(col)
+    return raw.agg(
+        F.min(v).alias("earliest_fx_date"),
+        F.max(v).alias("latest_fx_date"),
+        F.count_if(v.isNull()).cast("long").alias("invalid_dates"),
+    )
+
+
+def key_profile(raw: DataFrame) -> DataFrame:
+    """total_rows and exact distinct counts of the candidate keys; a key's count equals total_rows."""
+    keys = key_counts(raw)
+    total = raw.agg(F.count(F.lit(1)))
+    return keys.select(total.scalar().cast("long").alias("total_rows"), *[F.col(c).cast("long") for c in keys.columns])

@@ -2,10 +2,10 @@
 
 import pytest
 
-from orderflow.plans import cleaning, incremental, ingest, profiling, reports, streams
+from orderflow.plans import blocks, cleaning, incremental, ingest, profiling, reports, streams
 from tests.compare import assert_same_rows, data_dir
 
-MODULES = [cleaning, reports, ingest, profiling, incremental, streams]
+MODULES = [cleaning, reports, ingest, profiling, incremental, streams, blocks]
 
 
 def _pairs():
