@@ -12,6 +12,8 @@ from orderflow.functions.parse import (
     round_money,
     strip_ws,
     ts_shape,
+    utc_date,
+    utc_month,
 )
 
 __all__ = [
@@ -25,4 +27,6 @@ __all__ = [
     "round_money",
     "strip_ws",
     "ts_shape",
+    "utc_date",
+    "utc_month",
 ]

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 TS_ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TS_EPOCH_PATTERN = r"^[0-9]{9,10}\z"
 TS_DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
-TS_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-TS_DAY_FIRST_FORMAT = "dd/MM/yyyy HH:mm"
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DIGITS_PATTERN = r"^[0-9]+\z"
@@ -29,9 +27,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters treated as white space around numbers.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: str | Column) -> Column:
     """Text without surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: str | Column) -> Column:
@@ -63,21 +65,40 @@ def read_date(c: str | Column) -> Column:
     return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
 
 
+def _utc_instant(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
+    """The UTC instant of calendar fields, NULL for impossible ones (a second of 60 included)."""
+    parts = [c.cast("int") for c in (year, month, day, hour, minute)]
+    return F.when(second.cast("int") < 60, F.try_make_timestamp(*parts, second.cast("decimal(16,6)"), F.lit("UTC")))
+
+
 def read_order_ts(c: str | Column) -> Column:
     """The order time as a UTC instant.
 
     The shape of the text picks the reading: ``yyyy-MM-ddTHH:mm:ss``, 9 or 10 digits of epoch
     seconds, or ``dd/MM/yyyy HH:mm``. Impossible dates and any other text give NULL. The two
-    text shapes carry no zone and mean UTC, so the session zone must be UTC.
+    text shapes carry no zone and mean UTC; they are assembled with an explicit UTC zone, so
+    the result does not depend on the session time zone.
     """
     s = _col(c)
+    iso = _utc_instant(s.substr(1, 4), s.substr(6, 2), s.substr(9, 2), s.substr(12, 2), s.substr(15, 2), s.substr(18, 2))
+    day_first = _utc_instant(s.substr(7, 4), s.substr(4, 2), s.substr(1, 2), s.substr(12, 2), s.substr(15, 2), F.lit(0))
     return (
-        F.when(s.rlike(TS_ISO_PATTERN), F.try_to_timestamp(s, F.lit(TS_ISO_FORMAT)))
+        F.when(s.rlike(TS_ISO_PATTERN), iso)
         .when(s.rlike(TS_EPOCH_PATTERN), F.timestamp_seconds(s.try_cast("bigint")))
-        .when(s.rlike(TS_DAY_FIRST_PATTERN), F.try_to_timestamp(s, F.lit(TS_DAY_FIRST_FORMAT)))
+        .when(s.rlike(TS_DAY_FIRST_PATTERN), day_first)
     )
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def utc_month(ts: str | Column) -> Column:
+    """The first day of the UTC calendar month of an instant."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def ts_shape(c: str | Column) -> Column:
     """Which order_ts shape the text has: ``iso``, ``epoch``, ``day_first`` or ``other`` (NULL too)."""
     s = _col(c)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions import is_blank, read_order_ts
+from orderflow.functions import is_blank, read_order_ts, utc_date
 from orderflow.operators.dedup import DEFAULT_CHUNK_ROWS, distinct_with_copies, expand_range
 from orderflow.operators.rules import DUPLICATE_ROW, REJECT_REASONS, Rule, first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
@@ -124,7 +124,7 @@ def reconcile(raw: DataFrame, tagged: DataFrame) -> DataFrame:
 
 def quarantine_by_day(tagged: DataFrame) -> DataFrame:
     """Per UTC order day (NULL for unreadable times): raw rows, quarantined rows and their share."""
-    day = F.to_date(read_order_ts(F.col("order_ts"))).alias("order_day")
+    day = utc_date(read_order_ts(F.col("order_ts"))).alias("order_day")
     per = tagged.groupBy(day).agg(
         F.sum(COPIES).cast("long").alias("raw_rows"),
         F.sum(_quarantined_per_row()).cast("long").alias("quarantined"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import is_blank, read_date, read_decimal, read_int, ts_shape
+from orderflow.functions.sketches import SKETCH_LG_K, distinct_estimate, pair_text
 from orderflow.operators.dedup import distinct_with_copies
 from orderflow.schemas import RAW_COLUMNS
 
@@ -84,21 +85,21 @@ def key_counts(raw: DataFrame, candidates: Sequence[str | Sequence[str]] = (*KEY
     return raw.agg(*aggs)
 
 
-def approx_key_counts(raw: DataFrame, candidates: Sequence[str | Sequence[str]] = (*KEY_CANDIDATES, ("order_id", "sku")), rsd: float = 0.01) -> DataFrame:
-    """(candidate, total_rows, approx_distinct): HyperLogLog++ estimates of distinct non-NULL keys."""
+def approx_key_counts(raw: DataFrame, candidates: Sequence[str | Sequence[str]] = (*KEY_CANDIDATES, ("order_id", "sku")), lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """(candidate, total_rows, approx_distinct): sketch estimates of distinct non-NULL keys.
+
+    Sketches are built per task and merged, so raw values never cross the shuffle.
+    """
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     names = []
     for cand in candidates:
         cols = [cand] if isinstance(cand, str) else list(cand)
-        name = "+".join(cols)
-        names.append(name)
-        expr = F.col(cols[0]) if len(cols) == 1 else F.when(
-            F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False), F.struct(*cols)
-        )
-        aggs.append(F.approx_count_distinct(expr, rsd).alias(f"a{len(names)}"))
+        names.append("+".join(cols))
+        expr = F.col(cols[0]) if len(cols) == 1 else pair_text(cols)
+        aggs.append(distinct_estimate(expr, lg_k).alias(f"a{len(names)}"))
     one = raw.agg(*aggs)
     rows = [
-        F.struct(F.lit(n).alias("candidate"), F.col("total_rows").cast("long").alias("total_rows"), F.col(f"a{i}").cast("long").alias("approx_distinct"))
+        F.struct(F.lit(n).alias("candidate"), F.col("total_rows").cast("long").alias("total_rows"), F.col(f"a{i}").alias("approx_distinct"))
         for i, n in enumerate(names, start=1)
     ]
     return one.select(F.inline(F.array(*rows)))

@@ -23,8 +23,11 @@ MAX_BROADCAST_RATE_ROWS = 1_000_000
 
 
 def _ts_literal(value) -> Column:
+    """An instant; text or a naive datetime means UTC, whatever the session time zone."""
     if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
+        value = dt.datetime.fromisoformat(value)
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
     return F.lit(value).cast("timestamp")
 
 

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions import round_money
+from orderflow.functions import round_money, utc_month
+from orderflow.functions.sketches import distinct_estimate
 
 COMPLETED = "completed"
 REFUNDED = "refunded"
@@ -65,7 +66,7 @@ def revenue_by(converted: DataFrame, keys: Sequence[str | Column], statuses: Seq
 
 
 def monthly_revenue_by_category(converted: DataFrame) -> DataFrame:
-    month = F.to_date(F.date_trunc("month", F.col("order_ts"))).alias("month")
+    month = utc_month("order_ts").alias("month")
     return revenue_by(converted, [month, F.col("category")])
 
 
@@ -119,15 +120,15 @@ def top_products(converted: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", "sku", "lines", round_money("_s").alias("revenue_eur"))
 
 
-def approx_customers(lines: DataFrame, by: str = "country", rsd: float = 0.01) -> DataFrame:
-    """Exact line count and a HyperLogLog++ estimate of distinct customers per ``by``.
+def approx_customers(lines: DataFrame, by: str = "country", lg_k: int = 14) -> DataFrame:
+    """Exact line count and a HyperLogLog sketch estimate of distinct customers per ``by``.
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps estimates well inside
-    a 5% error band while each sketch stays a few kilobytes, merged map-side.
+    With 2^14 buckets the relative standard error is about 0.8%, well inside a 5% band; each
+    sketch is a few kilobytes, built per task and merged, and can be kept and merged again.
     """
     return with_status(lines).groupBy(by).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"),
+        distinct_estimate(F.col("customer_id"), lg_k).alias("approx_customers"),
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import line_total, read_bigint_digits, read_date, read_decimal, read_int, read_order_ts
-from orderflow.schemas import CLEAN_COLUMNS
+from orderflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS
+from orderflow.sources.tables import spread_scan
 
 
 def typed_columns(prefix: str = "") -> list:
@@ -38,5 +39,5 @@ def typed_columns(prefix: str = "") -> list:
 
 def apply_types(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Type every raw line without rejecting any; extra columns in ``keep`` are carried along."""
-    out = df.select(*typed_columns(), *[F.col(k) for k in (keep or [])])
+    out = spread_scan(df, RAW_COLUMNS).select(*typed_columns(), *[F.col(k) for k in (keep or [])])
     return out.select(*CLEAN_COLUMNS, *(keep or []))

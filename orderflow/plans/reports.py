@@ -32,6 +32,13 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_lines(tag_lines(order_lines_raw(spark, folder)))
 
 
+def _clean_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines materialised in the shared checkpoint folder, for queries that read them
+    several times: each branch would otherwise repeat the cleaning shuffle."""
+    checkpoint_root(spark)
+    return _clean(spark, folder).checkpoint(eager=True)
+
+
 def _join_rates(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     raw_dates = order_lines_raw(spark, folder).select(read_date("fx_reference_date").alias("fx_date"))
     dates = raw_dates.where(F.col("fx_date").isNotNull()).distinct()
@@ -156,7 +163,7 @@ def approx_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose spend changes once quotes published after an earlier run count."""
-    clean = _clean(spark, folder)
+    clean = _clean_once(spark, folder)
     before = reports.spend_by(fx.convert_to_eur(clean, _join_rates(spark, folder, RESTATEMENT_AS_OF)))
     after = reports.spend_by(fx.convert_to_eur(clean, _join_rates(spark, folder)))
     return reports.spend_change(before, after)
@@ -178,7 +185,7 @@ def rate_staleness(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str, run_date: str | dt.date | None = None) -> DataFrame:
     """The one-row quality report over the clean lines, rate table and both reports."""
-    clean = _clean(spark, folder)
+    clean = _clean_once(spark, folder)
     rates = _join_rates(spark, folder)
     converted = fx.convert_to_eur(clean, rates)
     return quality.quality_report(clean, rates, reports.spend_by(converted), reports.revenue_above(converted), run_date)

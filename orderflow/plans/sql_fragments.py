@@ -10,7 +10,7 @@ RAW_COLS_SQL = (
 
 
 def strip(col: str) -> str:
-    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({col}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')"
 
 
 def bigint_digits(col: str) -> str:

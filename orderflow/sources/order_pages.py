@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.schemas import RAW_COLUMNS
+from orderflow.sources.tables import spread_scan
 
 # The decoding helpers travel to executors by value, so workers need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,7 +99,7 @@ def _page_records(body: str, page_no) -> list:
 
 def latest_successful(pages: DataFrame) -> DataFrame:
     """Per page_no with a status-200 fetch: the latest such fetch (page_no, fetched_at, range, body)."""
-    ok = pages.filter(F.col("http_status") == OK)
+    ok = spread_scan(pages, ["page_no"]).filter(F.col("http_status") == OK)
     return ok.groupBy("page_no").agg(
         F.max_by(F.struct("fetched_at", "range_start", "range_end", "body"), "fetched_at").alias("f")
     ).select("page_no", "f.fetched_at", "f.range_start", "f.range_end", "f.body")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.functions import read_date
 from orderflow.operators import rates as fx
 from orderflow.operators import reports
 from orderflow.operators.cleaning import REASON, clean_lines, tag_lines
@@ -123,10 +124,15 @@ def merge_batch(lines: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def spend_from_lines(lines: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Customer spend over the cleaned lines, with rates for the dates those lines need."""
-    clean = clean_lines(tag_lines(lines.select(*RAW_COLUMNS)))
-    rates = fx.sized_for_join(fx.build_fx_rates(clean, quotes))
-    return reports.spend_by(fx.convert_to_eur(clean, rates))
+    """Customer spend over the cleaned lines.
+
+    Rates are built for the rate dates of the raw lines (a one-column read); a date's rate does
+    not depend on the other dates, so the conversion equals one with the clean lines' dates.
+    """
+    raw = lines.select(*RAW_COLUMNS)
+    dates = raw.select(read_date("fx_reference_date").alias("fx_date")).where(F.col("fx_date").isNotNull()).distinct()
+    rates = fx.sized_for_join(fx.rate_table(dates, quotes))
+    return reports.spend_by(fx.convert_to_eur(clean_lines(tag_lines(raw)), rates))
 
 
 def spend_batch(batch: DataFrame, epoch: int, start_lines: DataFrame, quotes: DataFrame, tables: SpendStreamTables) -> None:

@@ -69,3 +69,18 @@ def test_blank_is_spaces_only_not_tabs(spark):
 def test_line_total_rounds_half_away_from_zero(spark, qty, price, want):
     df = spark.createDataFrame([(qty, price)], "q int, p double")
     assert df.select(line_total("q", "p")).first()[0] == want
+
+
+def test_order_ts_and_days_ignore_the_session_zone(spark):
+    from orderflow.functions import utc_date, utc_month
+
+    df = spark.createDataFrame([("2025-01-31T23:30:00",), ("31/01/2025 23:30",), ("1738366200",), ("2025-01-03T10:00:60",)], "v string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        ts = read_order_ts(F.col("v"))
+        got = [(r[0], r[1], r[2]) for r in df.select(F.unix_seconds(ts), utc_date(ts), utc_month(ts)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    day, month = dt.date(2025, 1, 31), dt.date(2025, 1, 1)
+    assert got == [(1738366200, day, month), (1738366200, day, month), (1738366200, day, month), (None, None, None)]

@@ -1,6 +1,9 @@
 import duckdb
+from pyspark.sql import functions as F
 
 from orderflow.operators.profiling import approx_key_counts, duplicate_counts, value_counts
+from orderflow.plans.cleaning import clean_orders
+from orderflow.plans.reports import approx_customers_by_country
 from tests.compare import data_dir
 from tests.rows import line, raw_df
 
@@ -30,3 +33,14 @@ def test_value_counts_keep_null_and_exact_text(spark):
     rows = [line(status="completed"), line(status="Completed"), line(status=None), line(status=None)]
     got = {(r["field"], r["value"]): r["how_many"] for r in value_counts(raw_df(spark, rows), ["status"]).collect()}
     assert got == {("status", "completed"): 1, ("status", "Completed"): 1, ("status", None): 2}
+
+
+def test_approximate_customers_per_country_within_five_percent(spark):
+    folder = data_dir("sf0.01")
+    got = {r["country"]: (r["lines"], r["approx_customers"]) for r in approx_customers_by_country(spark, folder).collect()}
+    exact = {r["country"]: (r["lines"], r["n"]) for r in clean_orders(spark, folder).filter("status = 'completed'").groupBy("country").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("customer_id").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    for k, (lines, n) in exact.items():
+        assert got[k][0] == lines
+        assert abs(got[k][1] - n) <= 0.05 * n
