@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import read_order_ts
 from orderflow.operators.cleaning import REASON
+from orderflow.operators.membership import not_in
 from orderflow.operators.rules import first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
 from orderflow.schemas import RAW_COLUMNS
@@ -59,30 +60,38 @@ def _null_key(df: DataFrame, key: Sequence[str]) -> Column:
     return F.greatest(*[F.col(k).isNull() for k in key]) == F.lit(True)
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str] = KEY, cols: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def upsert(
+    target: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str] = KEY,
+    cols: Sequence[str] = RAW_COLUMNS,
+    winners: DataFrame | None = None,
+) -> DataFrame:
     """Merge ``changes`` into ``target`` by ``key``: the latest change of a key replaces every
     target row of that key or is added when the key is new. Target rows of other keys stay,
     repeats included. Rows with a NULL key part never match: such target rows stay and such
     change rows are added once, unless the target already holds an identical row, so applying
-    the same changes again changes nothing."""
+    the same changes again changes nothing. ``winners`` may pass a precomputed ``key_winners``."""
     key, cols = list(key), list(cols)
-    winners = key_winners(changes, key, cols)
+    winners = key_winners(changes, key, cols) if winners is None else winners
     kept = target.select(*cols).join(winners.select(*key), key, "left_anti")
     replaced = winners.select("row.*").select(*cols)
     loose = changes.where(_null_key(changes, key)).select(*cols).distinct()
-    cond = None
-    t = target.select(*[F.col(c).alias("_t_" + c) for c in cols])
-    for c in cols:
-        eq = F.col(c).eqNullSafe(F.col("_t_" + c))
-        cond = eq if cond is None else cond & eq
-    loose_new = loose.join(t, cond, "left_anti")
+    loose_new = not_in(loose, target.select(*cols), cols)
     return kept.unionByName(replaced).unionByName(loose_new).select(*cols)
 
 
-def touched_dates(target: DataFrame, changes: DataFrame, date_of: Column, key: Sequence[str] = KEY, cols: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def touched_dates(
+    target: DataFrame,
+    changes: DataFrame,
+    date_of: Column,
+    key: Sequence[str] = KEY,
+    cols: Sequence[str] = RAW_COLUMNS,
+    winners: DataFrame | None = None,
+) -> DataFrame:
     """Dates (``d``, NULL included) of target rows a merge replaces and of rows it adds."""
     key = list(key)
-    winners = key_winners(changes, key, cols)
+    winners = key_winners(changes, key, cols) if winners is None else winners
     replaced = target.join(winners.select(*key), key, "left_semi").select(date_of.alias("d"))
     added = winners.select("row.*").select(date_of.alias("d"))
     loose = changes.where(_null_key(changes, key)).select(date_of.alias("d"))

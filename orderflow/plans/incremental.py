@@ -75,15 +75,16 @@ def run_partitioned_refresh(target_path: str, target_raw: DataFrame, changes: Da
     spark = target_raw.sparkSession
     checkpoint_root(spark)
     date_of = read_date(F.col(PARTITION_COL))
-    touched = inc.touched_dates(target_raw, changes, date_of).checkpoint(eager=True)
-    merged = inc.upsert(target_raw, changes)
+    winners = inc.key_winners(changes).checkpoint(eager=True)
+    touched = inc.touched_dates(target_raw, changes, date_of, winners=winners).checkpoint(eager=True)
+    merged = inc.upsert(target_raw, changes, winners=winners)
     in_touched = merged.join(touched, date_of.eqNullSafe(F.col("d")), "left_semi")
     fresh = clean_lines(tag_lines(in_touched)).checkpoint(eager=True)
     overwrite_partitions(fresh.select(*CLEAN_COLUMNS), target_path, PARTITION_COL)
     present = fresh.select(F.col(PARTITION_COL).alias("_present")).distinct()
     emptied = touched.join(present, F.col("d").eqNullSafe(F.col("_present")), "left_anti")
     empty = fresh.limit(0).drop(PARTITION_COL)
-    for row in emptied.toLocalIterator():
+    for row in emptied.collect():
         name = "__HIVE_DEFAULT_PARTITION__" if row["d"] is None else row["d"].isoformat()
         empty.write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/{PARTITION_COL}={name}")
     return spark.read.parquet(target_path)

@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest micro-batch side that is broadcast when checked against the history of a stream.
-MAX_BROADCAST_BATCH_ROWS = 2_000_000
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,29 +64,3 @@ class VersionedTable(EpochTable):
         if not versions:
             return None
         return spark.read.schema(self.schema).parquet(f"{self.path}/epoch={versions[-1]}")
-
-
-def null_safe_match(cols: Sequence[str], prefix: str) -> F.Column:
-    cond = None
-    for c in cols:
-        eq = F.col(c).eqNullSafe(F.col(prefix + c))
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
-def mark_seen(rows: DataFrame, history: DataFrame, cols: Sequence[str], flag: str = "_seen") -> DataFrame:
-    """``rows`` plus a boolean ``flag``: whether an equal row (NULL equal to NULL) is in ``history``.
-
-    When the batch side is small enough it is broadcast into a scan of the history, so the
-    history is read but never shuffled; otherwise both sides are shuffled on the columns.
-    """
-    cols = list(cols)
-    keys = rows.select(*cols).distinct()
-    renamed = history.select(*[F.col(c).alias("_h_" + c) for c in cols])
-    if keys.count() <= MAX_BROADCAST_BATCH_ROWS:
-        hits = renamed.join(F.broadcast(keys), null_safe_match(cols, "_h_"), "left_semi")
-    else:
-        hits = renamed.join(keys, null_safe_match(cols, "_h_"), "left_semi")
-    hits = hits.distinct().withColumn(flag, F.lit(True))
-    marked = rows.join(hits, null_safe_match(cols, "_h_"), "left")
-    return marked.select(*rows.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))

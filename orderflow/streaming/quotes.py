@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.rates import current_quotes_with_versions
 from orderflow.schemas import RATE_QUOTES_SCHEMA
-from orderflow.streaming.epochs import EpochTable, VersionedTable, mark_seen
+from orderflow.operators.membership import mark_seen
+from orderflow.streaming.epochs import EpochTable, VersionedTable
 
 CURRENT_SCHEMA = T.StructType(
     [

@@ -17,7 +17,8 @@ from orderflow.operators.incremental import KEY, key_winners
 from orderflow.operators.rules import DUPLICATE_ROW, first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
 from orderflow.schemas import CLEAN_SCHEMA, QUARANTINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS, UPDATE_SCHEMA
-from orderflow.streaming.epochs import EpochTable, VersionedTable, mark_seen, null_safe_match
+from orderflow.operators.membership import mark_seen, not_in
+from orderflow.streaming.epochs import EpochTable, VersionedTable
 
 STREAM_CLEAN_SCHEMA = T.StructType(
     list(CLEAN_SCHEMA.fields)
@@ -116,8 +117,7 @@ def merge_batch(lines: DataFrame, changes: DataFrame) -> DataFrame:
     replaced = effective.select("row.*", F.col("changed_at").alias("_received_at"))
     null_key = F.col("order_id").isNull() | F.col("sku").isNull()
     loose = changes.where(null_key).select(*RAW_COLUMNS).distinct()
-    present = lines.select(*[F.col(c).alias("_t_" + c) for c in RAW_COLUMNS])
-    loose_new = loose.join(present, null_safe_match(RAW_COLUMNS, "_t_"), "left_anti").withColumn(
+    loose_new = not_in(loose, lines.select(*RAW_COLUMNS), RAW_COLUMNS).withColumn(
         "_received_at", F.lit(None).cast("timestamp")
     )
     return kept.unionByName(replaced).unionByName(loose_new)
