@@ -12,7 +12,7 @@ from orderflow.operators import reports
 from orderflow.operators.cleaning import REASON, quarantine_lines, tag_lines
 from orderflow.operators.rules import INVALID_QUANTITY, MISSING_CATEGORY, MISSING_CUSTOMER_ID, PLACEHOLDER_PRICE, TEST_ORDER
 from orderflow.plans import sql_fragments as q
-from orderflow.plans.cleaning import QUARANTINE_ORDERS_SQL, clean_orders
+from orderflow.plans.cleaning import QUARANTINE_ORDERS_SQL, clean_lines_of
 from orderflow.plans.inputs import order_lines_raw
 from orderflow.schemas import RAW_COLUMNS
 
@@ -53,12 +53,12 @@ def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def completed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines whose status is exactly 'completed'."""
-    return reports.with_status(clean_orders(spark, folder))
+    return reports.with_status(clean_lines_of(spark, folder))
 
 
 def category_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Completed clean lines in Books or Electronics, exact text."""
-    return reports.in_categories(reports.with_status(clean_orders(spark, folder)))
+    return reports.in_categories(reports.with_status(clean_lines_of(spark, folder)))
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:

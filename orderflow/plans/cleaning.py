@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.operators import cleaning as ops
 from orderflow.operators.dedup import number_copies
@@ -19,7 +18,7 @@ from orderflow.operators.typed import apply_types
 from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw
 from orderflow.schemas import QUARANTINE_COLUMNS, RAW_COLUMNS
-from orderflow.session import checkpoint_root
+from orderflow.session import checkpoint_root, scratch_path
 from orderflow.sources.tables import overwrite, table_path
 
 
@@ -27,14 +26,22 @@ def tagged_raw(spark: SparkSession, folder: str) -> DataFrame:
     return ops.tag_lines(order_lines_raw(spark, folder))
 
 
-def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed clean order lines: every raw line that no cleaning rule rejects."""
+def clean_lines_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed clean order lines, computed lazily (for composing further queries)."""
     return ops.clean_lines(tagged_raw(spark, folder))
 
 
+def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning job: writes ``orders_clean`` and ``orders_quarantine`` to a fresh warehouse
+    folder, checks that they add up to the raw lines, and returns the written clean lines."""
+    out = run_cleaning(order_lines_raw(spark, folder), scratch_path(spark, "cleaning"))
+    return spark.read.parquet(out.clean_path)
+
+
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected raw lines with the first rule each broke, as the original text."""
-    return ops.quarantine_lines(tagged_raw(spark, folder))
+    """The cleaning job's rejected side: raw lines with the first rule each broke."""
+    out = run_cleaning(order_lines_raw(spark, folder), scratch_path(spark, "cleaning"))
+    return spark.read.parquet(out.quarantine_path)
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +76,7 @@ def schema_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_line_keys(spark: SparkSession, folder: str) -> DataFrame:
     """order_id + sku pairs held by more than one clean line."""
-    return ops.repeated_line_keys(clean_orders(spark, folder))
+    return ops.repeated_line_keys(clean_lines_of(spark, folder))
 
 
 def quarantine_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,16 +14,18 @@ from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw, order_updates, rate_quotes
 from orderflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS, UPDATE_COLUMNS
 from orderflow.session import checkpoint_root, scratch_path
-from orderflow.sources.tables import overwrite, overwrite_partitions
+from orderflow.sources.tables import overwrite, overwrite_partitions, staged_rewrite, table_path
 
 LAST_LOADED_BATCH = 300
 PARTITION_COL = "fx_reference_date"
 
 
 def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Update rows after the last loaded batch whose order time is past the high-water mark."""
-    newer, _ = inc.split_by_high_water_mark(order_updates(spark, folder), LAST_LOADED_BATCH)
-    return newer
+    """Update rows after the last loaded batch whose order time is past the high-water mark;
+    the run appends them to a fresh output table and records the new mark beside it."""
+    root = scratch_path(spark, "incremental-extract")
+    run_incremental_extract(order_updates(spark, folder), LAST_LOADED_BATCH, f"{root}/order_lines_new", f"{root}/_high_water_mark")
+    return spark.read.parquet(f"{root}/order_lines_new").select(*UPDATE_COLUMNS)
 
 
 def late_update_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +50,24 @@ def run_incremental_extract(updates: DataFrame, last_batch: int, out_path: str,
     return updates.sparkSession.read.parquet(mark_path)
 
 
+def run_upsert(target_path: str, changes: DataFrame) -> DataFrame:
+    """Merge ``changes`` into the table at ``target_path`` by order_id + sku, replacing it.
+
+    The merge is staged and copied over the target; running it again with the same changes
+    leaves the table as it is.
+    """
+    return staged_rewrite(changes.sparkSession, target_path, lambda target: inc.upsert(target, changes))
+
+
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw order lines with the update batches merged in by order_id + sku."""
-    return inc.upsert(order_lines_raw(spark, folder), order_updates(spark, folder))
+    """Raw order lines with the update batches merged in by order_id + sku.
+
+    The raw lines are landed as ``order_lines_raw`` in a fresh warehouse folder, which the
+    merge then replaces.
+    """
+    target = table_path(scratch_path(spark, "upsert"), "order_lines_raw")
+    overwrite(order_lines_raw(spark, folder), target)
+    return run_upsert(target, order_updates(spark, folder)).select(*RAW_COLUMNS)
 
 
 def status_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ with the cleaning job, so API pages go in and typed clean lines come out.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,17 @@ from orderflow.plans.inputs import order_lines_raw, order_pages, rate_quotes, ra
 from orderflow.schemas import RAW_COLUMNS
 from orderflow.sources import order_pages as pages_src
 from orderflow.sources import rate_log
-from orderflow.sources.tables import overwrite, table_path
+from orderflow.session import scratch_path
+from orderflow.sources.tables import overwrite, publish, table_path
+
+log = logging.getLogger(__name__)
 
 
 def ingest_order_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw order-line table landed from the latest successful fetch of each page."""
-    return pages_src.land_order_pages(order_pages(spark, folder))
+    """Land ``orders_raw`` from the latest successful fetch of each page and return it."""
+    warehouse = scratch_path(spark, "ingest")
+    run_ingest(order_pages(spark, folder), warehouse)
+    return spark.read.parquet(table_path(warehouse, "orders_raw"))
 
 
 def page_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,13 +42,16 @@ def page_field_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_ingested_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages in, typed clean lines out: landing followed by the cleaning rules."""
-    return clean_lines(tag_lines(ingest_order_pages(spark, folder)))
+    """Pages in, typed clean lines out: land ``orders_raw``, then run the cleaning job."""
+    out = run_ingest_and_clean(order_pages(spark, folder), scratch_path(spark, "ingest"))
+    return spark.read.parquet(out.clean_path)
 
 
 def fetch_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Rate table from the logged service answers, labelled by the requested date."""
-    return rate_log.rates_from_responses(rate_responses(spark, folder))
+    """Rate table from the logged service answers, labelled by the requested date, written as
+    ``fx_rates``."""
+    rates = rate_log.rates_from_responses(rate_responses(spark, folder))
+    return publish(rates, scratch_path(spark, "rates"), "fx_rates")
 
 
 def rate_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +60,7 @@ def rate_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_source_diff(spark: SparkSession, folder: str) -> DataFrame:
     """RON rates from the service log against rates built from the quote feed, where they differ."""
-    fetched = fetch_rates(spark, folder).where(F.col("currency") == "RON").select(
+    fetched = rate_log.rates_from_responses(rate_responses(spark, folder)).where(F.col("currency") == "RON").select(
         F.col("fx_date").alias("_d"), F.col("rate_to_eur").alias("fetched_rate")
     )
     clean = clean_lines(tag_lines(order_lines_raw(spark, folder)))
@@ -71,7 +81,9 @@ def run_ingest(pages: DataFrame, warehouse: str) -> int:
     """Land ``orders_raw`` under ``warehouse`` (replacing it) and return the landed row count."""
     path = table_path(warehouse, "orders_raw")
     overwrite(pages_src.land_order_pages(pages).select(*RAW_COLUMNS), path)
-    return pages.sparkSession.read.parquet(path).count()
+    landed = pages.sparkSession.read.parquet(path).count()
+    log.info("landed %d order lines in %s", landed, path)
+    return landed
 
 
 def run_ingest_and_clean(pages: DataFrame, warehouse: str) -> CleaningOutput:

@@ -21,7 +21,7 @@ from orderflow.operators.cleaning import clean_lines, tag_lines
 from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw, rate_quotes
 from orderflow.session import checkpoint_root, scratch_path
-from orderflow.sources.tables import overwrite, table_path
+from orderflow.sources.tables import overwrite, publish, table_path
 
 RESTATEMENT_AS_OF = "2025-12-30 07:00:00"
 ASOF_START = "2025-01-01"
@@ -55,8 +55,9 @@ def convert_to_eur(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily EUR/RON rate table for every date the clean lines need."""
-    return fx.build_fx_rates(_clean(spark, folder), rate_quotes(spark, folder))
+    """Daily EUR/RON rate table for every date the clean lines need, written as ``fx_rates``."""
+    rates = fx.build_fx_rates(_clean(spark, folder), rate_quotes(spark, folder))
+    return publish(rates, scratch_path(spark, "rates"), "fx_rates")
 
 
 def rates_asof(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,7 @@ def fx_date_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fx_rates_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.rates_summary(build_fx_rates(spark, folder))
+    return quality.rates_summary(fx.build_fx_rates(_clean(spark, folder), rate_quotes(spark, folder)))
 
 
 def missing_rate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,11 +100,18 @@ def missing_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.missing_rate_rows(_clean(spark, folder), _join_rates(spark, folder))
 
 
-def customer_spend_eur(spark: SparkSession, folder: str) -> DataFrame:
-    """Total EUR spend per customer over completed lines, highest first."""
+def spend_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer EUR spend computed lazily (for composing further queries)."""
     return reports.spend_by(converted_lines(spark, folder))
 
 
+def customer_spend_eur(spark: SparkSession, folder: str) -> DataFrame:
+    """Total EUR spend per customer over completed lines, written as ``customer_spend_eur`` and
+    read back highest first."""
+    table = publish(spend_by_customer(spark, folder), scratch_path(spark, "reports"), "customer_spend_eur")
+    return table.orderBy(F.col("total_spend_eur").desc_nulls_last(), F.col("customer_id").asc_nulls_last())
+
+
 def customer_spend_with_refunds(spark: SparkSession, folder: str) -> DataFrame:
     return reports.spend_by(converted_lines(spark, folder), statuses=(reports.COMPLETED, reports.REFUNDED))
 
@@ -113,8 +121,10 @@ def customer_refunds_eur(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Books + Electronics EUR revenue per country above 40,000."""
-    return reports.revenue_above(converted_lines(spark, folder))
+    """Books + Electronics EUR revenue per country above 40,000, written as
+    ``country_category_revenue`` and read back highest first."""
+    table = publish(reports.revenue_above(converted_lines(spark, folder)), scratch_path(spark, "reports"), "country_category_revenue")
+    return table.orderBy(F.col("revenue_eur").desc(), F.col("country").asc_nulls_last())
 
 
 def country_revenue_all_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +152,7 @@ def order_totals_eur(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_customers(customer_spend_eur(spark, folder), 10)
+    return reports.top_customers(spend_by_customer(spark, folder), 10)
 
 
 def top_products_eur(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,11 +160,11 @@ def top_products_eur(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.spend_summary(customer_spend_eur(spark, folder))
+    return quality.spend_summary(spend_by_customer(spark, folder))
 
 
 def spend_sanity(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.spend_sanity(customer_spend_eur(spark, folder))
+    return quality.spend_sanity(spend_by_customer(spark, folder))
 
 
 def approx_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,13 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = Non
         df.write.mode("overwrite").parquet(path)
 
 
+def publish(df: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Replace table ``name`` under ``warehouse`` with ``df`` and return the written table."""
+    path = table_path(warehouse, name)
+    overwrite(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Append rows, matching the target's columns by name."""
     df.select(*columns).write.mode("append").parquet(path)

@@ -1,5 +1,6 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
+from orderflow.operators.reports import revenue_above
 from orderflow.plans import cleaning, profiling, reports
 from tests.compare import data_dir
 
@@ -11,20 +12,20 @@ def _plan(df) -> str:
 
 
 def test_spend_pushes_filters_into_the_scan_and_broadcasts_rates(spark):
-    plan = _plan(reports.customer_spend_eur(spark, data_dir("sf0.001")))
+    plan = _plan(reports.spend_by_customer(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
     assert "EqualTo(status,completed)" in plan
     assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_cleaning_shuffles_once_and_stays_in_the_jvm(spark):
-    plan = _plan(cleaning.clean_orders(spark, data_dir("sf0.001")))
+    plan = _plan(cleaning.clean_lines_of(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1
     assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_revenue_scan_reads_only_needed_rows(spark):
-    plan = _plan(reports.country_category_revenue(spark, data_dir("sf0.001")))
+    plan = _plan(revenue_above(reports.converted_lines(spark, data_dir("sf0.001"))))
     assert "In(category, [Books,Electronics])" in plan or "category" in plan.split("PushedFilters")[1][:400]
 
 

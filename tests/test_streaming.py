@@ -92,3 +92,28 @@ def test_page_landing_lands_each_page_once(spark, workdir):
     got = pages.PageLandingTables(root).orders_raw(spark).collect()
     want = land_order_pages(spark.read.parquet(src)).collect()
     assert _ms(got) == _ms(want)
+
+
+def test_current_quotes_stream_equals_batch_after_restart(spark, workdir):
+    from orderflow.operators.rates import current_quotes_with_versions
+    from orderflow.schemas import RATE_QUOTES_SCHEMA
+    from orderflow.streaming import quotes
+
+    src = f"{data_dir('sf0.01')}/rate_quotes.parquet"
+    pieces = _pieces(src, "published_at", 3)
+    _land(pieces[:1], workdir, "rate_quotes")
+    root, ckpt = f"{workdir}/quotes", f"{workdir}/ckpt"
+
+    def run():
+        stream = stream_table(spark, workdir, "rate_quotes", RATE_QUOTES_SCHEMA, max_files_per_trigger=1)
+        _run(quotes.start_current_quotes(stream, root, ckpt))
+
+    run()
+    _land(pieces[1:], workdir, "rate_quotes", first=1)
+    run()
+    _drop_last_commit(ckpt)
+    run()
+    cols = ["quote_date", "currency", "rate", "published_at", "versions"]
+    got = quotes.QuoteTables(root).current.read_latest(spark).select(*cols).collect()
+    want = current_quotes_with_versions(spark.read.parquet(src)).select(*cols).collect()
+    assert _ms(got) == _ms(want)
