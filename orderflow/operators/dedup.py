@@ -14,19 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.sources.tables import spread_scan
-
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 
 def distinct_with_copies(df: DataFrame, cols: Sequence[str] | None = None, copies_col: str = "copies") -> DataFrame:
     """One row per distinct value of ``cols`` (NULL equal to NULL) with the number of copies.
 
-    An input read by fewer tasks than the session runs in parallel is first hash-spread on
-    ``cols`` (see ``spread_scan``); the aggregate then reuses that partitioning.
+    An input already hash-partitioned on ``cols`` (see ``spread_scan``) is aggregated without
+    another shuffle.
     """
     cols = list(cols or df.columns)
-    return spread_scan(df.select(*cols), cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(copies_col))
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies_col))
 
 
 def expand_range(

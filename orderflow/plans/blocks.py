@@ -20,7 +20,7 @@ PREVIEW_ROWS = 500
 
 
 def _rejected_by(spark: SparkSession, folder: str, reason: str) -> DataFrame:
-    return quarantine_lines(tag_lines(order_lines_raw(spark, folder))).filter(F.col(REASON) == reason)
+    return quarantine_lines(tag_lines(order_lines_raw(spark, folder, spread=True))).filter(F.col(REASON) == reason)
 
 
 def reject_test_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return prof.duplicate_counts(order_lines_raw(spark, folder))
+    return prof.duplicate_counts(order_lines_raw(spark, folder, spread=True))
 
 
 def profile_missing(spark: SparkSession, folder: str) -> DataFrame:

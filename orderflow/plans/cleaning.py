@@ -23,7 +23,7 @@ from orderflow.sources.tables import overwrite, table_path
 
 
 def tagged_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.tag_lines(order_lines_raw(spark, folder))
+    return ops.tag_lines(order_lines_raw(spark, folder, spread=True))
 
 
 def clean_lines_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,13 +34,13 @@ def clean_lines_of(spark: SparkSession, folder: str) -> DataFrame:
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning job: writes ``orders_clean`` and ``orders_quarantine`` to a fresh warehouse
     folder, checks that they add up to the raw lines, and returns the written clean lines."""
-    out = run_cleaning(order_lines_raw(spark, folder), scratch_path(spark, "cleaning"))
+    out = run_cleaning(order_lines_raw(spark, folder, spread=True), scratch_path(spark, "cleaning"))
     return spark.read.parquet(out.clean_path)
 
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning job's rejected side: raw lines with the first rule each broke."""
-    out = run_cleaning(order_lines_raw(spark, folder), scratch_path(spark, "cleaning"))
+    out = run_cleaning(order_lines_raw(spark, folder, spread=True), scratch_path(spark, "cleaning"))
     return spark.read.parquet(out.quarantine_path)
 
 
@@ -61,12 +61,12 @@ def quarantine_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line numbered among its exact copies (1..n)."""
-    return number_copies(order_lines_raw(spark, folder), RAW_COLUMNS)
+    return number_copies(order_lines_raw(spark, folder, spread=True), RAW_COLUMNS)
 
 
 def typed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line typed, with a rounded line total; nothing rejected."""
-    return apply_types(order_lines_raw(spark, folder))
+    return apply_types(order_lines_raw(spark, folder, spread=True))
 
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:

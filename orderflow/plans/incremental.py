@@ -115,7 +115,7 @@ def partitioned_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the date-partitioned clean table, apply the update batches to the touched dates and
     return the refreshed table."""
     target = scratch_path(spark, "orders-clean-by-date")
-    raw = order_lines_raw(spark, folder)
+    raw = order_lines_raw(spark, folder, spread=True)
     write_partitioned_clean(raw, target)
     out = run_partitioned_refresh(target, raw, order_updates(spark, folder))
     return out.select(*CLEAN_COLUMNS)

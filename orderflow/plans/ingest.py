@@ -63,7 +63,7 @@ def rate_source_diff(spark: SparkSession, folder: str) -> DataFrame:
     fetched = rate_log.rates_from_responses(rate_responses(spark, folder)).where(F.col("currency") == "RON").select(
         F.col("fx_date").alias("_d"), F.col("rate_to_eur").alias("fetched_rate")
     )
-    clean = clean_lines(tag_lines(order_lines_raw(spark, folder)))
+    clean = clean_lines(tag_lines(order_lines_raw(spark, folder, spread=True)))
     built = fx.build_fx_rates(clean, rate_quotes(spark, folder)).where(F.col("currency") == "RON").select(
         "fx_date", F.col("rate_to_eur").alias("built_rate")
     )

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.schemas import RAW_COLUMNS, UPDATE_COLUMNS
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_table, spread_scan
 
 
-def order_lines_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "order_lines_raw").select(*RAW_COLUMNS)
+def order_lines_raw(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """Raw order lines. With ``spread``, a scan with too few splits is hash-spread on the 14
+    columns, for queries that work on every column (exact copies, typing, profiles)."""
+    df = read_table(spark, folder, "order_lines_raw").select(*RAW_COLUMNS)
+    return spread_scan(df, RAW_COLUMNS) if spread else df
 
 
-def order_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "order_updates").select(*UPDATE_COLUMNS)
+def order_updates(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    df = read_table(spark, folder, "order_updates").select(*UPDATE_COLUMNS)
+    return spread_scan(df, RAW_COLUMNS) if spread else df
 
 
 def order_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "order_pages")
+    """Page fetches, spread on page_no when the scan has too few splits, so page bodies are
+    decoded by many tasks."""
+    return spread_scan(read_table(spark, folder, "order_pages"), ["page_no"])
 
 
 def rate_quotes(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from orderflow.schemas import RAW_COLUMNS
 
 def profile_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Named data-quality counts of the raw lines."""
-    return prof.profile(order_lines_raw(spark, folder))
+    return prof.profile(order_lines_raw(spark, folder, spread=True))
 
 
 def profile_ranges(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ ASOF_END = "2026-01-04"
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_lines(tag_lines(order_lines_raw(spark, folder)))
+    return clean_lines(tag_lines(order_lines_raw(spark, folder, spread=True)))
 
 
 def _clean_once(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,7 @@ def stream_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Customer spend kept current while update batches stream into the order lines."""
     root = scratch_path(spark, "stream-customer-spend")
     stream = stream_table(spark, folder, "order_updates", UPDATE_SCHEMA)
-    _run(updates.start_customer_spend(stream, order_lines_raw(spark, folder), rate_quotes(spark, folder), root, f"{root}/_checkpoint"))
+    _run(updates.start_customer_spend(stream, order_lines_raw(spark, folder, spread=True), rate_quotes(spark, folder), root, f"{root}/_checkpoint"))
     latest = updates.SpendStreamTables(root).spend.read_latest(spark)
     if latest is None:
         return updates.spend_from_lines(order_lines_raw(spark, folder).withColumn("_received_at", F.lit(None).cast("timestamp")), rate_quotes(spark, folder))

@@ -28,7 +28,9 @@ def spread_scan(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     do all per-row work alone. Large inputs span many files and row groups and are left as
     they are, so no extra shuffle is added at scale. Spreading by the columns the next
     aggregate groups on lets that aggregate reuse the partitioning instead of shuffling again.
-    Checking the partition count only plans the scan; it runs no job.
+    Apply it to a bare table read: there, checking the partition count only plans the scan
+    and runs no job (on a plan that already shuffles, adaptive execution would run the
+    shuffle stages to answer).
     """
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
