@@ -93,7 +93,7 @@ def run_ingest_and_clean(pages: DataFrame, warehouse: str) -> CleaningOutput:
     return run_cleaning(raw, warehouse)
 
 
-# Reference SQL for DuckDB over the same tables. DuckDB re-prints JSON numbers, which matches
+# The same results as DuckDB statements over the same tables, compared with these queries by the tests. DuckDB re-prints JSON numbers, which matches
 # the literal text for the numbers these tables hold.
 _LATEST_PAGES = (
     "latest AS (SELECT page_no, arg_max(body, fetched_at) AS body FROM order_pages WHERE http_status = 200 GROUP BY page_no), "

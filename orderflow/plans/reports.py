@@ -231,7 +231,7 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return run_daily_refresh(_clean(spark, folder), rate_quotes(spark, folder), warehouse)
 
 
-# Reference SQL for DuckDB over the same tables.
+# The same results as DuckDB statements over the same tables, compared with these queries by the tests.
 _TAGGED = q.tagged_cte()
 
 

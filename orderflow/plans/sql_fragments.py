@@ -1,5 +1,5 @@
-"""DuckDB expressions that restate the reading and cleaning rules, used to build the reference
-SQL that tests compare the Spark queries with. They are independent of the Spark code paths."""
+"""DuckDB expressions that restate the reading and cleaning rules, used to build the DuckDB
+statements that tests compare the Spark queries with. They are independent of the Spark code paths."""
 
 from __future__ import annotations
 

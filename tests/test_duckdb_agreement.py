@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB running that SQL."""
+"""Every query with a DuckDB statement of its result gives the same rows as DuckDB."""
 
 import pytest
 
@@ -23,12 +23,12 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_every_query_module_has_reference_sql():
+def test_every_query_module_has_duckdb_statements():
     assert len(PAIRS) >= 55
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_query_matches_reference_sql(spark, dataset, name, fn, sql):
+def test_query_matches_duckdb(spark, dataset, name, fn, sql):
     folder = data_dir(dataset)
     assert_same_rows(fn(spark, folder), sql, folder)
