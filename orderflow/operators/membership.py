@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_PROBE_ROWS = 2_000_000
 
 
+def hinted(df: DataFrame, max_rows: int = MAX_BROADCAST_PROBE_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is within ``max_rows``.
+
+    Count a materialised (checkpointed) frame, so the check costs a read of small files.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def null_safe_match(cols: Sequence[str], prefix: str) -> Column:
     cond = None
     for c in cols:
@@ -29,10 +37,7 @@ def mark_seen(rows: DataFrame, history: DataFrame, cols: Sequence[str], flag: st
     cols = list(cols)
     keys = rows.select(*cols).distinct()
     renamed = history.select(*[F.col(c).alias("_h_" + c) for c in cols])
-    if keys.count() <= MAX_BROADCAST_PROBE_ROWS:
-        hits = renamed.join(F.broadcast(keys), null_safe_match(cols, "_h_"), "left_semi")
-    else:
-        hits = renamed.join(keys, null_safe_match(cols, "_h_"), "left_semi")
+    hits = renamed.join(hinted(keys), null_safe_match(cols, "_h_"), "left_semi")
     hits = hits.distinct().withColumn(flag, F.lit(True))
     marked = rows.join(hits, null_safe_match(cols, "_h_"), "left")
     return marked.select(*rows.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))

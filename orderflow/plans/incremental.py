@@ -14,7 +14,7 @@ from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw, order_updates, rate_quotes
 from orderflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS, UPDATE_COLUMNS
 from orderflow.session import checkpoint_root, scratch_path
-from orderflow.sources.tables import overwrite, overwrite_partitions, staged_rewrite, table_path
+from orderflow.sources.tables import overwrite, overwrite_partitions, publish, staged_rewrite
 
 LAST_LOADED_BATCH = 300
 PARTITION_COL = "fx_reference_date"
@@ -60,14 +60,10 @@ def run_upsert(target_path: str, changes: DataFrame) -> DataFrame:
 
 
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw order lines with the update batches merged in by order_id + sku.
-
-    The raw lines are landed as ``order_lines_raw`` in a fresh warehouse folder, which the
-    merge then replaces.
-    """
-    target = table_path(scratch_path(spark, "upsert"), "order_lines_raw")
-    overwrite(order_lines_raw(spark, folder), target)
-    return run_upsert(target, order_updates(spark, folder)).select(*RAW_COLUMNS)
+    """Raw order lines with the update batches merged in by order_id + sku, written as the new
+    ``order_lines_raw`` of a fresh warehouse folder (``run_upsert`` merges into a table in place)."""
+    merged = inc.upsert(order_lines_raw(spark, folder), order_updates(spark, folder))
+    return publish(merged, scratch_path(spark, "upsert"), "order_lines_raw").select(*RAW_COLUMNS)
 
 
 def status_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ live under a fresh folder in the shared checkpoint location."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.plans import sql_fragments as q
 from orderflow.plans.incremental import UPSERT_ORDER_LINES_SQL
@@ -14,7 +13,7 @@ from orderflow.plans.inputs import order_lines_raw, rate_quotes
 from orderflow.plans.reports import _CONV, _rates_cte
 from orderflow.schemas import ORDER_PAGES_SCHEMA, RATE_QUOTES_SCHEMA, UPDATE_COLUMNS, UPDATE_SCHEMA
 from orderflow.session import scratch_path
-from orderflow.streaming import pages, quotes, updates
+from orderflow.streaming import pages, quotes, spend, updates
 from orderflow.streaming.sources import stream_table
 
 
@@ -39,14 +38,12 @@ def stream_clean_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer spend kept current while update batches stream into the order lines."""
+    """Customer spend kept current per line key while update batches stream into the order lines."""
     root = scratch_path(spark, "stream-customer-spend")
     stream = stream_table(spark, folder, "order_updates", UPDATE_SCHEMA)
-    _run(updates.start_customer_spend(stream, order_lines_raw(spark, folder, spread=True), rate_quotes(spark, folder), root, f"{root}/_checkpoint"))
-    latest = updates.SpendStreamTables(root).spend.read_latest(spark)
-    if latest is None:
-        return updates.spend_from_lines(order_lines_raw(spark, folder).withColumn("_received_at", F.lit(None).cast("timestamp")), rate_quotes(spark, folder))
-    return latest
+    start = order_lines_raw(spark, folder, spread=True)
+    _run(spend.start_keyed_customer_spend(stream, start, rate_quotes(spark, folder), root, f"{root}/_checkpoint"))
+    return spend.KeyedSpendTables(root).spend(spark)
 
 
 def resume_ingest_order_pages(spark: SparkSession, folder: str) -> DataFrame:

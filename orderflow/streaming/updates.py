@@ -1,5 +1,4 @@
-"""Streaming jobs over update batches: drop redelivered copies, clean as batches arrive, and keep
-customer spend current."""
+"""Streaming jobs over update batches: drop redelivered copies and clean as batches arrive."""
 
 from __future__ import annotations
 
@@ -8,26 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions import read_date
-from orderflow.operators import rates as fx
-from orderflow.operators import reports
-from orderflow.operators.cleaning import REASON, clean_lines, tag_lines
+from orderflow.operators.cleaning import REASON
 from orderflow.operators.dedup import expand_range
-from orderflow.operators.incremental import KEY, key_winners
 from orderflow.operators.rules import DUPLICATE_ROW, first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
 from orderflow.schemas import CLEAN_SCHEMA, QUARANTINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS, UPDATE_SCHEMA
-from orderflow.operators.membership import mark_seen, not_in
-from orderflow.streaming.epochs import EpochTable, VersionedTable
+from orderflow.operators.membership import mark_seen
+from orderflow.streaming.epochs import EpochTable
 
 STREAM_CLEAN_SCHEMA = T.StructType(
     list(CLEAN_SCHEMA.fields)
     + [T.StructField("batch_id", T.LongType(), True), T.StructField("received_at", T.TimestampType(), True)]
 )
-SPEND_SCHEMA = T.StructType(
-    [T.StructField("customer_id", T.LongType(), True), T.StructField("total_spend_eur", T.DoubleType(), True)]
-)
-LINES_STATE_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("_received_at", T.TimestampType(), True)])
 
 
 def _start(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
@@ -93,59 +84,3 @@ def clean_batch(batch: DataFrame, epoch: int, tables: CleanStreamTables) -> None
 def start_clean_updates(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     tables = CleanStreamTables(root)
     return _start(stream, lambda df, epoch: clean_batch(df, epoch, tables), checkpoint)
-
-
-# Customer spend kept current -----------------------------------------------------------------
-
-class SpendStreamTables:
-    def __init__(self, root: str):
-        root = root.rstrip("/")
-        self.lines = VersionedTable(f"{root}/_order_lines", LINES_STATE_SCHEMA)
-        self.spend = VersionedTable(f"{root}/customer_spend_eur", SPEND_SCHEMA)
-
-
-def merge_batch(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge one batch of changes into the lines state (raw columns plus ``_received_at``).
-
-    A key's winner replaces its lines only if it arrived later than the change that last set
-    them, so batches that arrive out of order cannot undo a newer change.
-    """
-    winners = key_winners(changes)
-    current = lines.groupBy(*KEY).agg(F.max("_received_at").alias("_cur"))
-    effective = winners.join(current, KEY, "left").filter(F.col("_cur").isNull() | (F.col("changed_at") > F.col("_cur")))
-    kept = lines.join(effective.select(*KEY), KEY, "left_anti")
-    replaced = effective.select("row.*", F.col("changed_at").alias("_received_at"))
-    null_key = F.col("order_id").isNull() | F.col("sku").isNull()
-    loose = changes.where(null_key).select(*RAW_COLUMNS).distinct()
-    loose_new = not_in(loose, lines.select(*RAW_COLUMNS), RAW_COLUMNS).withColumn(
-        "_received_at", F.lit(None).cast("timestamp")
-    )
-    return kept.unionByName(replaced).unionByName(loose_new)
-
-
-def spend_from_lines(lines: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Customer spend over the cleaned lines.
-
-    Rates are built for the rate dates of the raw lines (a one-column read); a date's rate does
-    not depend on the other dates, so the conversion equals one with the clean lines' dates.
-    """
-    raw = lines.select(*RAW_COLUMNS)
-    dates = raw.select(read_date("fx_reference_date").alias("fx_date")).where(F.col("fx_date").isNotNull()).distinct()
-    rates = fx.sized_for_join(fx.rate_table(dates, quotes))
-    return reports.spend_by(fx.convert_to_eur(clean_lines(tag_lines(raw)), rates))
-
-
-def spend_batch(batch: DataFrame, epoch: int, start_lines: DataFrame, quotes: DataFrame, tables: SpendStreamTables) -> None:
-    spark = batch.sparkSession
-    lines = tables.lines.read_latest(spark, before=epoch)
-    if lines is None:
-        lines = start_lines.select(*RAW_COLUMNS, F.lit(None).cast("timestamp").alias("_received_at"))
-    merged = merge_batch(lines, batch.select(*UPDATE_COLUMNS))
-    tables.lines.write(merged, epoch)
-    written = tables.lines.read_latest(spark, before=epoch + 1)
-    tables.spend.write(spend_from_lines(written, quotes), epoch)
-
-
-def start_customer_spend(stream: DataFrame, start_lines: DataFrame, quotes: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    tables = SpendStreamTables(root)
-    return _start(stream, lambda df, epoch: spend_batch(df, epoch, start_lines, quotes, tables), checkpoint)

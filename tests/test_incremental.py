@@ -105,3 +105,14 @@ def test_partitioned_refresh_rewrites_only_touched_dates(spark, workdir):
     assert untouched and all(after.get(p) == before[p] for p in untouched)
     got = {r["order_id"]: (r["fx_reference_date"], r["qty"]) for r in out.collect()}
     assert got == {"A": (dt.date(2025, 1, 4), 3), "B": (dt.date(2025, 1, 2), 2), "C": (dt.date(2025, 1, 3), 2), "D": (None, 2)}
+
+
+def test_upsert_job_rewrites_in_place_and_reruns_unchanged(spark, workdir):
+    from orderflow.plans.incremental import run_upsert
+
+    target = f"{workdir}/order_lines_raw.parquet"
+    raw_df(spark, [line(order_id="A"), line(order_id="B")]).write.parquet(target)
+    changes = _upd(spark, [(line(order_id="A", status="refunded"), 1, 0)])
+    once = _ms(run_upsert(target, changes).collect())
+    assert once[tuple(line(order_id="A", status="refunded"))] == 1 and sum(once.values()) == 2
+    assert _ms(run_upsert(target, changes).collect()) == once

@@ -117,3 +117,47 @@ def test_current_quotes_stream_equals_batch_after_restart(spark, workdir):
     got = quotes.QuoteTables(root).current.read_latest(spark).select(*cols).collect()
     want = current_quotes_with_versions(spark.read.parquet(src)).select(*cols).collect()
     assert _ms(got) == _ms(want)
+
+
+def test_keyed_spend_stream_matches_batch_after_restart_and_replay(spark, workdir):
+    import datetime as dt
+
+    from orderflow.operators import rates as fx
+    from orderflow.operators import reports
+    from orderflow.operators.incremental import upsert
+    from orderflow.schemas import RAW_COLUMNS
+    from orderflow.streaming import spend
+
+    folder = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{folder}/order_lines_raw.parquet").select(*RAW_COLUMNS)
+    quotes_df = spark.read.parquet(f"{folder}/rate_quotes.parquet")
+    updates_path = f"{folder}/order_updates.parquet"
+    pieces = _pieces(updates_path, "received_at", 3)
+    # A made-up stale change: an older arrival for a key that a later batch also changes.
+    first = pieces[0].to_pylist()[0]
+    stale = dict(first, status="test", received_at=first["received_at"] - dt.timedelta(days=400))
+    import pyarrow as pa
+
+    stale_piece = pa.Table.from_pylist([stale], schema=pieces[0].schema)
+    _land(pieces[:2], workdir, "order_updates")
+    root, ckpt = f"{workdir}/spend", f"{workdir}/ckpt"
+
+    def run():
+        stream = stream_table(spark, workdir, "order_updates", UPDATE_SCHEMA, max_files_per_trigger=1)
+        _run(spend.start_keyed_customer_spend(stream, raw, quotes_df, root, ckpt))
+
+    run()
+    _land([pieces[2], stale_piece], workdir, "order_updates", first=2)
+    run()
+    _drop_last_commit(ckpt)
+    run()
+    got = spend.KeyedSpendTables(root).spend(spark).collect()
+    all_updates = spark.read.parquet(updates_path)
+    merged = upsert(raw, all_updates)
+    clean = clean_lines(tag_lines(merged))
+    want = reports.spend_by(fx.convert_to_eur(clean, fx.build_fx_rates(clean, quotes_df))).collect()
+    got_map = {r["customer_id"]: r["total_spend_eur"] for r in got}
+    want_map = {r["customer_id"]: r["total_spend_eur"] for r in want}
+    assert got_map.keys() == want_map.keys()
+    for k, v in want_map.items():
+        assert (v is None and got_map[k] is None) or abs(got_map[k] - v) <= 0.011, (k, got_map[k], v)
