@@ -39,10 +39,19 @@ def ordered(df: DataFrame, *keys: Column) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def spend_by(converted: DataFrame, by: str = "customer_id", statuses: Sequence[str] = (COMPLETED,), out: str = "total_spend_eur") -> DataFrame:
-    """Rounded EUR total per ``by`` over lines with the given statuses, highest first."""
+def spend_by(
+    converted: DataFrame,
+    by: str = "customer_id",
+    statuses: Sequence[str] = (COMPLETED,),
+    out: str = "total_spend_eur",
+    ordered: bool = True,
+) -> DataFrame:
+    """Rounded EUR total per ``by`` over lines with the given statuses, highest first.
+
+    With ``ordered=False`` the rows are left unsorted, for writing a table that readers sort.
+    """
     agg = with_status(converted, statuses).groupBy(by).agg(round_money(eur_sum()).alias(out))
-    return agg.orderBy(F.col(out).desc_nulls_last(), F.col(by).asc_nulls_last())
+    return agg.orderBy(F.col(out).desc_nulls_last(), F.col(by).asc_nulls_last()) if ordered else agg
 
 
 def revenue_above(
@@ -50,12 +59,13 @@ def revenue_above(
     by: str = "country",
     categories: Sequence[str] = DEFAULT_CATEGORIES,
     threshold: float = DEFAULT_THRESHOLD,
+    ordered: bool = True,
 ) -> DataFrame:
     """EUR revenue per ``by`` over completed lines of the pooled categories, keeping groups whose
-    unrounded sum is strictly above ``threshold``; highest first."""
+    unrounded sum is strictly above ``threshold``; highest first unless ``ordered=False``."""
     sums = in_categories(with_status(converted), categories).groupBy(by).agg(eur_sum().alias("_s"))
-    kept = sums.filter(F.col("_s") > F.lit(float(threshold)))
-    return kept.select(by, round_money("_s").alias("revenue_eur")).orderBy(F.col("revenue_eur").desc(), F.col(by).asc_nulls_last())
+    kept = sums.filter(F.col("_s") > F.lit(float(threshold))).select(by, round_money("_s").alias("revenue_eur"))
+    return kept.orderBy(F.col("revenue_eur").desc(), F.col(by).asc_nulls_last()) if ordered else kept
 
 
 def revenue_by(converted: DataFrame, keys: Sequence[str | Column], statuses: Sequence[str] = (COMPLETED,)) -> DataFrame:

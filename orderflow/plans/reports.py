@@ -108,7 +108,8 @@ def spend_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 def customer_spend_eur(spark: SparkSession, folder: str) -> DataFrame:
     """Total EUR spend per customer over completed lines, written as ``customer_spend_eur`` and
     read back highest first."""
-    table = publish(spend_by_customer(spark, folder), scratch_path(spark, "reports"), "customer_spend_eur")
+    spend = reports.spend_by(converted_lines(spark, folder), ordered=False)
+    table = publish(spend, scratch_path(spark, "reports"), "customer_spend_eur")
     return table.orderBy(F.col("total_spend_eur").desc_nulls_last(), F.col("customer_id").asc_nulls_last())
 
 
@@ -123,7 +124,8 @@ def customer_refunds_eur(spark: SparkSession, folder: str) -> DataFrame:
 def country_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Books + Electronics EUR revenue per country above 40,000, written as
     ``country_category_revenue`` and read back highest first."""
-    table = publish(reports.revenue_above(converted_lines(spark, folder)), scratch_path(spark, "reports"), "country_category_revenue")
+    revenue = reports.revenue_above(converted_lines(spark, folder), ordered=False)
+    table = publish(revenue, scratch_path(spark, "reports"), "country_category_revenue")
     return table.orderBy(F.col("revenue_eur").desc(), F.col("country").asc_nulls_last())
 
 
@@ -216,9 +218,9 @@ def run_daily_refresh(clean: DataFrame, quotes: DataFrame, warehouse: str, run_d
     rates = spark.read.parquet(rates_path)
     converted = fx.convert_to_eur(clean, fx.sized_for_join(rates))
     spend_path = table_path(warehouse, "customer_spend_eur")
-    overwrite(reports.spend_by(converted), spend_path)
+    overwrite(reports.spend_by(converted, ordered=False), spend_path)
     revenue_path = table_path(warehouse, "country_category_revenue")
-    overwrite(reports.revenue_above(converted), revenue_path)
+    overwrite(reports.revenue_above(converted, ordered=False), revenue_path)
     report = quality.quality_report(
         clean, rates, spark.read.parquet(spend_path), spark.read.parquet(revenue_path), run_date
     )
