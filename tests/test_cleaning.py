@@ -124,3 +124,14 @@ def test_partitioning_does_not_change_results(spark, sf001):
     a = _multiset(ops.clean_lines(ops.tag_lines(raw)).collect())
     b = _multiset(ops.clean_lines(ops.tag_lines(raw.repartition(13))).collect())
     assert a == b
+
+
+def test_hot_copy_group_is_split_into_chunks(spark):
+    # One made-up row repeated 25 times, plus a rejected row repeated 4 times.
+    rows = [line()] * 25 + [line(order_id="T", status="test")] * 4 + [line(order_id="U")]
+    tagged = ops.tag_lines(raw_df(spark, rows))
+    small = ops.quarantine_lines(tagged, chunk_rows=3).collect()
+    plain = ops.quarantine_lines(tagged).collect()
+    assert _multiset(small) == _multiset(plain)
+    assert Counter(r["reject_reason"] for r in small) == {"duplicate row": 27, "test order": 1}
+    assert ops.clean_lines(tagged).count() == 2
