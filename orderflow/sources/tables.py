@@ -36,7 +36,9 @@ def spread_scan(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df
-    n = max(parallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # An explicit count keeps adaptive execution from merging the spread back into one task;
+    # an aggregate on ``by`` accepts any number of hash partitions on its keys.
+    n = 2 * parallelism
     return df.repartition(n, *by) if by else df.repartition(n)
 
 
