@@ -80,6 +80,14 @@ def monthly_revenue_by_category(converted: DataFrame) -> DataFrame:
     return revenue_by(converted, [month, F.col("category")])
 
 
+def spend_by_month(converted: DataFrame) -> DataFrame:
+    """Completed EUR spend per customer and UTC calendar month of the order time (NULL month for
+    unreadable times), rounded once per group."""
+    return with_status(converted).groupBy("customer_id", utc_month("order_ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), round_money(eur_sum()).alias("spend_eur")
+    )
+
+
 def order_totals(converted: DataFrame) -> DataFrame:
     return with_status(converted).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), round_money(eur_sum()).alias("order_eur")

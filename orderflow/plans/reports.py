@@ -149,6 +149,11 @@ def refund_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.refund_share_by_category(converted_lines(spark, folder))
 
 
+def customer_spend_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """EUR spend per customer and month, for trend reports next to the all-time total."""
+    return reports.spend_by_month(converted_lines(spark, folder))
+
+
 def order_totals_eur(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_totals(converted_lines(spark, folder))
 
@@ -298,6 +303,10 @@ REFUND_SHARE_BY_CATEGORY_SQL = (
     "+ coalesce(sum(amount_eur) FILTER (WHERE status = 'refunded'), 0)) END AS refund_share "
     "FROM conv WHERE status IN ('completed', 'refunded') GROUP BY category"
 )
+CUSTOMER_SPEND_MONTHLY_SQL = (
+    _BASE + "SELECT customer_id, CAST(date_trunc('month', order_ts) AS DATE) AS month, CAST(count(*) AS BIGINT) AS lines, "
+    f"{q.round2('sum(amount_eur)')} AS spend_eur FROM conv WHERE status = 'completed' GROUP BY 1, 2"
+)
 ORDER_TOTALS_EUR_SQL = (
     _BASE + f"SELECT order_id, count(*) AS lines, {q.round2('sum(amount_eur)')} AS order_eur "
     "FROM conv WHERE status = 'completed' GROUP BY order_id"
