@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.session import checkpoint_root
+
 # Largest probe side that is broadcast into a scan of the large table.
 MAX_BROADCAST_PROBE_ROWS = 2_000_000
 
@@ -35,7 +37,8 @@ def mark_seen(rows: DataFrame, history: DataFrame, cols: Sequence[str], flag: st
     shuffled on the columns.
     """
     cols = list(cols)
-    keys = rows.select(*cols).distinct()
+    checkpoint_root(rows.sparkSession)
+    keys = rows.select(*cols).distinct().checkpoint(eager=True)
     renamed = history.select(*[F.col(c).alias("_h_" + c) for c in cols])
     hits = renamed.join(hinted(keys), null_safe_match(cols, "_h_"), "left_semi")
     hits = hits.distinct().withColumn(flag, F.lit(True))
