@@ -35,7 +35,9 @@ def _fold(count: int) -> Column:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: numbers by kind, a digest of the plain ones and all spans."""
     found = credentials.find_credentials(_documents(spark, folder).select("doc_id", "text"))
-    counts = [F.size(F.filter("base_spans", lambda s, kind=part.kind: s["kind"] == kind)).cast("long").alias(f"n_{part.kind}") for part in credentials.BASE_PARTS]
+    kinds = F.transform("base_spans", lambda span: span["kind"])
+    counts = [F.size(F.array_remove(kinds, part.kind)).alias(part.kind) for part in credentials.BASE_PARTS]
+    counts = [(F.size(kinds) - others).cast("long").alias(f"n_{part.kind}") for part, others in zip(credentials.BASE_PARTS, counts, strict=True)]
     return found.select("doc_id", *counts, F.sha2(credentials.spans_text(F.col("base_spans")), 256).alias("base_sha256"), credentials.spans_text(F.col("spans")).alias("spans"))
 
 
