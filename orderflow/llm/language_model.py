@@ -31,8 +31,8 @@ WORD_SHARE = 5e-5
 #: Share from which a word's count is looked up in the task rather than joined.
 COUNTED_SHARE = 2e-6
 #: Share of all n-grams of an order from which one is kept.
-GRAM_SHARE = 2e-6
-WORD_ORDER, SPELLING_ORDER = 2, 7
+GRAM_SHARE = 5e-6
+WORD_ORDER, SPELLING_ORDER = 2, 6
 #: Longer words are always spelled and joined, which bounds the size of the shared word lists.
 LONGEST_WORD = 64
 #: Stands before and after each sequence. As a word it is the end of a text.
@@ -139,6 +139,8 @@ class TextModel:
     tokens: int
     distinct: int
     rare_tokens: int
+    #: Least count of words with a symbol of their own.
+    word_least: float
     #: Weight of the spelling among infrequent words.
     spelled_share: float
 
@@ -193,7 +195,7 @@ def learn(texts: DataFrame) -> tuple[TextModel, DataFrame]:
     model = TextModel(
         BackoffAutomaton(of_words, WORD_ORDER, len(symbols) + 2), BackoffAutomaton(of_letters, SPELLING_ORDER, 1 << _BYTE_BITS),
         symbols, pa.array([word for word, _ in common], pa.string()), np.array([n for _, n in common], np.int64), tokens, distinct,
-        infrequent[0] or 1, _DISCOUNT * infrequent[1] / infrequent[0] if infrequent[0] else 1.0,
+        infrequent[0] or 1, WORD_SHARE * tokens, _DISCOUNT * infrequent[1] / infrequent[0] if infrequent[0] else 1.0,
     )
     return model, counts
 
@@ -212,7 +214,7 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, spelled = shared.value, {}
+        own = shared.value
         ends = own.common.index("").as_py()
         end_count = int(own.common_counts[ends]) if ends >= 0 else 0
         for batch in slices(batches, 512):
@@ -221,42 +223,38 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
             at = pc.fill_null(pc.index_in(words.cast(pa.string()), value_set=own.common), -1).to_numpy(zero_copy_only=False)
             found = np.where(at < 0, 0, own.common_counts[at]) if len(own.common_counts) else np.zeros(len(at), np.int64)
             logs, known = np.log10(found + 1.0)[codes], (at >= 0)[codes]
-            if len(spelled) > 500_000:
-                spelled.clear()
-            spelling = np.zeros(len(texts))
-            rare = np.unique(codes[np.array(stream, np.int64)[1:][np.array(stream[1:]) != BOUNDARY] == _RARE]) if len(codes) else codes
-            for code in rare.tolist():
-                word = texts[code]
-                value = spelled.get(word)
-                if value is None:
-                    value = spelled[word] = own.spelling.score([*word.encode(), BOUNDARY])
-                spelling[code] = value
-            # Words whose count is at hand are done here; the others are weighed after the join.
-            told = np.zeros(len(texts))
-            counted = rare[at[rare] >= 0]
-            told[counted] = np.log10((found[counted] - _DISCOUNT) / own.rare_tokens + own.spelled_share * 10.0 ** spelling[counted])
+            # Infrequent words whose count is at hand are told apart here, the others after the join.
+            told = np.where((at >= 0) & (found < own.word_least), np.log10(np.maximum(found - _DISCOUNT, _DISCOUNT) / own.rare_tokens), 0.0)
             letters = told[codes]
             rows = []
             for i, (begin, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)):
                 likely = own.words.score(stream[begin + i + 1 : end + i + 2]) + float(letters[begin:end].sum())
                 joined, times = np.unique(codes[begin:end][~known[begin:end]], return_counts=True)
-                rows.append((end - begin + 1, int(known[begin:end].sum()) + (end_count > 0), float(logs[begin:end].sum()) + log10(end_count + 1), likely, [texts[c] for c in joined.tolist()], times.tolist(), spelling[joined].tolist()))
+                rows.append((end - begin + 1, int(known[begin:end].sum()) + (end_count > 0), float(logs[begin:end].sum()) + log10(end_count + 1), likely, [texts[c] for c in joined.tolist()], times.tolist()))
             columns = list(zip(*rows, strict=True))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.float64()))
-            yield pa.record_batch([batch["doc_id"], *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))], ["doc_id", "n_tokens", "known", "logs", "score", "words", "times", "spelling"])
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.int64()))
+            yield pa.record_batch([batch["doc_id"], *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))], ["doc_id", "n_tokens", "known", "logs", "score", "words", "times"])
 
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, words array<string>, times array<long>, spelling array<double>"
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, words array<string>, times array<long>"
     place = scratch_path(spark, "text-scores")
     documents.mapInArrow(scored, schema).write.parquet(place)
     read = spark.read.parquet(place).dropDuplicates(["doc_id"])
     # Infrequent words only: frequent ones were looked up above, so no word has many rows here.
-    open_words = read.select("doc_id", F.explode(F.arrays_zip("words", "times", "spelling")).alias("w")).select("doc_id", F.col("w.words").alias("word"), "w.times", "w.spelling")
-    seen = F.coalesce("n", F.lit(0))
+    open_words = read.select("doc_id", F.explode(F.arrays_zip("words", "times")).alias("w")).select("doc_id", F.col("w.words").alias("word"), "w.times")
+    unseen = open_words.where(~F.coalesce(learn_from, F.lit(False))).join(counts, "word", "left_anti").select("word").distinct()
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling = shared.value.spelling
+        for batch in batches:
+            yield pa.record_batch([batch["word"], pa.array([spelling.score([*word.encode(), BOUNDARY]) for word in batch["word"].to_pylist()], pa.float64())], ["word", "spelling"])
+
     # As in add-one scores, all unseen words are one outcome. Odd spelling makes it less likely, down
     # to what add-one smoothing of the infrequent words would give.
-    told = F.when(seen > 0, F.log10((seen - _DISCOUNT) / model.rare_tokens + model.spelled_share * F.pow(F.lit(10.0), "spelling"))).otherwise(F.greatest(log10(model.spelled_share) + F.col("spelling"), F.lit(-log10(model.rare_tokens + model.distinct + 1))))
-    joined = open_words.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more"), F.sum(F.col("times") * F.log10(seen + 1)).alias("more_logs"), F.sum(F.col("times") * told).alias("more_score"),
+    least = F.lit(-log10(model.rare_tokens + model.distinct + 1))
+    known = counts.select("word", "n", F.log10((F.col("n") - _DISCOUNT) / model.rare_tokens).alias("told"))
+    new = unseen.mapInArrow(spelled, "word string, spelling double").select("word", F.lit(0).cast("long"), F.greatest(log10(model.spelled_share) + F.col("spelling"), least))
+    joined = open_words.join(known.union(new), "word").groupBy("doc_id").agg(
+        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"), F.sum(F.col("times") * F.col("told")).alias("more_score"),
     )
     return read.join(joined, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
