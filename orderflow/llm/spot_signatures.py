@@ -45,7 +45,7 @@ def signatures(text: Column) -> Column:
     hashed, paired = F.transform(chains, lambda chain: F.hash(chain)), F.transform(pairs, lambda pair: F.hash(pair))
     usual = F.array_distinct(F.concat(hashed, F.filter(paired, lambda h: h % PAIR_SHARE == 0)))
     few = F.array_distinct(F.concat(hashed, paired, F.array(F.hash(F.trim(plain)))))
-    return F.array_sort(F.when(F.size(pairs) >= SHORT, usual).otherwise(few))
+    return F.array_sort(F.when((F.size(pairs) >= SHORT) & (F.size(usual) > 0), usual).otherwise(few))
 
 
 def likeness(one: Column, other: Column) -> Column:
