@@ -7,6 +7,8 @@ The set of a text's signatures is its fingerprint. Built-in expressions only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ PAIR_SHARE = 8
 SHORT = 64
 #: Fingerprints whose sizes rule out this likeness are not compared.
 LEAST_LIKENESS = 0.1
+_PAIR = r"(?<= )(?=([^ ]++ [^ ]++) )"
 
 
 def _chain_pattern() -> str:
@@ -40,19 +43,28 @@ def signatures(text: Column) -> Column:
     have equal arrays; no array is empty.
     """
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    chains = F.regexp_extract_all(plain, F.lit(_chain_pattern()), F.lit(1))
-    pairs = F.regexp_extract_all(plain, F.lit(r"(?<= )(?=([^ ]++ [^ ]++) )"), F.lit(1))
-    hashed, paired = F.transform(chains, lambda chain: F.hash(chain)), F.transform(pairs, lambda pair: F.hash(pair))
-    usual = F.array_distinct(F.concat(hashed, F.filter(paired, lambda h: h % PAIR_SHARE == 0)))
-    few = F.array_distinct(F.concat(hashed, paired, F.array(F.hash(F.trim(plain)))))
-    return F.array_sort(F.when((F.size(pairs) >= SHORT) & (F.size(usual) > 0), usual).otherwise(few))
+
+    def hashes(words: Column, pattern: str) -> Column:
+        return F.transform(F.regexp_extract_all(words, F.lit(pattern), F.lit(1)), lambda found: F.hash(found))
+
+    def chosen(chains: Column, pairs: Column, whole: Column) -> Column:
+        usual = F.array_distinct(F.concat(chains, F.filter(pairs, lambda h: h % PAIR_SHARE == 0)))
+        return F.when((F.size(pairs) >= SHORT) & (F.size(usual) > 0), usual).otherwise(F.array_distinct(F.concat(chains, pairs, F.array(whole))))
+
+    found = _once(plain, lambda words: F.struct(hashes(words, _chain_pattern()).alias("chains"), hashes(words, _PAIR).alias("pairs"), F.hash(F.trim(words)).alias("whole")))
+    return F.array_sort(_once(found, lambda f: chosen(f["chains"], f["pairs"], f["whole"])))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is costly to compute, and is computed once however often it occurs there."""
+    return F.get(F.transform(F.array(value), lambda computed: use(computed)), F.lit(0))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Jaccard similarity of two fingerprints; 0 where their sizes alone keep it under LEAST_LIKENESS."""
     small, large = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
     shared = F.size(F.array_intersect(one, other))
-    return F.when(small < LEAST_LIKENESS * large, F.lit(0.0)).otherwise(shared / (F.size(one) + F.size(other) - shared))
+    return F.when(small < LEAST_LIKENESS * large, F.lit(0.0)).otherwise(_once(shared, lambda both: both / (small + large - both)))
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
