@@ -12,8 +12,11 @@ SKETCH_LG_K = 14
 
 
 def distinct_estimate(col: Column, lg_k: int = SKETCH_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values, from a mergeable HyperLogLog sketch."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
+    """Estimated number of distinct non-NULL values, from a mergeable HyperLogLog sketch.
+
+    Sketches pass over empty text, so a prefix makes it count.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), col.cast("string")), lg_k)), F.lit(0)).cast("long")
 
 
 def pair_text(cols: Sequence[str]) -> Column:

@@ -94,7 +94,8 @@ def touched_dates(
     winners = key_winners(changes, key, cols) if winners is None else winners
     replaced = target.join(winners.select(*key), key, "left_semi").select(date_of.alias("d"))
     added = winners.select("row.*").select(date_of.alias("d"))
-    loose = changes.where(_null_key(changes, key)).select(date_of.alias("d"))
+    loose = changes.where(_null_key(changes, key)).select(*cols).distinct()
+    loose = not_in(loose, target.select(*cols), cols).select(date_of.alias("d"))
     return replaced.unionByName(added).unionByName(loose).distinct()
 
 

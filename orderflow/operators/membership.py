@@ -7,19 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.session import checkpoint_root
-
-# Largest probe side that is broadcast into a scan of the large table.
-MAX_BROADCAST_PROBE_ROWS = 2_000_000
-
-
-def hinted(df: DataFrame, max_rows: int = MAX_BROADCAST_PROBE_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within ``max_rows``.
-
-    Count a materialised (checkpointed) frame, so the check costs a read of small files.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
+from orderflow.sources.tables import stage
 
 def null_safe_match(cols: Sequence[str], prefix: str) -> Column:
     cond = None
@@ -32,15 +20,13 @@ def null_safe_match(cols: Sequence[str], prefix: str) -> Column:
 def mark_seen(rows: DataFrame, history: DataFrame, cols: Sequence[str], flag: str = "_seen") -> DataFrame:
     """``rows`` plus a boolean ``flag``: whether an equal row (NULL equal to NULL) is in ``history``.
 
-    When the probe side is small enough (its row count is checked) it is broadcast into a scan
-    of the history, so the history is read but never shuffled; otherwise both sides are
-    shuffled on the columns.
+    The rows are staged as a table first, so Spark knows their size in bytes: it broadcasts few
+    of them into a scan of the history, and shuffles both sides on the columns otherwise.
     """
     cols = list(cols)
-    checkpoint_root(rows.sparkSession)
-    keys = rows.select(*cols).distinct().checkpoint(eager=True)
+    keys = stage(rows.select(*cols).distinct(), "probe-rows")
     renamed = history.select(*[F.col(c).alias("_h_" + c) for c in cols])
-    hits = renamed.join(hinted(keys), null_safe_match(cols, "_h_"), "left_semi")
+    hits = renamed.join(keys, null_safe_match(cols, "_h_"), "left_semi")
     hits = hits.distinct().withColumn(flag, F.lit(True))
     marked = rows.join(hits, null_safe_match(cols, "_h_"), "left")
     return marked.select(*rows.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))

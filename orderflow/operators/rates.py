@@ -16,10 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.sources.tables import stage
+
 BASE = "EUR"
 DEFAULT_SYMBOLS = ("RON",)
-# Largest rate table that is broadcast to the order lines; beyond it the join shuffles both sides.
-MAX_BROADCAST_RATE_ROWS = 1_000_000
 
 
 def _ts_literal(value) -> Column:
@@ -133,18 +133,13 @@ def dense_asof_calendar(quotes: DataFrame, start: str | dt.date, end: str | dt.d
     return asof_lookup(days, cur).where(F.col("rate_to_eur").isNotNull())
 
 
-def sized_for_join(rates: DataFrame, max_rows: int = MAX_BROADCAST_RATE_ROWS) -> DataFrame:
-    """Materialise a rate table and hint a broadcast only when its row count is within ``max_rows``.
+def sized_for_join(rates: DataFrame) -> DataFrame:
+    """The rate table written to the shared scratch folder and read back without a hint.
 
-    The table is written to the shared checkpoint folder (cutting its lineage) and counted
-    there; above the limit it is returned unhinted, so the join falls back to a shuffle join
-    with adaptive skew handling.
+    Spark then knows its size in bytes and broadcasts it while it is small, or shuffles both
+    sides with adaptive skew handling.
     """
-    from orderflow.session import checkpoint_root
-
-    checkpoint_root(rates.sparkSession)
-    saved = rates.checkpoint(eager=True)
-    return F.broadcast(saved) if saved.count() <= max_rows else saved
+    return stage(rates, "rates")
 
 
 def convert_to_eur(lines: DataFrame, rates: DataFrame) -> DataFrame:

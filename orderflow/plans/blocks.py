@@ -98,8 +98,9 @@ def profile_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Currency and country frequencies stacked as (field, value, how_many)."""
-    return prof.value_counts(order_lines_raw(spark, folder), ["currency", "country"])
+    """Currency and country frequencies stacked as (field, value, how_many), most frequent first."""
+    counts = prof.value_counts(order_lines_raw(spark, folder), ["currency", "country"])
+    return counts.orderBy("field", F.desc("how_many"), "value")
 
 
 def preview(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:

@@ -14,10 +14,11 @@ from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw, order_updates, rate_quotes
 from orderflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS, UPDATE_COLUMNS
 from orderflow.session import checkpoint_root, scratch_path
-from orderflow.sources.tables import overwrite, overwrite_partitions, publish, staged_rewrite
+from orderflow.sources.tables import overwrite, overwrite_partitions, publish, stage, staged_rewrite
 
 LAST_LOADED_BATCH = 300
 PARTITION_COL = "fx_reference_date"
+RAW_DAY = "rate_day"
 
 
 def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,12 +79,24 @@ def batch_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return inc.batch_quality(updates, rates)
 
 
-def run_partitioned_refresh(target_path: str, target_raw: DataFrame, changes: DataFrame) -> DataFrame:
+def write_raw_by_date(raw: DataFrame, raw_path: str) -> None:
+    """Store raw lines by the day their rate date reads as, for refreshes that follow each other."""
+    overwrite(raw.withColumn(RAW_DAY, read_date(F.col(PARTITION_COL))), raw_path, partition_by=[RAW_DAY])
+
+
+def run_stored_refresh(spark: SparkSession, target_path: str, raw_path: str, changes: DataFrame) -> DataFrame:
+    """``run_partitioned_refresh`` over raw lines stored by ``write_raw_by_date``; the merged raw
+    lines of the touched dates are stored too, so the next refresh builds on this one."""
+    return run_partitioned_refresh(target_path, spark.read.parquet(raw_path).select(*RAW_COLUMNS), changes, raw_path)
+
+
+def run_partitioned_refresh(target_path: str, target_raw: DataFrame, changes: DataFrame, raw_path: str | None = None) -> DataFrame:
     """Apply ``changes`` to the clean table at ``target_path``, stored by ``fx_reference_date``.
 
     Only partitions of touched dates are rewritten; exact copies always share a rate date, so
     cleaning the merged rows of those dates alone gives the same rows as cleaning everything.
-    A touched date left without clean rows is overwritten with an empty partition.
+    A touched date left without clean rows is overwritten with an empty partition. With
+    ``raw_path`` the merged raw lines of those dates replace the stored ones.
     """
     spark = target_raw.sparkSession
     checkpoint_root(spark)
@@ -92,15 +105,23 @@ def run_partitioned_refresh(target_path: str, target_raw: DataFrame, changes: Da
     touched = inc.touched_dates(target_raw, changes, date_of, winners=winners).checkpoint(eager=True)
     merged = inc.upsert(target_raw, changes, winners=winners)
     in_touched = merged.join(touched, date_of.eqNullSafe(F.col("d")), "left_semi")
-    fresh = clean_lines(tag_lines(in_touched)).checkpoint(eager=True)
-    overwrite_partitions(fresh.select(*CLEAN_COLUMNS), target_path, PARTITION_COL)
-    present = fresh.select(F.col(PARTITION_COL).alias("_present")).distinct()
+    in_touched = stage(in_touched.select(*RAW_COLUMNS), "touched-lines")
+    fresh = stage(clean_lines(tag_lines(in_touched)).select(*CLEAN_COLUMNS), "touched-clean")
+    _replace_dates(fresh, touched, target_path, PARTITION_COL)
+    if raw_path:
+        _replace_dates(in_touched.withColumn(RAW_DAY, date_of), touched, raw_path, RAW_DAY)
+    return spark.read.parquet(target_path)
+
+
+def _replace_dates(fresh: DataFrame, touched: DataFrame, path: str, column: str) -> None:
+    """Overwrite the touched dates of a table with fresh rows, and empty those without any."""
+    overwrite_partitions(fresh, path, column)
+    present = fresh.select(F.col(column).alias("_present")).distinct()
     emptied = touched.join(present, F.col("d").eqNullSafe(F.col("_present")), "left_anti")
-    empty = fresh.limit(0).drop(PARTITION_COL)
+    empty = fresh.limit(0).drop(column)
     for row in emptied.collect():
         name = "__HIVE_DEFAULT_PARTITION__" if row["d"] is None else row["d"].isoformat()
-        empty.write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/{PARTITION_COL}={name}")
-    return spark.read.parquet(target_path)
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={name}")
 
 
 def write_partitioned_clean(raw: DataFrame, target_path: str) -> None:

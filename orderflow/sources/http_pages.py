@@ -1,11 +1,11 @@
 """Reading a paged JSON listing over HTTP as a Spark data source.
 
 The listing answers inclusive record ranges (``0-999``, ``1000-1999``, ...) with a JSON array of
-flat objects, and a page shorter than the page size ends it. Partition ``i`` of ``n`` reads
-pages ``i, i + n, i + 2n, ...`` and stops at its first short page, so pages are fetched in
-parallel on executors and no row passes through the driver. A page number past the end
-answers an empty array (or 404), which is short. Land the result once: every action on the
-DataFrame fetches again.
+flat objects. The number of pages is settled first: from the ``pages`` option, or by asking for a few
+pages to find where records end. Each partition then reads a range of its own, in parallel on
+executors, and no row passes through the driver. A short page in the middle ends nothing, and a
+missing one is an error, so no page is lost silently. Land the result once: every action on
+the DataFrame fetches again.
 
 Usage::
 
@@ -33,6 +33,8 @@ from orderflow.sources.order_pages import _decode, as_text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# So many pages in a row without records end the listing; a shorter gap is a fault of the service.
+END_PAGES = 3
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
 
@@ -69,29 +71,50 @@ class PagedJsonReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "30"))
         self.retries = int(options.get("retries", "3"))
         self.backoff = float(options.get("backoff", "1.0"))
+        self.pages = int(options["pages"]) if "pages" in options else None
         self.headers = {k[len("header."):]: v for k, v in options.items() if k.startswith("header.")}
 
     def partitions(self):
-        return [InputPartition(i) for i in range(self.n)]
+        pages = self.count_pages() if self.pages is None else self.pages
+        n = max(1, min(self.n, pages))
+        return [InputPartition((pages * i // n, pages * (i + 1) // n)) for i in range(n)]
+
+    def count_pages(self) -> int:
+        """Pages up to the last one with records, by doubling and then halving the distance."""
+        if self._ended(0):
+            return 0
+        low, high = 0, 1
+        while not self._ended(high):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (low, middle) if self._ended(middle) else (middle, high)
+        return high
+
+    def _ended(self, page: int) -> bool:
+        return not any(self._records(page + i) for i in range(END_PAGES))
+
+    def _records(self, page: int) -> list | None:
+        """The records of a page, or None if there is no such page."""
+        start = page * self.page_size
+        url = self.url.format(start=start, end=start + self.page_size - 1, page=page)
+        status, body = fetch_url(url, self.headers, self.timeout, self.retries, self.backoff)
+        if status == 404:
+            return None
+        if status != 200 or body is None:
+            raise RuntimeError(f"page {page}: HTTP {status} after {self.retries} retries")
+        records = _decode(body)
+        if not isinstance(records, list):
+            raise ValueError(f"page {page}: the answer must be a JSON array")
+        return records
 
     def read(self, partition):
-        page = partition.value
-        while True:
-            start = page * self.page_size
-            url = self.url.format(start=start, end=start + self.page_size - 1, page=page)
-            status, body = fetch_url(url, self.headers, self.timeout, self.retries, self.backoff)
-            if status == 404:
-                return
-            if status != 200 or body is None:
-                raise RuntimeError(f"page {page}: HTTP {status} after {self.retries} retries")
-            records = _decode(body)
-            if not isinstance(records, list):
-                raise ValueError(f"page {page}: the answer must be a JSON array")
+        for page in range(*partition.value):
+            records = self._records(page)
+            if records is None:
+                raise RuntimeError(f"page {page} is missing although later pages hold records")
             for rec in records:
                 yield tuple(as_text(rec, c) for c in RAW_COLUMNS)
-            if len(records) < self.page_size:
-                return
-            page += self.n
 
 
 class PagedJsonDataSource(DataSource):

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.session import scratch_path
 from orderflow.sources.http_pages import fetch_url
 from orderflow.sources.rate_log import rates_from_responses
 
@@ -56,6 +57,15 @@ def call_rate_service(
 
 
 def fetch_rates_live(dates: DataFrame, url: str, symbols: Sequence[str] = ("RON",), **kwargs) -> DataFrame:
-    """The rate table for ``dates`` from the live service: EUR at 1.0 plus each answered symbol."""
-    log = call_rate_service(dates, url, symbols, **kwargs)
+    """The rate table for ``dates`` from the live service: EUR at 1.0 plus each answered symbol.
+
+    The answers are stored before they are read, so each date is asked for once. A date that the
+    service doesn't know (404) has no rates; dates whose calls failed otherwise are an error.
+    """
+    spark, path = dates.sparkSession, scratch_path(dates.sparkSession, "rate-answers")
+    call_rate_service(dates, url, symbols, **kwargs).write.parquet(path)
+    log = spark.read.parquet(path)
+    failed = [r["request_date"] for r in log.where(~F.col("http_status").isin(200, 404)).orderBy("request_date").limit(10).collect()]
+    if failed:
+        raise RuntimeError(f"no answer for rate dates, the first being {', '.join(failed)}")
     return rates_from_responses(log, symbols)

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.session import scratch_path
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -61,6 +63,14 @@ def publish(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back, which cuts its lineage and tells
+    the planner its size in bytes."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Append rows, matching the target's columns by name."""
     df.select(*columns).write.mode("append").parquet(path)
@@ -82,13 +92,7 @@ def staged_rewrite(spark: SparkSession, path: str, transform: Callable[[DataFram
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Rewrite only the partitions of ``partition_col`` present in ``df``; others stay untouched."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -27,10 +27,11 @@ from orderflow.functions import read_date, round_money
 from orderflow.operators import rates as fx
 from orderflow.operators.cleaning import clean_lines, tag_lines
 from orderflow.operators.incremental import KEY, key_winners
-from orderflow.operators.membership import hinted, not_in
+from orderflow.operators.membership import not_in
 from orderflow.operators.reports import COMPLETED
 from orderflow.schemas import RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS
 from orderflow.session import checkpoint_root
+from orderflow.sources.tables import stage
 from orderflow.streaming.epochs import EpochTable, VersionedTable, path_exists
 
 BASE_EPOCH = -1
@@ -122,22 +123,22 @@ def start_state(start_lines: DataFrame, quotes: DataFrame, tables: KeyedSpendTab
 def spend_batch(batch: DataFrame, epoch: int, quotes: DataFrame, tables: KeyedSpendTables) -> None:
     spark = batch.sparkSession
     changes = batch.select(*UPDATE_COLUMNS)
-    winners = key_winners(changes).checkpoint(eager=True)
+    winners = stage(key_winners(changes), "spend-winners")
     keys = winners.select(*KEY)
 
     # the arrival time and epoch of the rows each touched key holds now
-    history = tables.versions.read(spark, before=epoch, with_epoch=True).join(hinted(keys), KEY, "left_semi")
+    history = tables.versions.read(spark, before=epoch, with_epoch=True).join(keys, KEY, "left_semi")
     latest = history.groupBy(*KEY).agg(F.max("changed_at").alias("_cur"), F.max("epoch").alias("_epoch"))
     effective = (
         winners.join(latest, KEY, "left")
         .filter(F.col("_cur").isNull() | (F.col("changed_at") > F.col("_cur")))
         .select(*KEY, "row", "changed_at", F.coalesce(F.col("_epoch"), F.lit(BASE_EPOCH)).alias("_epoch"))
-        .checkpoint(eager=True)
     )
+    effective = stage(effective, "spend-effective")
 
     # contributions being replaced: those written at each key's current epoch
     current = effective.select(*KEY, F.col("_epoch").alias("epoch"))
-    old = tables.contrib.read(spark, before=epoch, with_epoch=True).join(hinted(current), [*KEY, "epoch"], "left_semi")
+    old = tables.contrib.read(spark, before=epoch, with_epoch=True).join(current, [*KEY, "epoch"], "left_semi")
 
     # rows whose key has a NULL part are added once unless an identical row is present
     null_key = F.col("order_id").isNull() | F.col("sku").isNull()

@@ -84,3 +84,9 @@ def test_order_ts_and_days_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     day, month = dt.date(2025, 1, 31), dt.date(2025, 1, 1)
     assert got == [(1738366200, day, month), (1738366200, day, month), (1738366200, day, month), (None, None, None)]
+
+
+def test_distinct_estimate_counts_empty_text(spark):
+    from orderflow.functions.sketches import distinct_estimate
+
+    assert spark.createDataFrame([("",), ("a",), ("b",), (None,)], "v string").agg(distinct_estimate(F.col("v"))).first()[0] == 3

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from orderflow.operators import incremental as inc
-from orderflow.plans.incremental import run_incremental_extract, run_partitioned_refresh, write_partitioned_clean
+from orderflow.plans.incremental import run_incremental_extract, run_partitioned_refresh, run_stored_refresh, write_partitioned_clean, write_raw_by_date
 from orderflow.schemas import RAW_COLUMNS, UPDATE_COLUMNS, UPDATE_SCHEMA
 from tests.compare import data_dir
 from tests.rows import line, raw_df
@@ -107,6 +107,20 @@ def test_partitioned_refresh_rewrites_only_touched_dates(spark, workdir):
     assert got == {"A": (dt.date(2025, 1, 4), 3), "B": (dt.date(2025, 1, 2), 2), "C": (dt.date(2025, 1, 3), 2), "D": (None, 2)}
 
 
+def test_refreshes_follow_each_other(spark, workdir):
+    raw = raw_df(spark, [line(order_id="A", fx_reference_date="2025-01-01"), line(order_id="B", fx_reference_date="2025-01-01"), line(order_id=None, fx_reference_date="2025-01-02")])
+    clean, stored = f"{workdir}/clean", f"{workdir}/raw"
+    write_partitioned_clean(raw, clean)
+    write_raw_by_date(raw, stored)
+    before = _files(clean)
+    run_stored_refresh(spark, clean, stored, _upd(spark, [(line(order_id="A", fx_reference_date="2025-01-01", qty="3"), 1, 0)]))
+    # The second delivery also repeats a line without an order id, which adds nothing to its date.
+    again = [(line(order_id="B", fx_reference_date="2025-01-01", qty="1"), 2, 0), (line(order_id=None, fx_reference_date="2025-01-02"), 2, 0)]
+    out = run_stored_refresh(spark, clean, stored, _upd(spark, again))
+    assert {r["order_id"]: r["qty"] for r in out.collect()} == {"A": 3, "B": 1, None: 2}
+    assert all(_files(clean).get(p) == at for p, at in before.items() if "2025-01-02" in p)
+
+
 def test_upsert_job_rewrites_in_place_and_reruns_unchanged(spark, workdir):
     from orderflow.plans.incremental import run_upsert
 

@@ -2,6 +2,9 @@
 
 import json
 import os
+from unittest.mock import patch
+
+import pytest
 
 from orderflow.sources.http_pages import read_paged
 from orderflow.sources.rate_service import fetch_rates_live
@@ -30,6 +33,39 @@ def test_paged_reader_reads_every_record_once_for_edge_totals(spark, workdir):
         assert ids == list(range(total))
 
 
+def _read(spark, folder):
+    return read_paged(spark, f"file://{folder}/{{start}}-{{end}}.json", page_size=10, partitions=2, retries=0)
+
+
+def test_a_short_page_in_the_middle_loses_nothing(spark, workdir):
+    _write_pages(f"{workdir}/pages", 55, 10)
+    with open(f"{workdir}/pages/10-19.json", "w") as fh:
+        fh.write('[{"order_id": "ORD-10"}]')
+    assert _read(spark, f"{workdir}/pages").count() == 46
+
+
+def test_a_missing_page_in_the_middle_is_an_error(spark, workdir):
+    _write_pages(f"{workdir}/pages", 55, 10)
+    os.rename(f"{workdir}/pages/10-19.json", f"{workdir}/pages/elsewhere.json")
+    with pytest.raises(Exception, match="page 1 is missing"):
+        _read(spark, f"{workdir}/pages").count()
+
+
+def test_each_rate_date_is_asked_for_once(spark, workdir):
+    asked = f"{workdir}/asked"
+
+    def answer(url, headers, timeout, retries, backoff):
+        with open(asked, "a") as fh:
+            fh.write(f"{url}\n")
+        return 200, '{"amount":1.0,"base":"EUR","date":"2025-01-03","rates":{"RON":5.0}}'
+
+    dates = spark.createDataFrame([("2025-01-03",), ("2025-01-04",)], "d string").selectExpr("to_date(d) AS fx_date")
+    with patch("orderflow.sources.rate_service.fetch_url", answer):
+        assert fetch_rates_live(dates, "https://rates.example/{date}").count() == 4
+    with open(asked) as fh:
+        assert sorted(fh.read().split()) == ["https://rates.example/2025-01-03", "https://rates.example/2025-01-04"]
+
+
 def test_paged_reader_keeps_number_text(spark, workdir):
     folder = f"{workdir}/pages"
     _write_pages(folder, 4, 10)

@@ -78,14 +78,14 @@ def test_threshold_is_strict(spark):
     assert {r["country"]: r["revenue_eur"] for r in reports.revenue_above(rows).collect()} == {"RO": 40000.01}
 
 
-def test_broadcast_only_within_limit(spark):
+def test_rates_are_broadcast_by_their_size_in_bytes(spark):
     rates = spark.createDataFrame([(D("2026-08-24"), "EUR", 1.0)], "fx_date date, currency string, rate_to_eur double")
     lines = spark.createDataFrame([(D("2026-08-24"), "EUR", 5.0)], "fx_reference_date date, currency string, line_total double")
-    hinted = fx.convert_to_eur(lines, fx.sized_for_join(rates, max_rows=10))
+    hinted = fx.convert_to_eur(lines, fx.sized_for_join(rates))
     assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plain = fx.convert_to_eur(lines, fx.sized_for_join(rates, max_rows=0))
+        plain = fx.convert_to_eur(lines, fx.sized_for_join(rates))
         assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
         assert plain.first()["amount_eur"] == 5.0
     finally:
