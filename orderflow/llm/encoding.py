@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, StringType
 from orderflow.llm.word_pieces import PIECE_PATTERN, WORD_END, WordVocabulary, load_vocabulary, slices, with_fields
 
 #: Distinct stretches of text remembered by a task before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 #: Tokens decoded at a time.
 DECODED_TOKENS = 65_536
 #: Moves a word's last symbol to characters of its own, as it only matches tokens that end words.
