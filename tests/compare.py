@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import duckdb
 
@@ -45,8 +46,17 @@ def _key(row):
     return tuple((0, "") if v is None else (1, round(v, 4)) if isinstance(v, float) else (2, str(v)) for v in row)
 
 
-def rows_equal(a, b, abs_tol: float = 0.011) -> bool:
-    for x, y in zip(a, b):
+# Sums of money may differ by a cent, where rounding meets another order of addition.
+MONEY = re.compile(r"eur|total|revenue|spend|amount|refunded|price")
+NOT_MONEY = re.compile(r"share|rate|count|customers|rows|lines")
+
+
+def tolerance(column: str) -> float:
+    return 0.011 if MONEY.search(column) and not NOT_MONEY.search(column) else 1e-7
+
+
+def rows_equal(a, b, tolerances) -> bool:
+    for x, y, abs_tol in zip(a, b, tolerances):
         if x is None or y is None:
             if x is not y:
                 return False
@@ -58,7 +68,7 @@ def rows_equal(a, b, abs_tol: float = 0.011) -> bool:
     return True
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, columns: list[str] | None = None, abs_tol: float = 0.011) -> int:
+def assert_same_rows(spark_df, sql: str, folder: str, columns: list[str] | None = None) -> int:
     """Compare a DataFrame with SQL output as multisets; returns the row count."""
     cols = columns or spark_df.columns
     got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
@@ -69,8 +79,9 @@ def assert_same_rows(spark_df, sql: str, folder: str, columns: list[str] | None
     idx = [names.index(c) for c in cols]
     want = [tuple(_norm(r[i]) for i in idx) for r in want_raw]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    tolerances = [tolerance(c) for c in cols]
     got.sort(key=_key)
     want.sort(key=_key)
-    bad = [(g, w) for g, w in zip(got, want) if not rows_equal(g, w, abs_tol)]
+    bad = [(g, w) for g, w in zip(got, want) if not rows_equal(g, w, tolerances)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
     return len(got)

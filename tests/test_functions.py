@@ -90,3 +90,10 @@ def test_distinct_estimate_counts_empty_text(spark):
     from orderflow.functions.sketches import distinct_estimate
 
     assert spark.createDataFrame([("",), ("a",), ("b",), (None,)], "v string").agg(distinct_estimate(F.col("v"))).first()[0] == 3
+
+
+def test_comparison_allows_a_cent_on_money_only():
+    from tests.compare import rows_equal, tolerance
+
+    assert rows_equal((10.01,), (10.0,), [tolerance("revenue_eur")])
+    assert not rows_equal((0.105,), (0.1,), [tolerance("refund_share")])
