@@ -42,8 +42,8 @@ def stream_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream-customer-spend")
     stream = stream_table(spark, folder, "order_updates", UPDATE_SCHEMA)
     start = order_lines_raw(spark, folder, spread=True)
-    _run(spend.start_keyed_customer_spend(stream, start, rate_quotes(spark, folder), root, f"{root}/_checkpoint"))
-    return spend.KeyedSpendTables(root).spend(spark)
+    _run(spend.start_keyed_customer_spend(stream, start, root, f"{root}/_checkpoint"))
+    return spend.KeyedSpendTables(root).spend(spark, rate_quotes(spark, folder))
 
 
 def resume_ingest_order_pages(spark: SparkSession, folder: str) -> DataFrame:

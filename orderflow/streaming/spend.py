@@ -1,19 +1,19 @@
 """Customer spend kept current per line key while update batches stream in.
 
 Exact copies always share ``order_id + sku``, and every cleaning rule looks at one row, so the
-clean lines of one key - and their EUR amounts - depend on that key's rows alone. The spend of
-a customer is therefore a sum of per-key contributions. A batch only replaces the keys it
-touches: it subtracts their previous contributions and adds the new ones. Sums are kept as
-decimals, so adding and subtracting is exact and the order of batches does not matter.
+clean lines of one key depend on that key's rows alone. A batch only replaces the keys it
+touches: it takes back their previous amounts and adds the new ones. Amounts stay in their own
+currency, by rate date, and are converted when the report is read, so that a corrected quote
+restates earlier spend too. Sums are decimals, so adding and taking back is exact and the order
+of batches does not matter.
 
 State, under one root (all written per epoch, so a replayed batch overwrites its own output):
 
-* ``_contrib``: per key and customer, the summed amount, the count of non-NULL amounts and the
-  count of completed converted lines, written at the epoch the key got those rows;
-  epoch -1 holds the starting lines.
+* ``_contrib``: what each key adds, written at the epoch the key got its rows; epoch -1 holds
+  the starting lines.
 * ``_versions``: (key, epoch, arrival time) each time a batch replaced a key.
 * ``_loose``: rows whose key has a NULL part; they never match, so they are only added once.
-* ``customer_spend_eur``: the running totals per customer, one version per epoch.
+* ``_changes``: how each batch changed the amounts; their sum over all epochs is the spend.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions import read_date, round_money
+from orderflow.functions import round_money
 from orderflow.operators import rates as fx
 from orderflow.operators.cleaning import clean_lines, tag_lines
 from orderflow.operators.incremental import KEY, key_winners
@@ -32,21 +32,29 @@ from orderflow.operators.reports import COMPLETED
 from orderflow.schemas import RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS
 from orderflow.session import checkpoint_root
 from orderflow.sources.tables import stage
-from orderflow.streaming.epochs import EpochTable, VersionedTable, path_exists
+from orderflow.streaming.epochs import EpochTable, path_exists
 
 BASE_EPOCH = -1
-AMOUNT = T.DecimalType(38, 18)
-
-CONTRIB_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType(), True),
-        T.StructField("sku", T.StringType(), True),
-        T.StructField("customer_id", T.LongType(), True),
-        T.StructField("amount", AMOUNT, True),
-        T.StructField("n_amounts", T.LongType(), True),
-        T.StructField("n_lines", T.LongType(), True),
-    ]
-)
+AMOUNT = T.DecimalType(38, 2)
+#: Larger line totals would overflow the decimal sums. Each such value is counted on its own instead.
+OUTSIZE = 1e25
+
+#: What amounts are summed by. ``outsize`` is the line total itself beyond the limit, otherwise NULL.
+SPEND_FIELDS = [
+    T.StructField("customer_id", T.LongType(), True),
+    T.StructField("currency", T.StringType(), True),
+    T.StructField("fx_reference_date", T.DateType(), True),
+    T.StructField("outsize", T.DoubleType(), True),
+]
+SPEND_KEY = [field.name for field in SPEND_FIELDS]
+SUM_FIELDS = [
+    T.StructField("amount", AMOUNT, True),
+    T.StructField("n_amounts", T.LongType(), True),
+    T.StructField("n_lines", T.LongType(), True),
+]
+SUMS = [field.name for field in SUM_FIELDS]
+CHANGE_SCHEMA = T.StructType(SPEND_FIELDS + SUM_FIELDS)
+CONTRIB_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in KEY] + SPEND_FIELDS + SUM_FIELDS)
 VERSION_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.StringType(), True),
@@ -54,14 +62,6 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("changed_at", T.TimestampType(), True),
     ]
 )
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType(), True),
-        T.StructField("amount", AMOUNT, True),
-        T.StructField("n_amounts", T.LongType(), True),
-        T.StructField("n_lines", T.LongType(), True),
-    ]
-)
 
 
 class KeyedSpendTables:
@@ -70,57 +70,61 @@ class KeyedSpendTables:
         self.contrib = EpochTable(f"{root}/_contrib", CONTRIB_SCHEMA)
         self.versions = EpochTable(f"{root}/_versions", VERSION_SCHEMA)
         self.loose = EpochTable(f"{root}/_loose", RAW_SCHEMA)
-        self.totals = VersionedTable(f"{root}/customer_spend_eur", TOTALS_SCHEMA)
-
-    def spend(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The spend report: (customer_id, total_spend_eur), NULL when no amount was known."""
-        totals = self.totals.read_latest(spark, before)
-        if totals is None:
-            return None
-        return report(totals)
-
-
-def report(totals: DataFrame) -> DataFrame:
-    total = F.when(F.col("n_amounts") > 0, round_money(F.col("amount").cast("double")))
-    return totals.filter(F.col("n_lines") > 0).select("customer_id", total.alias("total_spend_eur"))
-
-
-def contributions(lines: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per (order_id, sku, customer_id): completed EUR amounts of the key's clean lines."""
-    raw = lines.select(*RAW_COLUMNS)
-    dates = raw.select(read_date("fx_reference_date").alias("fx_date")).where(F.col("fx_date").isNotNull()).distinct()
-    rates = fx.sized_for_join(fx.rate_table(dates, quotes))
-    converted = fx.convert_to_eur(clean_lines(tag_lines(raw)), rates).filter(F.col("status") == COMPLETED)
-    return converted.groupBy("order_id", "sku", "customer_id").agg(
-        F.coalesce(F.sum(F.col("amount_eur").cast(AMOUNT)), F.lit(0).cast(AMOUNT)).alias("amount"),
-        F.count("amount_eur").alias("n_amounts"),
+        self.changes = EpochTable(f"{root}/_changes", CHANGE_SCHEMA)
+
+    def spend(self, spark: SparkSession, quotes: DataFrame) -> DataFrame:
+        """The spend report at the current quotes: (customer_id, total_spend_eur), NULL when no
+        amount was known."""
+        return report(self.changes.read(spark), quotes)
+
+
+def report(changes: DataFrame, quotes: DataFrame) -> DataFrame:
+    """EUR spend per customer from summed changes. Amounts without a rate are left out."""
+    held = changes.groupBy(*SPEND_KEY).agg(*[F.sum(name).alias(name) for name in SUMS]).filter(F.col("n_lines") > 0)
+    total = F.coalesce(F.col("outsize") * F.col("n_amounts"), F.col("amount").cast("double"))
+    held = held.withColumn("line_total", F.when(F.col("n_amounts") > 0, total))
+    rates = fx.sized_for_join(fx.build_fx_rates(changes, quotes))
+    return fx.convert_to_eur(held, rates).groupBy("customer_id").agg(round_money(F.sum("amount_eur")).alias("total_spend_eur"))
+
+
+def contributions(lines: DataFrame) -> DataFrame:
+    """What each (order_id, sku) adds: completed amounts of its clean lines in their own currency.
+
+    Lines without a currency or a rate date can never be converted and add nothing.
+    """
+    clean = clean_lines(tag_lines(lines.select(*RAW_COLUMNS)))
+    completed = clean.filter((F.col("status") == COMPLETED) & F.col("currency").isNotNull() & F.col("fx_reference_date").isNotNull())
+    usual = F.abs("line_total") < OUTSIZE
+    return completed.withColumn("outsize", F.when(~usual, F.col("line_total"))).groupBy(*KEY, *SPEND_KEY).agg(
+        F.coalesce(F.sum(F.when(usual, F.col("line_total")).cast(AMOUNT)), F.lit(0)).cast(AMOUNT).alias("amount"),
+        F.count("line_total").alias("n_amounts"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
 
-def _sum_by_customer(contrib: DataFrame, sign: int) -> DataFrame:
-    return contrib.groupBy("customer_id").agg(
-        (F.sum("amount") * sign).cast(AMOUNT).alias("amount"),
-        (F.sum("n_amounts") * sign).alias("n_amounts"),
-        (F.sum("n_lines") * sign).alias("n_lines"),
-    )
+def _change(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """Amounts added less those taken back, one row per customer, currency and rate date."""
+    parts = added.select(*SPEND_KEY, *SUMS)
+    if removed is not None:
+        parts = parts.unionByName(removed.select(*SPEND_KEY, *[F.negative(name).alias(name) for name in SUMS]))
+    return parts.groupBy(*SPEND_KEY).agg(*[F.sum(name).cast(field.dataType).alias(name) for name, field in zip(SUMS, SUM_FIELDS, strict=True)])
 
 
-def start_state(start_lines: DataFrame, quotes: DataFrame, tables: KeyedSpendTables) -> None:
-    """Write the starting contributions, loose rows and totals once (epoch -1)."""
+def start_state(start_lines: DataFrame, tables: KeyedSpendTables) -> None:
+    """Write the starting contributions, loose rows and amounts once (epoch -1)."""
     spark = start_lines.sparkSession
-    marker = f"{tables.totals.path}/epoch={BASE_EPOCH}/_SUCCESS"
+    marker = f"{tables.changes.path}/epoch={BASE_EPOCH}/_SUCCESS"
     if path_exists(spark, marker):
         return
     raw = start_lines.select(*RAW_COLUMNS)
     null_key = F.col("order_id").isNull() | F.col("sku").isNull()
-    tables.contrib.write(contributions(raw, quotes), BASE_EPOCH)
+    tables.contrib.write(contributions(raw), BASE_EPOCH)
     tables.loose.write(raw.where(null_key).distinct(), BASE_EPOCH)
     base = tables.contrib.read(spark, with_epoch=True).filter(F.col("epoch") == BASE_EPOCH).drop("epoch")
-    tables.totals.write(_sum_by_customer(base, 1), BASE_EPOCH)
+    tables.changes.write(_change(base), BASE_EPOCH)
 
 
-def spend_batch(batch: DataFrame, epoch: int, quotes: DataFrame, tables: KeyedSpendTables) -> None:
+def spend_batch(batch: DataFrame, epoch: int, tables: KeyedSpendTables) -> None:
     spark = batch.sparkSession
     changes = batch.select(*UPDATE_COLUMNS)
     winners = stage(key_winners(changes), "spend-winners")
@@ -147,25 +151,19 @@ def spend_batch(batch: DataFrame, epoch: int, quotes: DataFrame, tables: KeyedSp
     loose = tables.loose.read(spark, with_epoch=True).filter(F.col("epoch") == epoch).drop("epoch")
 
     new_rows = effective.select("row.*").select(*RAW_COLUMNS).unionByName(loose)
-    tables.contrib.write(contributions(new_rows, quotes), epoch)
+    tables.contrib.write(contributions(new_rows), epoch)
     new = tables.contrib.read(spark, with_epoch=True).filter(F.col("epoch") == epoch).drop("epoch")
 
-    delta = _sum_by_customer(new, 1).unionByName(_sum_by_customer(old.drop("epoch"), -1))
-    previous = tables.totals.read_latest(spark, before=epoch)
-    totals = (previous.unionByName(delta) if previous is not None else delta).groupBy("customer_id").agg(
-        F.sum("amount").cast(AMOUNT).alias("amount"), F.sum("n_amounts").alias("n_amounts"), F.sum("n_lines").alias("n_lines")
-    )
-
     tables.versions.write(effective.select(*KEY, "changed_at"), epoch)
-    tables.totals.write(totals.filter(F.col("n_lines") != 0), epoch)
+    tables.changes.write(_change(new, old), epoch)
 
 
-def start_keyed_customer_spend(stream: DataFrame, start_lines: DataFrame, quotes: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def start_keyed_customer_spend(stream: DataFrame, start_lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     checkpoint_root(stream.sparkSession)
     tables = KeyedSpendTables(root)
-    start_state(start_lines, quotes, tables)
+    start_state(start_lines, tables)
     return (
-        stream.writeStream.foreachBatch(lambda df, epoch: spend_batch(df, epoch, quotes, tables))
+        stream.writeStream.foreachBatch(lambda df, epoch: spend_batch(df, epoch, tables))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -144,14 +144,14 @@ def test_keyed_spend_stream_matches_batch_after_restart_and_replay(spark, workdi
 
     def run():
         stream = stream_table(spark, workdir, "order_updates", UPDATE_SCHEMA, max_files_per_trigger=1)
-        _run(spend.start_keyed_customer_spend(stream, raw, quotes_df, root, ckpt))
+        _run(spend.start_keyed_customer_spend(stream, raw, root, ckpt))
 
     run()
     _land([pieces[2], stale_piece], workdir, "order_updates", first=2)
     run()
     _drop_last_commit(ckpt)
     run()
-    got = spend.KeyedSpendTables(root).spend(spark).collect()
+    got = spend.KeyedSpendTables(root).spend(spark, quotes_df).collect()
     all_updates = spark.read.parquet(updates_path)
     merged = upsert(raw, all_updates)
     clean = clean_lines(tag_lines(merged))
@@ -161,3 +161,36 @@ def test_keyed_spend_stream_matches_batch_after_restart_and_replay(spark, workdi
     assert got_map.keys() == want_map.keys()
     for k, v in want_map.items():
         assert (v is None and got_map[k] is None) or abs(got_map[k] - v) <= 0.011, (k, got_map[k], v)
+
+
+def test_streamed_spend_follows_corrected_quotes_and_holds_huge_prices(spark, workdir):
+    """Made-up lines: prices of 22 and 31 digits, and a rate corrected after the lines arrived."""
+    import datetime as dt
+
+    from orderflow.streaming import spend
+    from tests.rows import line, quotes_df, quotes_rows, raw_df
+
+    huge = {"order_id": "C", "customer_id": "3", "qty": "1", "unit_price": "1" + "0" * 30}
+    start = [
+        line(order_id="A", customer_id="1", currency="RON", qty="3", unit_price="100"),
+        line(order_id="B", customer_id="2", qty="1", unit_price="1" + "0" * 21),
+        line(**huge),
+        line(**huge | {"order_id": "D"}),
+        line(order_id="E", customer_id="4", qty="abc"),
+    ]
+    tables = spend.KeyedSpendTables(f"{workdir}/spend")
+    spend.start_state(raw_df(spark, start), tables)
+    first = quotes_rows({"2026-08-24": 5.0})
+    corrected = first + quotes_rows({"2026-08-24": 4.0}, "2026-09-20T12:00:00")
+
+    def totals(quotes):
+        return {r["customer_id"]: r["total_spend_eur"] for r in tables.spend(spark, quotes_df(spark, quotes)).collect()}
+
+    assert totals(first) == {1: 60.0, 2: 1e21, 3: 2e30, 4: None}
+    assert totals(corrected) == {1: 75.0, 2: 1e21, 3: 2e30, 4: None}
+    refund = (*line(**huge | {"status": "refunded"}), 1, dt.datetime(2026, 9, 1))
+    batch = spark.createDataFrame([refund], UPDATE_SCHEMA)
+    for _ in range(2):  # the second run replays the batch
+        spend.spend_batch(batch, 0, tables)
+    assert totals(corrected) == {1: 75.0, 2: 1e21, 3: 1e30, 4: None}
+    assert totals([]) == {2: 1e21, 3: 1e30, 4: None}
