@@ -47,13 +47,14 @@ def key_winners(changes: DataFrame, key: Sequence[str] = KEY, cols: Sequence[str
     key = list(key)
     with_key = changes.where(F.greatest(*[F.col(k).isNull() for k in key]) == F.lit(False))
     per_time = with_key.groupBy(*key, "received_at").agg(
-        F.count_distinct(F.struct(*cols)).alias("_variants"),
+        F.min(F.struct(*cols)).alias("_least"),
         F.max(F.struct(*cols)).alias("_row"),
     )
+    same = F.col("_least").eqNullSafe(F.col("_row")).alias("_same")
     return per_time.groupBy(*key).agg(
-        F.max_by(F.struct("_variants", "_row"), "received_at").alias("_w"),
+        F.max_by(F.struct(same, "_row"), "received_at").alias("_w"),
         F.max("received_at").alias("changed_at"),
-    ).select(*key, F.col("_w._row").alias("row"), "changed_at", (F.col("_w._variants") == 1).alias("fixed"))
+    ).select(*key, F.col("_w._row").alias("row"), "changed_at", F.col("_w._same").alias("fixed"))
 
 
 def _null_key(df: DataFrame, key: Sequence[str]) -> Column:

@@ -75,14 +75,13 @@ def duplicate_counts(raw: DataFrame, cols: Sequence[str] = RAW_COLUMNS) -> DataF
 
 def key_counts(raw: DataFrame, candidates: Sequence[str | Sequence[str]] = (*KEY_CANDIDATES, ("order_id", "sku"))) -> DataFrame:
     """Exact distinct non-NULL values per candidate key; a tuple candidate counts pairs with no NULL."""
-    aggs = []
+    counts = []
     for cand in candidates:
         cols = [cand] if isinstance(cand, str) else list(cand)
-        expr = F.col(cols[0]) if len(cols) == 1 else F.when(
-            F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False), F.struct(*cols)
-        )
-        aggs.append(F.count_distinct(expr).alias("distinct_" + "_".join(cols)))
-    return raw.agg(*aggs)
+        # Each candidate reads its own columns: several distinct counts in one aggregate repeat every row.
+        keys = raw.select(*cols).dropna().distinct()
+        counts.append(keys.agg(F.count(F.lit(1))).scalar().alias("distinct_" + "_".join(cols)))
+    return raw.sparkSession.range(1).select(*counts)
 
 
 def approx_key_counts(raw: DataFrame, candidates: Sequence[str | Sequence[str]] = (*KEY_CANDIDATES, ("order_id", "sku")), lg_k: int = SKETCH_LG_K) -> DataFrame:

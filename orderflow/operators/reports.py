@@ -35,10 +35,6 @@ def eur_sum(col: str = "amount_eur") -> Column:
     return F.sum(F.col(col))
 
 
-def ordered(df: DataFrame, *keys: Column) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 def spend_by(
     converted: DataFrame,
     by: str = "customer_id",

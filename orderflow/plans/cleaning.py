@@ -2,7 +2,7 @@
 
 The job deduplicates on the raw text, applies the row rules in order, types the survivors and
 writes ``orders_clean`` and ``orders_quarantine``. The tagged distinct rows are materialised
-once (a reliable checkpoint in the shared checkpoint folder) so both outputs and the
+once (a Parquet table in the shared checkpoint folder) so both outputs and the
 conservation check read the same rows without recomputing the shuffle.
 """
 
@@ -18,12 +18,12 @@ from orderflow.operators.typed import apply_types
 from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw
 from orderflow.schemas import QUARANTINE_COLUMNS, RAW_COLUMNS
-from orderflow.session import checkpoint_root, scratch_path
-from orderflow.sources.tables import overwrite, table_path
+from orderflow.session import scratch_path
+from orderflow.sources.tables import overwrite, stage, table_path
 
 
 def tagged_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.tag_lines(order_lines_raw(spark, folder, spread=True))
+    return ops.tag_lines(order_lines_raw(spark, folder))
 
 
 def clean_lines_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,13 +34,13 @@ def clean_lines_of(spark: SparkSession, folder: str) -> DataFrame:
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning job: writes ``orders_clean`` and ``orders_quarantine`` to a fresh warehouse
     folder, checks that they add up to the raw lines, and returns the written clean lines."""
-    out = run_cleaning(order_lines_raw(spark, folder, spread=True), scratch_path(spark, "cleaning"))
+    out = run_cleaning(order_lines_raw(spark, folder), scratch_path(spark, "cleaning"))
     return spark.read.parquet(out.clean_path)
 
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning job's rejected side: raw lines with the first rule each broke."""
-    out = run_cleaning(order_lines_raw(spark, folder, spread=True), scratch_path(spark, "cleaning"))
+    out = run_cleaning(order_lines_raw(spark, folder), scratch_path(spark, "cleaning"))
     return spark.read.parquet(out.quarantine_path)
 
 
@@ -61,12 +61,12 @@ def quarantine_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line numbered among its exact copies (1..n)."""
-    return number_copies(order_lines_raw(spark, folder, spread=True), RAW_COLUMNS)
+    return number_copies(order_lines_raw(spark, folder), RAW_COLUMNS)
 
 
 def typed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line typed, with a rounded line total; nothing rejected."""
-    return apply_types(order_lines_raw(spark, folder, spread=True))
+    return apply_types(order_lines_raw(spark, folder))
 
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +100,7 @@ def run_cleaning(raw: DataFrame, warehouse: str) -> CleaningOutput:
     the written tables do not add up to the input row count.
     """
     spark = raw.sparkSession
-    checkpoint_root(spark)
-    tagged = ops.tag_lines(raw).checkpoint(eager=True)
+    tagged = stage(ops.tag_lines(raw), "tagged-lines")
     clean_path = table_path(warehouse, "orders_clean")
     quarantine_path = table_path(warehouse, "orders_quarantine")
     overwrite(ops.clean_lines(tagged), clean_path)
@@ -114,10 +113,6 @@ def run_cleaning(raw: DataFrame, warehouse: str) -> CleaningOutput:
     return CleaningOutput(clean_path, quarantine_path, raw_rows, clean_rows, quarantined)
 
 
-def read_clean(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(table_path(warehouse, "orders_clean"))
-
-
 _TAGGED = q.tagged_cte()
 
 CLEAN_ORDERS_SQL = f"WITH {_TAGGED} SELECT * FROM clean"

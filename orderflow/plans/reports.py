@@ -20,23 +20,30 @@ from orderflow.operators import rates as fx
 from orderflow.operators.cleaning import clean_lines, tag_lines
 from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw, rate_quotes
-from orderflow.session import checkpoint_root, scratch_path
-from orderflow.sources.tables import overwrite, publish, table_path
+from orderflow.session import scratch_path
+from orderflow.sources.tables import overwrite, publish, read_table, stage, table_path
 
 RESTATEMENT_AS_OF = "2025-12-30 07:00:00"
 ASOF_START = "2025-01-01"
 ASOF_END = "2026-01-04"
+#: Columns of clean lines that conversion, EUR reports and their checks read.
+REPORT_COLUMNS = ["customer_id", "status", "category", "country", "line_total", "currency", "fx_reference_date"]
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_lines(tag_lines(order_lines_raw(spark, folder, spread=True)))
+    return clean_lines(tag_lines(order_lines_raw(spark, folder)))
 
 
 def _clean_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean lines materialised in the shared checkpoint folder, for queries that read them
-    several times: each branch would otherwise repeat the cleaning shuffle."""
-    checkpoint_root(spark)
-    return _clean(spark, folder).checkpoint(eager=True)
+    """The columns that reports use, staged as a table for queries that read them several times:
+    each branch would otherwise repeat the cleaning shuffle."""
+    return stage(_clean(spark, folder).select(*REPORT_COLUMNS), "report-lines")
+
+
+def published_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Converted lines from the ``orders_clean`` and ``fx_rates`` tables of a warehouse folder, the
+    input of every report operator. Nothing is cleaned or looked up again."""
+    return fx.convert_to_eur(read_table(spark, warehouse, "orders_clean"), read_table(spark, warehouse, "fx_rates"))
 
 
 def _join_rates(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -210,18 +217,17 @@ def quality_report(spark: SparkSession, folder: str, run_date: str | dt.date | N
 
 def run_daily_refresh(clean: DataFrame, quotes: DataFrame, warehouse: str, run_date: str | dt.date | None = None) -> DataFrame:
     """Rebuild ``fx_rates``, then ``customer_spend_eur``, then ``country_category_revenue`` under
-    ``warehouse``, and compute the quality report from the written tables.
+    ``warehouse``, and compute the quality report from the written tables. ``clean`` is read several
+    times, so pass the published clean table rather than a plan that cleans.
 
     Every table is replaced, so a rerun on the same inputs leaves the same tables; an error in
     one step stops the later ones. Returns the report row.
     """
     spark = clean.sparkSession
-    checkpoint_root(spark)
-    clean = clean.checkpoint(eager=True)
     rates_path = table_path(warehouse, "fx_rates")
     overwrite(fx.build_fx_rates(clean, quotes), rates_path)
     rates = spark.read.parquet(rates_path)
-    converted = fx.convert_to_eur(clean, fx.sized_for_join(rates))
+    converted = fx.convert_to_eur(clean, rates)
     spend_path = table_path(warehouse, "customer_spend_eur")
     overwrite(reports.spend_by(converted, ordered=False), spend_path)
     revenue_path = table_path(warehouse, "country_category_revenue")
@@ -235,7 +241,8 @@ def run_daily_refresh(clean: DataFrame, quotes: DataFrame, warehouse: str, run_d
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily job over a fresh warehouse folder in the shared checkpoint location."""
     warehouse = scratch_path(spark, "daily-refresh")
-    return run_daily_refresh(_clean(spark, folder), rate_quotes(spark, folder), warehouse)
+    clean = publish(_clean(spark, folder), warehouse, "orders_clean")
+    return run_daily_refresh(clean, rate_quotes(spark, folder), warehouse)
 
 
 # The same results as DuckDB statements over the same tables, compared with these queries by the tests.

@@ -41,7 +41,7 @@ def stream_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Customer spend kept current per line key while update batches stream into the order lines."""
     root = scratch_path(spark, "stream-customer-spend")
     stream = stream_table(spark, folder, "order_updates", UPDATE_SCHEMA)
-    start = order_lines_raw(spark, folder, spread=True)
+    start = order_lines_raw(spark, folder)
     _run(spend.start_keyed_customer_spend(stream, start, root, f"{root}/_checkpoint"))
     return spend.KeyedSpendTables(root).spend(spark, rate_quotes(spark, folder))
 

@@ -23,27 +23,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_scan(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the session runs in parallel.
-
-    A small table stored as one Parquet row group is read by a single task, which would then
-    do all per-row work alone. Large inputs span many files and row groups and are left as
-    they are, so no extra shuffle is added at scale. Spreading by the columns the next
-    aggregate groups on lets that aggregate reuse the partitioning instead of shuffling again.
-    Apply it to a bare table read: there, checking the partition count only plans the scan
-    and runs no job (on a plan that already shuffles, adaptive execution would run the
-    shuffle stages to answer).
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    # An explicit count keeps adaptive execution from merging the spread back into one task;
-    # an aggregate on ``by`` accepts any number of hash partitions on its keys.
-    n = 2 * parallelism
-    return df.repartition(n, *by) if by else df.repartition(n)
-
-
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Create or replace the table at ``path`` with ``df``.
 

@@ -2,8 +2,6 @@
 
 from orderflow.operators.reports import revenue_above
 from orderflow.plans import cleaning, profiling, reports
-from orderflow.schemas import RAW_COLUMNS
-from orderflow.sources.tables import spread_scan
 from tests.compare import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -35,15 +33,3 @@ def test_profile_value_counts_is_one_scan(spark):
     plan = _plan(profiling.profile_value_counts(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") == 1
     assert "partial_count" in plan
-
-
-def test_spreading_a_bare_scan_runs_no_job(spark):
-    raw = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines_raw.parquet")
-    tracker = spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup("spread-check", "spread check")
-    try:
-        df = spread_scan(raw, RAW_COLUMNS)
-        assert tracker.getJobIdsForGroup("spread-check") == []
-        assert "Exchange hashpartitioning" in _plan(df)
-    finally:
-        spark.sparkContext.setJobGroup("", "")
