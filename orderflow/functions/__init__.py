@@ -2,12 +2,14 @@
 inside whole-stage code generation and never leave the JVM."""
 
 from orderflow.functions.parse import (
+    exact_line_total,
     is_blank,
     line_total,
     read_bigint_digits,
     read_date,
     read_decimal,
     read_int,
+    read_money,
     read_order_ts,
     round_money,
     strip_ws,
@@ -17,12 +19,14 @@ from orderflow.functions.parse import (
 )
 
 __all__ = [
+    "exact_line_total",
     "is_blank",
     "line_total",
     "read_bigint_digits",
     "read_date",
     "read_decimal",
     "read_int",
+    "read_money",
     "read_order_ts",
     "round_money",
     "strip_ws",

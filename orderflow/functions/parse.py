@@ -20,6 +20,7 @@ TS_DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DIGITS_PATTERN = r"^[0-9]+\z"
 SIGNED_INT_PATTERN = r"^[+-]?[0-9]+\z"
+MONEY_TYPE = "decimal(18,2)"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
@@ -110,6 +111,19 @@ def ts_shape(c: str | Column) -> Column:
     )
 
 
+def read_money(c: str | Column) -> Column:
+    """Plain decimal notation as decimal(18,2), halves away from zero; NULL if it does not fit."""
+    s = strip_ws(c)
+    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(MONEY_TYPE))
+
+
+def exact_line_total(qty: Column, price: str | Column) -> Column:
+    """qty times the price text, rounded once to decimal(18,2). Prices count to 11 decimals."""
+    s = strip_ws(price)
+    exact = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(27,11)"))
+    return (qty.cast("decimal(10,0)") * exact).try_cast(MONEY_TYPE)
+
+
 def round_money(c: str | Column, scale: int = 2) -> Column:
     """Round to ``scale`` decimals with halves away from zero (``round``, not banker's ``bround``)."""
     return F.round(_col(c), scale)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import is_blank, read_order_ts, utc_date
 from orderflow.operators.dedup import DEFAULT_CHUNK_ROWS, distinct_with_copies, expand_range
-from orderflow.operators.rules import DUPLICATE_ROW, REJECT_REASONS, Rule, first_reason, order_line_rules
+from orderflow.operators.rules import DUPLICATE_ROW, MISSING_CATEGORY, MISSING_CUSTOMER_ID, REJECT_REASONS, Rule, first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
 from orderflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
 
@@ -36,13 +36,14 @@ def tag_lines(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     return distinct.withColumn(REASON, first_reason(rules))
 
 
-def clean_lines(tagged: DataFrame, keep_raw: bool = False) -> DataFrame:
+def clean_lines(tagged: DataFrame, keep_raw: bool = False, exact_money: bool = False) -> DataFrame:
     """Typed clean lines: one per distinct raw row that no rule rejects.
 
-    With ``keep_raw`` the raw text columns ride along with a ``raw_`` prefix.
+    With ``keep_raw`` the raw text columns ride along with a ``raw_`` prefix. With ``exact_money``
+    money is decimal(18,2) instead of double.
     """
     kept = tagged.filter(F.col(REASON).isNull())
-    cols = typed_columns()
+    cols = typed_columns(exact_money=exact_money)
     if keep_raw:
         cols += [F.col(c).alias("raw_" + c) for c in RAW_COLUMNS]
     return kept.select(*cols)
@@ -61,6 +62,32 @@ def quarantine_lines(tagged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
     return dup_rows.unionByName(ruled)
 
 
+def recovery_candidates(tagged: DataFrame) -> DataFrame:
+    """Lines rejected for a missing category or customer id, with the value most clean lines of the
+    same sku, or of the same e-mail address, agree on (NULL if none or several lead)."""
+    clean = clean_lines(tagged)
+    email = F.lower(F.trim("customer_email"))
+    by_sku = _recovered(tagged, clean, MISSING_CATEGORY, F.col("sku"), F.col("category"))
+    by_email = _recovered(tagged, clean, MISSING_CUSTOMER_ID, email, F.col("customer_id").cast("string"))
+    return by_sku.unionByName(by_email)
+
+
+def _recovered(tagged: DataFrame, clean: DataFrame, reason: str, key: F.Column, value: F.Column) -> DataFrame:
+    """Lines rejected for ``reason`` with the leading ``value`` of the clean lines that share their ``key``."""
+    votes = clean.select(key.alias("_key"), value.alias("_value")).where(~is_blank("_key") & F.col("_value").isNotNull())
+    votes = votes.groupBy("_key", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    # Values with equal counts are merged first, so that a tie shows without sorting a key's values.
+    levels = votes.groupBy("_key", "_n").agg(F.count(F.lit(1)).alias("_values"), F.min("_value").alias("_value"))
+    led = levels.groupBy("_key").agg(F.max(F.struct("_n", "_values", "_value")).alias("_top"), F.sum(F.col("_n") * F.col("_values")).alias("_all"))
+    lines = tagged.where(F.col(REASON) == reason).select(*RAW_COLUMNS, REASON, key.alias("_key"))
+    return lines.join(led, "_key", "left").select(
+        *RAW_COLUMNS, REASON,
+        F.when(F.col("_top._values") == 1, F.col("_top._value")).alias("suggested_value"),
+        F.coalesce("_top._n", F.lit(0)).cast("long").alias("supporting_lines"),
+        F.coalesce("_all", F.lit(0)).cast("long").alias("fellow_lines"),
+    )
+
+
 def _quarantined_per_row() -> F.Column:
     """Quarantined copies of one tagged row: the extra copies plus the kept one if it is rejected."""
     return (F.col(COPIES) - 1) + F.when(F.col(REASON).isNotNull(), 1).otherwise(0)

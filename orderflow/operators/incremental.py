@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import read_order_ts
@@ -19,6 +19,7 @@ from orderflow.operators.membership import not_in
 from orderflow.operators.rules import first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
 from orderflow.schemas import RAW_COLUMNS
+from orderflow.sources.tables import stage
 
 KEY = ["order_id", "sku"]
 
@@ -82,6 +83,36 @@ def upsert(
     return kept.unionByName(replaced).unionByName(loose_new).select(*cols)
 
 
+def line_history(target: DataFrame, changes: DataFrame, key: Sequence[str] = KEY, cols: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Each distinct line with the periods (``valid_from``, ``valid_to``) in which merging the changes
+    by arrival would have held it. NULL means from the start, and until now.
+
+    A change equal to a line already held starts no period, but ends those of the key's other lines.
+    Rows with a NULL key part never end. Copies of a key's changes are reduced before the window.
+    """
+    key, cols = list(key), list(cols)
+    by_time = Window.partitionBy(*key).orderBy("valid_from")
+    versions = changes.where(~_null_key(changes, key)).groupBy(*key, F.col("received_at").alias("valid_from")).agg(F.max(F.struct(*cols)).alias("row"))
+    before = F.lag("row").over(by_time)
+    versions = versions.withColumn("is_new", before.isNull() | ~before.eqNullSafe(F.col("row"))).where("is_new")
+    versions = versions.withColumns({"valid_to": F.lead("valid_from").over(by_time), "is_first": F.row_number().over(by_time) == 1})
+    versions = stage(versions.drop("is_new"), "line-versions")
+    loose = changes.where(_null_key(changes, key)).groupBy(*cols).agg(F.min("received_at").alias("valid_from"))
+    first = versions.where("is_first").select("row.*", "valid_from", "valid_to").unionByName(loose.withColumn("valid_to", F.lit(None).cast("timestamp")))
+    # A line from the start ends with its key's first change, unless that change repeats it.
+    ends = versions.where("is_first").select(*key, F.col("valid_from").alias("_end"))
+    start = target.select(*cols).join(ends, key, "left").select(*cols, F.lit(True).alias("_start"), F.col("_end"))
+    change = first.select(*cols, F.lit(True).alias("_change"), "valid_from", "valid_to")
+    held = start.unionByName(change, allowMissingColumns=True).groupBy(*cols).agg(
+        *[F.max(c).alias(c) for c in ("_start", "_change", "_end", "valid_from", "valid_to")]
+    )
+    held = held.select(
+        *cols, F.when(F.col("_start").isNull(), F.col("valid_from")).alias("valid_from"),
+        F.when(F.col("_change"), F.col("valid_to")).otherwise(F.col("_end")).alias("valid_to"),
+    )
+    return held.unionByName(versions.where("NOT is_first").select("row.*", "valid_from", "valid_to"))
+
+
 def touched_dates(
     target: DataFrame,
     changes: DataFrame,

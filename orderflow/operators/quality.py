@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.reports import DEFAULT_THRESHOLD, in_categories, with_status
+
 
 def _rate_keys(rates: DataFrame) -> DataFrame:
     return rates.select(F.col("fx_date").alias("_fx_date"), F.col("currency").alias("_fx_currency")).distinct()
@@ -59,6 +61,43 @@ def rates_summary(rates: DataFrame) -> DataFrame:
     )
 
 
+def _message() -> F.Column:
+    return F.format_string(
+        "Data quality — missing_rates=%d, negatives=%d, customers=%d, countries=%d",
+        "missing_rates", "negatives", "customers", "countries",
+    )
+
+
+def reports_by_day(lines: DataFrame, rates: DataFrame, days: DataFrame) -> DataFrame:
+    """One quality report with the grand total for each ``run_date`` of ``days``.
+
+    ``rates`` holds a rate table for every run_date. Amounts are summed by customer or country, rate
+    date and currency first, and only these sums meet every day's rates.
+    """
+    day, rate_key = ["run_date"], ["fx_date", "currency"]
+    lines = lines.withColumnRenamed("fx_reference_date", "fx_date")
+
+    def totals(some: DataFrame, by: str) -> DataFrame:
+        sums = some.groupBy(by, *rate_key).agg(F.sum("line_total").alias("amount"))
+        return sums.join(rates, rate_key).groupBy(*day, by).agg(F.sum(F.col("amount") / F.col("rate_to_eur")).alias("eur"))
+
+    completed = with_status(lines)
+    spend = totals(completed, "customer_id").withColumn("eur", F.round("eur", 2)).groupBy(*day).agg(
+        F.count_if(F.col("eur") < 0).alias("negatives"), F.count(F.lit(1)).alias("customers"), F.round(F.sum("eur"), 2).alias("grand_total_eur")
+    )
+    countries = totals(in_categories(completed), "country").where(F.col("eur") > DEFAULT_THRESHOLD).groupBy(*day).agg(F.count(F.lit(1)).alias("countries"))
+    keys = lines.groupBy(*rate_key).agg(F.count(F.lit(1)).alias("n"))
+    rated = keys.join(rates, rate_key).groupBy(*day).agg(F.sum("n").alias("rated"))
+    found = days.join(rated, day, "left").join(spend, day, "left").join(countries, day, "left")
+    found = found.withColumn("missing_rates", keys.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar() - F.coalesce("rated", F.lit(0)))
+    found = found.fillna(0, ["negatives", "customers", "countries"])
+    return found.select("run_date", "missing_rates", "negatives", "customers", "countries", "grand_total_eur", F.concat(_today(F.col("run_date")), _message()).alias("message"))
+
+
+def _today(day: F.Column) -> F.Column:
+    return F.format_string("This is today's report (%s): ", day.cast("string"))
+
+
 def quality_report(
     lines: DataFrame,
     rates: DataFrame,
@@ -73,11 +112,8 @@ def quality_report(
         F.count_if(F.col("total_spend_eur") < 0).cast("long").alias("negatives"),
         F.count(F.lit(1)).cast("long").alias("customers"),
     ).select(missing.scalar().alias("missing_rates"), "negatives", "customers", countries.scalar().alias("countries"))
-    message = F.format_string(
-        "Data quality — missing_rates=%d, negatives=%d, customers=%d, countries=%d",
-        "missing_rates", "negatives", "customers", "countries",
-    )
+    message = _message()
     if run_date is not None:
         day = run_date.isoformat() if isinstance(run_date, dt.date) else str(run_date)
-        message = F.concat(F.lit(f"This is today's report ({day}): "), message)
+        message = F.concat(_today(F.lit(day)), message)
     return one.select("missing_rates", "negatives", "customers", "countries", message.alias("message"))

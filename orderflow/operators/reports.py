@@ -71,6 +71,23 @@ def revenue_by(converted: DataFrame, keys: Sequence[str | Column], statuses: Seq
     )
 
 
+def retention(converted: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: customers who buy, what they spend and their
+    share of the customers who started that month.
+
+    Lines are summed per customer and month first, so the windows see few rows of each customer.
+    """
+    lines = with_status(converted).where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
+    monthly = lines.groupBy("customer_id", utc_month("order_ts").alias("month")).agg(eur_sum().alias("amount"))
+    first = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort_month")
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cohorts = monthly.select("month", "amount", first).groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), round_money(F.sum("amount")).alias("revenue_eur")
+    )
+    started = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("retention", F.col("customers") / started)
+
+
 def monthly_revenue_by_category(converted: DataFrame) -> DataFrame:
     month = utc_month("order_ts").alias("month")
     return revenue_by(converted, [month, F.col("category")])

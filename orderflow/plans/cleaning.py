@@ -44,6 +44,17 @@ def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out.quarantine_path)
 
 
+def clean_orders_decimal(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning job with money as decimal(18,2), to compare totals at half cents."""
+    out = run_cleaning(order_lines_raw(spark, folder), scratch_path(spark, "cleaning"), exact_money=True)
+    return spark.read.parquet(out.clean_path)
+
+
+def recovery_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing categories and customer ids of rejected lines, suggested from other lines for review."""
+    return ops.recovery_candidates(stage(tagged_raw(spark, folder), "tagged-lines"))
+
+
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed and remaining after each rule, in rule order."""
     return ops.funnel(tagged_raw(spark, folder))
@@ -93,17 +104,18 @@ class CleaningOutput:
     quarantined_rows: int
 
 
-def run_cleaning(raw: DataFrame, warehouse: str) -> CleaningOutput:
+def run_cleaning(raw: DataFrame, warehouse: str, exact_money: bool = False) -> CleaningOutput:
     """Write ``orders_clean`` and ``orders_quarantine`` under ``warehouse`` and check conservation.
 
     Both tables are replaced, so a rerun on the same input gives the same tables. Raises if
-    the written tables do not add up to the input row count.
+    the written tables do not add up to the input row count. With ``exact_money`` money is
+    decimal(18,2) instead of double.
     """
     spark = raw.sparkSession
     tagged = stage(ops.tag_lines(raw), "tagged-lines")
     clean_path = table_path(warehouse, "orders_clean")
     quarantine_path = table_path(warehouse, "orders_quarantine")
-    overwrite(ops.clean_lines(tagged), clean_path)
+    overwrite(ops.clean_lines(tagged, exact_money=exact_money), clean_path)
     overwrite(ops.quarantine_lines(tagged).select(*QUARANTINE_COLUMNS), quarantine_path)
     raw_rows = raw.count()
     clean_rows = spark.read.parquet(clean_path).count()
@@ -117,12 +129,37 @@ _TAGGED = q.tagged_cte()
 
 CLEAN_ORDERS_SQL = f"WITH {_TAGGED} SELECT * FROM clean"
 
+_PRICE = q.strip("unit_price")
+_EXACT = f"CASE WHEN {q.decimal_value('unit_price')} IS NOT NULL THEN TRY_CAST({_PRICE} AS DECIMAL"
+CLEAN_ORDERS_DECIMAL_SQL = (
+    f"WITH {_TAGGED}, typed AS (SELECT {q.TYPED_SELECT_SQL}, {_EXACT}(18,2)) END AS price, {_EXACT}(27,11)) END AS exact "
+    "FROM tagged WHERE reject_reason IS NULL) SELECT * EXCLUDE (price, exact) REPLACE (price AS unit_price, "
+    "TRY_CAST(CAST(qty AS DECIMAL(10,0)) * exact AS DECIMAL(18,2)) AS line_total) FROM typed"
+)
+
 QUARANTINE_ORDERS_SQL = (
     f"WITH {_TAGGED} "
     f"SELECT {q.RAW_COLS_SQL}, 'duplicate row' AS reject_reason FROM tagged, range(1, copies) "
     f"UNION ALL SELECT {q.RAW_COLS_SQL}, reject_reason FROM tagged WHERE reject_reason IS NOT NULL"
 )
 
+
+def _recovered(reason: str, key: str, value: str) -> str:
+    return (
+        f"SELECT {', '.join('t.' + c for c in RAW_COLUMNS)}, t.reject_reason, CASE WHEN len(v.led) = 1 THEN v.led[1] END AS suggested_value, "
+        "coalesce(v.most, 0)::BIGINT AS supporting_lines, coalesce(v.total, 0)::BIGINT AS fellow_lines FROM tagged t LEFT JOIN ("
+        "SELECT k, max(n) AS most, sum(n) AS total, list(value) FILTER (WHERE n = top) AS led FROM ("
+        "SELECT *, max(n) OVER (PARTITION BY k) AS top FROM ("
+        f"SELECT {key} AS k, {value} AS value, count(*) AS n FROM clean WHERE {value} IS NOT NULL AND trim({key}, ' ') <> '' GROUP BY 1, 2)) "
+        f"GROUP BY k) v ON v.k = {key.replace('sku', 't.sku').replace('customer_email', 't.customer_email')} WHERE t.reject_reason = '{reason}'"
+    )
+
+
+RECOVERY_CANDIDATES_SQL = (
+    f"WITH {_TAGGED} {_recovered('missing category', 'sku', 'category')} UNION ALL "
+    + _recovered("missing customer id", "lower(trim(customer_email, ' '))", "CAST(customer_id AS VARCHAR)")
+)
+
 _COUNTS = (
     "counts AS (SELECT sum(copies) AS raw_rows, sum(copies - 1) AS q1, "
     "count(*) FILTER (WHERE reject_reason = 'test order') AS q2, "

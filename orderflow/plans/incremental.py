@@ -3,6 +3,8 @@ status changes, a date-partitioned refresh of the clean table and per-batch qual
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,17 @@ from orderflow.functions import read_date, read_order_ts
 from orderflow.operators import incremental as inc
 from orderflow.operators import rates as fx
 from orderflow.operators.cleaning import clean_lines, tag_lines
+from orderflow.operators.quality import spend_summary
+from orderflow.operators.reports import spend_by
 from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw, order_updates, rate_quotes
 from orderflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS, UPDATE_COLUMNS
 from orderflow.session import checkpoint_root, scratch_path
-from orderflow.sources.tables import overwrite, overwrite_partitions, publish, stage, staged_rewrite
+from orderflow.sources.tables import overwrite, overwrite_partitions, publish, stage, staged_rewrite, table_path
 
 LAST_LOADED_BATCH = 300
+#: Last batches of the first and second delivery; the third holds the rest.
+DELIVERY_ENDS = (120, 240)
 PARTITION_COL = "fx_reference_date"
 RAW_DAY = "rate_day"
 
@@ -138,6 +144,36 @@ def partitioned_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order line with the period it was valid, written as ``order_line_history``."""
+    history = inc.line_history(order_lines_raw(spark, folder), order_updates(spark, folder))
+    return publish(history, scratch_path(spark, "history"), "order_line_history")
+
+
+def incremental_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table and spend report refreshed after each of three update deliveries."""
+    updates, batch = order_updates(spark, folder), F.col("batch_id")
+    first, second = DELIVERY_ENDS
+    deliveries = [updates.where(batch <= first), updates.where((batch > first) & (batch <= second)), updates.where(batch > second)]
+    return run_refreshes(order_lines_raw(spark, folder), deliveries, rate_quotes(spark, folder), scratch_path(spark, "refreshes"))
+
+
+def run_refreshes(raw: DataFrame, deliveries: Sequence[DataFrame], quotes: DataFrame, warehouse: str) -> DataFrame:
+    """Store raw and clean lines by rate date under ``warehouse``, merge each delivery into what the
+    last one stored and rebuild ``customer_spend_eur``. Returns one row of counts per delivery."""
+    spark = raw.sparkSession
+    raw_path, clean_path = table_path(warehouse, "orders_raw"), table_path(warehouse, "orders_clean")
+    write_raw_by_date(raw, raw_path)
+    write_partitioned_clean(raw, clean_path)
+    rows = []
+    for number, changes in enumerate(deliveries, start=1):
+        clean = run_stored_refresh(spark, clean_path, raw_path, changes)
+        converted = fx.convert_to_eur(clean, fx.sized_for_join(fx.build_fx_rates(clean, quotes)))
+        spend = publish(spend_by(converted, ordered=False), warehouse, "customer_spend_eur")
+        rows.append((number, changes.count(), spark.read.parquet(raw_path).count(), clean.count(), *spend_summary(spend).first()))
+    return spark.createDataFrame(rows, "delivery int, updates long, raw_lines long, clean_lines long, customers long, grand_total_eur double")
+
+
 _TS = q.order_ts_value("order_ts")
 _HWM = f"h AS (SELECT max({_TS}) AS mark FROM order_updates WHERE batch_id <= {LAST_LOADED_BATCH})"
 _UPD_COLS = ", ".join(UPDATE_COLUMNS)

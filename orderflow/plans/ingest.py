@@ -11,16 +11,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators import quality, reports
 from orderflow.operators import rates as fx
 from orderflow.operators.cleaning import clean_lines, tag_lines
 from orderflow.plans import sql_fragments as q
 from orderflow.plans.cleaning import CleaningOutput, run_cleaning
 from orderflow.plans.inputs import order_lines_raw, order_pages, rate_quotes, rate_responses
+from orderflow.plans.reports import published_lines
 from orderflow.schemas import RAW_COLUMNS
 from orderflow.sources import order_pages as pages_src
 from orderflow.sources import rate_log
 from orderflow.session import scratch_path
-from orderflow.sources.tables import overwrite, publish, table_path
+from orderflow.sources.tables import overwrite, publish, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +95,28 @@ def run_ingest_and_clean(pages: DataFrame, warehouse: str) -> CleaningOutput:
     return run_cleaning(raw, warehouse)
 
 
+def full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole flow from landed pages and logged rate answers to both EUR reports, in one table."""
+    return run_full_load(order_pages(spark, folder), rate_responses(spark, folder), scratch_path(spark, "full-load"))
+
+
+def run_full_load(pages: DataFrame, responses: DataFrame, warehouse: str) -> DataFrame:
+    """Land, clean, build ``fx_rates`` and publish both reports under ``warehouse``.
+
+    Every table is replaced, so a rerun gives the same tables; an error in one step stops the later
+    ones. The quality report is logged. Returns (report, name, amount_eur) with a row per report row.
+    """
+    spark = pages.sparkSession
+    run_ingest_and_clean(pages, warehouse)
+    rates = publish(rate_log.rates_from_responses(responses).where(F.col("rate_to_eur") > 0), warehouse, "fx_rates")
+    lines = published_lines(spark, warehouse)
+    spend = publish(reports.spend_by(lines, ordered=False), warehouse, "customer_spend_eur")
+    revenue = publish(reports.revenue_above(lines, ordered=False), warehouse, "country_category_revenue")
+    log.info(quality.quality_report(read_table(spark, warehouse, "orders_clean"), rates, spend, revenue).first()["message"])
+    named = spend.select(F.lit("customer_spend_eur").alias("report"), F.col("customer_id").cast("string").alias("name"), F.col("total_spend_eur").alias("amount_eur"))
+    return named.unionByName(revenue.select(F.lit("country_category_revenue").alias("report"), F.col("country").alias("name"), F.col("revenue_eur").alias("amount_eur")))
+
+
 # The same results as DuckDB statements over the same tables, compared with these queries by the tests. DuckDB re-prints JSON numbers, which matches
 # the literal text for the numbers these tables hold.
 _LATEST_PAGES = (
@@ -126,13 +150,14 @@ PAGE_FETCH_REPORT_SQL = (
     "CAST(coalesce(recs, 0) AS BIGINT) AS records, coalesce(ok > 0 AND recs < asked, false) AS short_page, ok > 1 AS repeated_success FROM per"
 )
 _ANSWERS = (
-    "ans AS (SELECT request_date, arg_max({'b': body}, (requested_at, request_id)).b AS body FROM rate_responses "
-    f"WHERE http_status = 200 GROUP BY request_date), dated AS (SELECT {q.date_value('request_date')} AS fx_date, body FROM ans)"
+    f"ans AS (SELECT {q.date_value('request_date')} AS fx_date, requested_at, request_id, "
+    "CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.rates.RON') AS DOUBLE) END AS ron "
+    "FROM rate_responses WHERE http_status = 200)"
 )
 FETCH_RATES_SQL = (
-    f"WITH {_ANSWERS} SELECT fx_date, 'EUR' AS currency, 1.0::DOUBLE AS rate_to_eur FROM dated WHERE fx_date IS NOT NULL "
-    "UNION ALL SELECT fx_date, 'RON', TRY_CAST(json_extract(body, '$.rates.RON') AS DOUBLE) FROM dated "
-    "WHERE fx_date IS NOT NULL AND TRY_CAST(json_extract(body, '$.rates.RON') AS DOUBLE) IS NOT NULL"
+    f"WITH {_ANSWERS} SELECT DISTINCT fx_date, 'EUR' AS currency, 1.0::DOUBLE AS rate_to_eur FROM ans WHERE fx_date IS NOT NULL "
+    "UNION ALL SELECT fx_date, 'RON', arg_max(ron, (requested_at, request_id)) FROM ans "
+    "WHERE fx_date IS NOT NULL AND ron IS NOT NULL GROUP BY fx_date"
 )
 RATE_FETCH_REPORT_SQL = (
     "WITH per AS (SELECT request_date, count(*) AS calls, count(*) FILTER (WHERE http_status <> 200) AS failed_calls, "
@@ -160,3 +185,11 @@ def _rate_source_diff_sql() -> str:
 
 
 RATE_SOURCE_DIFF_SQL = _rate_source_diff_sql()
+FULL_LOAD_SQL = (
+    f"WITH src AS ({INGEST_ORDER_PAGES_SQL}), {q.tagged_cte('src')}, rates AS (SELECT * FROM ({FETCH_RATES_SQL}) WHERE rate_to_eur > 0), "
+    "conv AS (SELECT clean.*, line_total / rate_to_eur AS amount_eur FROM clean JOIN rates "
+    "ON fx_reference_date = fx_date AND clean.currency = rates.currency WHERE status = 'completed') "
+    f"SELECT 'customer_spend_eur' AS report, CAST(customer_id AS VARCHAR) AS name, {q.round2('sum(amount_eur)')} AS amount_eur FROM conv GROUP BY customer_id "
+    f"UNION ALL SELECT 'country_category_revenue', country, {q.round2('sum(amount_eur)')} FROM conv "
+    "WHERE category IN ('Books', 'Electronics') GROUP BY country HAVING sum(amount_eur) > 40000"
+)

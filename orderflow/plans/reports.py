@@ -10,6 +10,7 @@ rate table is materialised and size-checked before it is broadcast.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from orderflow.session import scratch_path
 from orderflow.sources.tables import overwrite, publish, read_table, stage, table_path
 
 RESTATEMENT_AS_OF = "2025-12-30 07:00:00"
+BACKFILL_FIRST, BACKFILL_LAST = dt.date(2025, 12, 1), dt.date(2025, 12, 31)
 ASOF_START = "2025-01-01"
 ASOF_END = "2026-01-04"
 #: Columns of clean lines that conversion, EUR reports and their checks read.
@@ -161,6 +163,25 @@ def customer_spend_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.spend_by_month(converted_lines(spark, folder))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers buy again in the months after their first purchase, and for how much."""
+    return reports.retention(converted_lines(spark, folder))
+
+
+def backfill_quality_reports(spark: SparkSession, folder: str, first: dt.date = BACKFILL_FIRST, last: dt.date = BACKFILL_LAST) -> DataFrame:
+    """The quality report and grand total of each past day, with the quotes known at 07:00 UTC that day.
+
+    Lines are cleaned once and summed by rate date and currency before they meet the days' rates.
+    """
+    clean = _clean_once(spark, folder)
+    quotes = rate_quotes(spark, folder)
+    dates = stage(clean.select(F.col("fx_reference_date").alias("fx_date")).where(F.col("fx_date").isNotNull()).distinct(), "rate-dates")
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    known = [fx.rate_table(dates, quotes, f"{day} 07:00:00").withColumn("run_date", F.lit(day)) for day in days]
+    rates = stage(reduce(DataFrame.unionByName, known), "rates-by-day")
+    return quality.reports_by_day(clean, rates, spark.createDataFrame([(day,) for day in days], "run_date date"))
+
+
 def order_totals_eur(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_totals(converted_lines(spark, folder))
 
@@ -314,6 +335,15 @@ CUSTOMER_SPEND_MONTHLY_SQL = (
     _BASE + "SELECT customer_id, CAST(date_trunc('month', order_ts) AS DATE) AS month, CAST(count(*) AS BIGINT) AS lines, "
     f"{q.round2('sum(amount_eur)')} AS spend_eur FROM conv WHERE status = 'completed' GROUP BY 1, 2"
 )
+CUSTOMER_RETENTION_SQL = (
+    _BASE + ", bought AS (SELECT customer_id, CAST(date_trunc('month', order_ts) AS DATE) AS month, amount_eur FROM conv "
+    "WHERE status = 'completed' AND customer_id IS NOT NULL AND order_ts IS NOT NULL), "
+    "firsts AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY 1), "
+    "per AS (SELECT cohort_month, datediff('month', cohort_month, month)::INTEGER AS months_since, "
+    f"count(DISTINCT customer_id) AS customers, {q.round2('sum(amount_eur)')} AS revenue_eur FROM bought JOIN firsts USING (customer_id) GROUP BY 1, 2) "
+    "SELECT per.*, per.customers / started.customers AS retention FROM per "
+    "JOIN (SELECT cohort_month, customers FROM per WHERE months_since = 0) started USING (cohort_month)"
+)
 ORDER_TOTALS_EUR_SQL = (
     _BASE + f"SELECT order_id, count(*) AS lines, {q.round2('sum(amount_eur)')} AS order_eur "
     "FROM conv WHERE status = 'completed' GROUP BY order_id"

@@ -26,7 +26,7 @@ def stream_dedup_updates(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream-dedup-updates")
     stream = stream_table(spark, folder, "order_updates", UPDATE_SCHEMA)
     _run(updates.start_dedup_updates(stream, f"{root}/order_updates_dedup", f"{root}/_checkpoint"))
-    return updates.dedup_updates_table(f"{root}/order_updates_dedup").read(spark).select(*UPDATE_COLUMNS)
+    return spark.read.schema(UPDATE_SCHEMA).parquet(f"{root}/order_updates_dedup").select(*UPDATE_COLUMNS)
 
 
 def stream_clean_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Keeps the keys of streaming state on disk rather than in executor memory.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def local_session(cores: int | str = "*", app_name: str = "orderflow", **conf: str) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on, no UI).
 
@@ -23,6 +27,7 @@ def local_session(cores: int | str = "*", app_name: str = "orderflow", **conf: s
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.sql.shuffle.partitions", str(conf.pop("shuffle_partitions", "8")))
     )
     for key, value in conf.items():

@@ -1,17 +1,18 @@
 """Landed pages of the paged orders API: pick each page's latest successful fetch and turn its
 JSON array into order-line records, every value kept as text.
 
-Selecting the fetch is a Spark aggregate per page (partial aggregation keeps one body per page
-per task). Decoding runs in ``mapInPandas`` with Python's ``json`` module, because the landed
-text must keep each JSON number exactly as written (``2.0`` stays ``2.0``, ``12.50`` stays
-``12.50``) and must tell a JSON ``null`` from a missing key; Spark's JSON readers re-format
-numbers and merge those two cases. Arrow batches are bounded by
+Selecting the fetch is a Spark aggregate over page numbers and times, without the bodies. Decoding
+runs in ``mapInPandas`` with Python's ``json`` module, because the landed text must keep the digits
+of integers, give other numbers as plain decimals (``12.50`` becomes ``12.5``, never ``1.25E7``) and
+must tell a JSON ``null`` from a missing key; Spark's JSON readers write exponents and merge those
+two cases. Arrow batches are bounded by
 ``spark.sql.execution.arrow.maxBytesPerBatch``, so a task holds a bounded number of bodies.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.schemas import RAW_COLUMNS
+from orderflow.sources.tables import stage
 
 # The decoding helpers travel to executors by value, so workers need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,7 +37,7 @@ class _Int(str):
 
 
 class _Float(str):
-    """A JSON number with a fraction or exponent, kept as written."""
+    """A JSON number with a fraction or exponent, as written."""
 
 
 def _decode(text: str):
@@ -76,12 +78,15 @@ def json_kind(record, field: str) -> str:
 
 
 def as_text(record, field: str) -> str | None:
-    """A field as landed text: strings decoded, numbers as written, null and absent as NULL."""
+    """A field as landed text: strings decoded, integers as written, other numbers as the shortest
+    decimal text of the 64-bit float they read as, null and absent as NULL."""
     if not isinstance(record, dict):
         return None
     value = record.get(field)
     if value is None:
         return None
+    if isinstance(value, _Float) and math.isfinite(float(value)):
+        return repr(float(value))
     if isinstance(value, str):
         return str.__str__(value)
     if isinstance(value, bool):
@@ -97,11 +102,18 @@ def _page_records(body: str, page_no) -> list:
 
 
 def latest_successful(pages: DataFrame) -> DataFrame:
-    """Per page_no with a status-200 fetch: the latest such fetch (page_no, fetched_at, range, body)."""
-    ok = pages.filter(F.col("http_status") == OK)
-    return ok.groupBy("page_no").agg(
-        F.max_by(F.struct("fetched_at", "range_start", "range_end", "body"), "fetched_at").alias("f")
-    ).select("page_no", "f.fetched_at", "f.range_start", "f.range_end", "f.body")
+    """Per page_no with a status-200 fetch: the latest such fetch (page_no, fetched_at, range, body).
+
+    The fetches are chosen without their bodies and staged, so that Spark knows their size when it
+    joins them back. Only a fetch that was stored more than once has its bodies shuffled.
+    """
+    ok = pages.filter((F.col("http_status") == OK) & F.col("page_no").isNotNull() & F.col("fetched_at").isNotNull())
+    fetches = ok.groupBy("page_no", "fetched_at").agg(F.count(F.lit(1)).alias("_copies"))
+    latest = fetches.groupBy("page_no").agg(F.max(F.struct("fetched_at", "_copies")).alias("_f")).select("page_no", "_f.*")
+    columns = ["page_no", "fetched_at", "range_start", "range_end", "body"]
+    found = ok.select(*columns).join(stage(latest, "latest-fetches"), ["page_no", "fetched_at"])
+    once = found.where(F.col("_copies") == 1).select(*columns)
+    return once.unionByName(found.where(F.col("_copies") > 1).select(*columns).dropDuplicates(["page_no"]))
 
 
 def records_from_bodies(bodies: DataFrame, fields: Sequence[str] = RAW_COLUMNS, carry: Sequence[str] = ()) -> DataFrame:

@@ -15,30 +15,22 @@ BASE = "EUR"
 RESPONSE_SCHEMA = "struct<amount: double, base: string, date: string, rates: map<string, double>>"
 
 
-def _latest_answer(responses: DataFrame) -> DataFrame:
-    """Per request_date text: the status-200 body with the latest requested_at (ties: highest request_id)."""
-    ok = responses.filter(F.col("http_status") == OK)
-    return ok.groupBy("request_date").agg(
-        F.max_by("body", F.struct("requested_at", "request_id")).alias("body")
-    )
-
-
 def rates_from_responses(responses: DataFrame, symbols: Sequence[str] = ("RON",), base: str = BASE) -> DataFrame:
     """(fx_date, currency, rate_to_eur): per answered, readable request date, the base at 1.0 and
-    each requested symbol present in the answer. The date is the one asked for, even when the
-    answer names an earlier business day."""
-    answers = _latest_answer(responses).select(
+    each requested symbol at its latest answered number (ties: highest request_id).
+
+    A later answer without the symbol never hides an earlier rate. The date is the one asked for,
+    even when the answer names an earlier business day.
+    """
+    answers = responses.filter(F.col("http_status") == OK).select(
         read_date("request_date").alias("fx_date"),
-        F.from_json("body", RESPONSE_SCHEMA).alias("r"),
+        F.struct("requested_at", "request_id").alias("asked"),
+        F.from_json("body", RESPONSE_SCHEMA)["rates"].alias("rates"),
     ).where(F.col("fx_date").isNotNull())
-    base_rows = answers.select("fx_date", F.lit(base).alias("currency"), F.lit(1.0).alias("rate_to_eur"))
-    wanted = answers.select(
-        "fx_date", F.explode(F.array(*[F.lit(s) for s in symbols])).alias("currency"), "r.rates"
-    )
-    symbol_rows = wanted.select(
-        "fx_date", "currency", F.try_element_at("rates", F.col("currency")).alias("rate_to_eur")
-    ).where(F.col("rate_to_eur").isNotNull())
-    return base_rows.unionByName(symbol_rows)
+    named = [F.struct(F.lit(s).alias("currency"), F.try_element_at("rates", F.lit(s)).alias("rate")) for s in symbols if s != base]
+    named.append(F.struct(F.lit(base).alias("currency"), F.lit(1.0).alias("rate")))
+    found = answers.select("fx_date", "asked", F.inline(F.array(*named))).where(F.col("rate").isNotNull())
+    return found.groupBy("fx_date", "currency").agg(F.max_by("rate", "asked").alias("rate_to_eur"))
 
 
 def rate_fetch_report(responses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from orderflow.operators.cleaning import REASON
 from orderflow.operators.dedup import expand_range
 from orderflow.operators.rules import DUPLICATE_ROW, first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
-from orderflow.schemas import CLEAN_SCHEMA, QUARANTINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS, UPDATE_SCHEMA
+from orderflow.schemas import CLEAN_SCHEMA, QUARANTINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS
 from orderflow.operators.membership import mark_seen
 from orderflow.streaming.epochs import EpochTable
 
@@ -32,21 +32,15 @@ def _start(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
 
 # Redelivered exact copies ------------------------------------------------------------------
 
-def dedup_updates_table(out_path: str) -> EpochTable:
-    return EpochTable(out_path, UPDATE_SCHEMA)
-
-
-def dedup_batch(batch: DataFrame, epoch: int, out: EpochTable) -> None:
-    """Emit the rows of this batch not seen in any earlier batch, each once."""
-    spark = batch.sparkSession
-    distinct = batch.select(*UPDATE_COLUMNS).dropDuplicates()
-    marked = mark_seen(distinct, out.read(spark, before=epoch), UPDATE_COLUMNS)
-    out.write(marked.filter(~F.col("_seen")).drop("_seen"), epoch)
-
-
 def start_dedup_updates(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    out = dedup_updates_table(out_path)
-    return _start(stream, lambda df, epoch: dedup_batch(df, epoch, out), checkpoint)
+    """Append each distinct row once to the table at ``out_path``, however late its copies come.
+
+    The rows seen are keyed state in the checkpoint, so a batch costs what its own rows cost. The
+    file sink's log keeps a replayed batch from being read twice.
+    """
+    distinct = stream.select(*UPDATE_COLUMNS).dropDuplicates()
+    sink = distinct.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    return sink.trigger(availableNow=True).start()
 
 
 # Cleaning as batches arrive ----------------------------------------------------------------

@@ -26,7 +26,7 @@ def test_landing_keeps_literal_text_and_all_records(spark):
     assert len(rows) == 3
     first = [r for r in rows if r["qty"] == "2.0"][0]
     assert first["customer_id"] == "1000000467"
-    assert first["unit_price"] == "12.50"
+    assert first["unit_price"] == "12.5"
     assert first["order_ts"] == "1765910182"
     assert first["product_name"] == "Café – ok"
     assert first["category"] is None and first["status"] is None
@@ -44,6 +44,13 @@ def test_latest_successful_fetch_wins(spark):
     assert [r["page_no"] for r in latest_successful(pages).collect()] == [0]
 
 
+def test_a_fetch_stored_twice_lands_once_and_bodies_stay_out_of_the_winner_shuffle(spark):
+    pages = spark.createDataFrame([_page(0, BODY_A), _page(0, BODY_A), _page(1, '[{"qty":12345678.50}]')], ORDER_PAGES_SCHEMA)
+    rows = land_order_pages(pages).collect()
+    assert len(rows) == 4
+    assert "12345678.5" in {r["qty"] for r in rows}
+
+
 def test_field_kinds_add_up_per_field(spark):
     pages = spark.createDataFrame([_page(0, BODY_A)], ORDER_PAGES_SCHEMA)
     kinds = {(r["field"], r["kind"]): r["records"] for r in field_kind_counts(pages).collect()}

@@ -76,7 +76,7 @@ def test_dedup_stream_emits_each_row_once(spark, workdir):
     _drop_last_commit(ckpt)
     stream = stream_table(spark, workdir, "order_updates", UPDATE_SCHEMA, max_files_per_trigger=1)
     _run(updates.start_dedup_updates(stream, out, ckpt))
-    got = updates.dedup_updates_table(out).read(spark).select(*UPDATE_COLUMNS).collect()
+    got = spark.read.parquet(out).select(*UPDATE_COLUMNS).collect()
     want = spark.read.parquet(src).select(*UPDATE_COLUMNS).distinct().collect()
     assert _ms(got) == _ms(want)
 
