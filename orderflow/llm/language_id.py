@@ -115,18 +115,19 @@ def byte_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def train_network(documents: DataFrame, learn_from: Column, seed: int = 7) -> ByteNetwork | None:
     """A network trained on `text` and non-null `lang` of the rows that `learn_from` selects.
 
-    Each language gives at most about WINDOWS_PER_LANGUAGE windows, from rows picked by a hash of
-    their text and at places picked likewise. Without any labelled row there is no network.
+    Each language gives at most about WINDOWS_PER_LANGUAGE windows, from texts picked by a hash and
+    at places picked likewise. Copies of a text count as one, however many there are. Without any labelled row there is no network.
     """
     labelled = documents.where(learn_from & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    counted = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    sizes = {row["lang"]: max(1, row["texts"]) for row in counted.collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, WINDOWS_PER_LANGUAGE / n))])
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_003))
     place = F.pmod(draw * 31, F.greatest(F.length("text") - WINDOW_BYTES // 2, F.lit(1))).cast("int") + 1
     sample = labelled.where(draw < share[F.col("lang")] * 1_000_003).select("lang", F.substring("text", place, F.lit(WINDOW_BYTES)).alias("text"))
-    rows = sorted((r["lang"], r["text"]) for r in sample.collect())
+    rows = sorted((r["lang"], r["text"]) for r in sample.distinct().collect())
     random = np.random.default_rng(seed)
     # Half of the windows are cut short, so that short texts are learnt too.
     texts = [text if random.random() < 0.5 else text[: random.integers(20, WINDOW_BYTES)] for _, text in rows]
