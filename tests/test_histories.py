@@ -38,13 +38,17 @@ def test_open_periods_are_the_merged_lines(spark, sf001):
     assert Counter(map(tuple, held.collect())) == Counter(map(tuple, upsert(raw, updates).distinct().collect()))
 
 
-def test_refreshes_equal_a_full_recompute(spark, sf001):
-    merged, quotes = order_lines_raw(spark, sf001), rate_quotes(spark, sf001)
-    got = incremental.incremental_refreshes(spark, sf001).collect()
+def test_refreshes_equal_a_full_recompute(spark, sf001, workdir):
+    """On the lines of one week, so that few partitions are written. The last delivery is empty."""
+    week = "fx_reference_date BETWEEN '2025-03-03' AND '2025-03-09'"
+    merged, quotes = order_lines_raw(spark, sf001).where(week), rate_quotes(spark, sf001)
+    updates = order_updates(spark, sf001).where(week)
+    deliveries = [updates.where("batch_id % 2 = 0"), updates.where("batch_id % 2 = 1"), updates.where("batch_id < 0")]
+    got = incremental.run_refreshes(merged, deliveries, quotes, workdir).collect()
     assert [r["delivery"] for r in got] == [1, 2, 3]
-    assert sum(r["updates"] for r in got) == order_updates(spark, sf001).count()
-    for row, (low, high) in zip(got, [(0, 120), (120, 240), (240, 10_000)], strict=True):
-        merged = upsert(merged, order_updates(spark, sf001).where(f"batch_id > {low} AND batch_id <= {high}")).checkpoint()
+    assert [r["updates"] for r in got] == [d.count() for d in deliveries]
+    for row, changes in zip(got, deliveries, strict=True):
+        merged = upsert(merged, changes).checkpoint()
         clean = clean_lines(tag_lines(merged))
         spend = spend_summary(spend_by(fx.convert_to_eur(clean, fx.build_fx_rates(clean, quotes)))).first()
         assert (row["raw_lines"], row["clean_lines"], row["customers"]) == (merged.count(), clean.count(), spend["customers"])
