@@ -44,7 +44,7 @@ def test_latest_successful_fetch_wins(spark):
     assert [r["page_no"] for r in latest_successful(pages).collect()] == [0]
 
 
-def test_a_fetch_stored_twice_lands_once_and_bodies_stay_out_of_the_winner_shuffle(spark):
+def test_a_fetch_stored_twice_lands_once(spark):
     pages = spark.createDataFrame([_page(0, BODY_A), _page(0, BODY_A), _page(1, '[{"qty":12345678.50}]')], ORDER_PAGES_SCHEMA)
     rows = land_order_pages(pages).collect()
     assert len(rows) == 4
