@@ -110,14 +110,14 @@ def redact_credentials(documents: DataFrame) -> DataFrame:
     Overlapping spans are replaced together. Columns and rows stay as they are.
     """
     found = find_credentials(documents.withColumn("plain_text", F.col("text")))
-    # From the last span to the first, so that earlier places stay valid.
+    # A span that starts before the last one's end extends it: one may lie within another.
     cut = F.aggregate(
-        F.reverse("spans"),
-        F.struct(F.lit("").alias("tail"), (F.length("text") + 1).alias("open")),
+        "spans",
+        F.struct(F.lit("").alias("head"), F.lit(0).alias("end")),
         lambda done, s: F.struct(
-            F.when(s["end"] < done["open"], F.concat(F.lit("[REDACTED]"), F.substring(F.col("text"), s["end"] + 1, done["open"] - s["end"] - 1), done["tail"])).otherwise(done["tail"]).alias("tail"),
-            F.least(s["start"] + 1, done["open"]).alias("open"),
+            F.when(s["start"] >= done["end"], F.concat(done["head"], F.substring(F.col("text"), done["end"] + 1, s["start"] - done["end"]), F.lit("[REDACTED]"))).otherwise(done["head"]).alias("head"),
+            F.greatest(s["end"], done["end"]).alias("end"),
         ),
-        lambda done: F.concat(F.substring(F.col("text"), F.lit(1), done["open"] - 1), done["tail"]),
+        lambda done: F.concat(done["head"], F.substring(F.col("text"), done["end"] + 1, F.length("text"))),
     )
     return found.withColumn("text", F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))).select(documents.columns)
