@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest distance in characters between the starts of parts that belong together.
+#: Most characters between the end of a part and the start of another that belongs to it.
 SCOPE_CHARS = 200
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
@@ -70,8 +70,8 @@ def _span(part: Part, start: Column, size: Column) -> Column:
 
 
 def _near(spans: Column, others: Column) -> Column:
-    """For filter(): whether one of the other spans starts within the scope, and is another place."""
-    return F.exists(others, lambda other: (F.abs(other["start"] - spans["start"]) <= SCOPE_CHARS) & ((other["start"] >= spans["end"]) | (other["end"] <= spans["start"])))
+    """For filter(): whether one of the other spans stands before or after it within the scope."""
+    return F.exists(others, lambda other: (other["start"] - spans["end"]).between(0, SCOPE_CHARS) | (spans["start"] - other["end"]).between(0, SCOPE_CHARS))
 
 
 def find_credentials(documents: DataFrame) -> DataFrame:
