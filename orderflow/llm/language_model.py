@@ -1,13 +1,14 @@
-"""Text likelihood by two backoff automata, one over frequent words and one over spelling.
+"""Text likelihood by smoothed word pairs, and by spelling where a word is new.
 
-Smoothed n-grams are the states of an automaton. An arc reads a symbol and adds its log
-probability; a state without an arc for the symbol adds its backoff weight and fails over to the
-state of the shorter context. The word automaton reads a text once from left to right. It sees
-infrequent words as one symbol, told apart by their counts and, with the weight that discounting
-frees for unseen words, by the spelling automaton's reading of their letters.
+A word's probability after another is that of the pair, if it was seen at least LEAST_PAIRS times,
+plus the weight that discounting frees in that context times the word's own probability. The log
+of this is a sum of a value for each word and a gain for each pair, so texts are scored by joining
+their words and pairs to tables of these. The tables grow with the corpus; only their most frequent
+rows are also held in every task, so that no row of a join has many partners.
 
-Counts cover every text learnt from. An n-gram is kept if it makes up a fixed share of all, so the
-automata can't outgrow one over that share, whatever the size of the corpus.
+Unseen words share the weight that discounting frees among all words, by an automaton over their
+letters. Its states are smoothed n-grams: an arc reads a letter and adds its log probability, and a
+state without an arc for the letter adds its backoff weight and fails over to the shorter context.
 """
 
 from __future__ import annotations
@@ -23,22 +24,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.word_pieces import slices
-from orderflow.llm.words import split_words
+from orderflow.llm.words import split_words, word_hashes
 from orderflow.session import scratch_path
 
-#: Share of all tokens from which a word has a symbol of its own.
-WORD_SHARE = 5e-5
-#: Share from which a word's count is looked up in the task rather than joined.
+#: Share of all tokens from which words and pairs are looked up in the task rather than joined.
 COUNTED_SHARE = 2e-6
-#: Share of all n-grams of an order from which one is kept.
-GRAM_SHARE = 5e-6
-WORD_ORDER, SPELLING_ORDER = 2, 6
+#: Times that a pair of words must occur to count as one.
+LEAST_PAIRS = 2
+#: Share of all letter n-grams of an order from which one is kept.
+SPELLING_SHARE = 5e-6
+SPELLING_ORDER = 6
 #: Longer words are always spelled and joined, which bounds the size of the shared word lists.
 LONGEST_WORD = 64
-#: Stands before and after each sequence. As a word it is the end of a text.
+#: Stands before and after each sequence.
 BOUNDARY = 0
-_RARE = 1
-_WORD_BITS, _BYTE_BITS = 20, 8
+_BYTE_BITS = 8
+#: Bits by which the hash of a pair's first word is turned before the second one's is added.
+_TURN = 17
 _DISCOUNT = 0.5
 
 
@@ -120,144 +122,179 @@ def gram_counts(stream: np.ndarray, order: int, bits: int) -> tuple[np.ndarray,
 
 
 def _kept_grams(counted: DataFrame, order: int, bits: int) -> dict[tuple[int, ...], int]:
-    """N-grams that reach GRAM_SHARE of their order: at most 1 / GRAM_SHARE for each order."""
+    """N-grams that reach SPELLING_SHARE of their order: at most 1 / SPELLING_SHARE for each order."""
     summed = counted.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("size", F.shiftright("gram", bits * order)).checkpoint()
-    totals = summed.groupBy("size").agg((F.sum("n") * GRAM_SHARE).alias("least"))
+    totals = summed.groupBy("size").agg((F.sum("n") * SPELLING_SHARE).alias("least"))
     rows = summed.join(F.broadcast(totals), "size").where("n >= least").select("gram", "size", "n").collect()
     return {tuple(r["gram"] >> bits * i & (1 << bits) - 1 for i in reversed(range(r["size"]))): r["n"] for r in rows}
 
 
 @dataclass
 class TextModel:
-    """Both automata, the symbols of frequent words, counts of common ones and corpus totals."""
+    """The most frequent words and pairs with their values, the spelling automaton and corpus totals."""
 
-    words: BackoffAutomaton
     spelling: BackoffAutomaton
-    symbols: pa.Array
     common: pa.Array
     common_counts: np.ndarray
+    common_values: np.ndarray
+    #: Sorted keys of pairs, and their gains.
+    pairs: np.ndarray
+    gains: np.ndarray
     tokens: int
     distinct: int
-    rare_tokens: int
-    #: Least count of words with a symbol of their own.
-    word_least: float
-    #: Weight of the spelling among infrequent words.
-    spelled_share: float
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts. The empty word is the end of a text."""
+    """(word, key, n) over all texts; key is the word's hash. The empty word is the end of a text."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2_048):
             codes, words, _ = split_words(batch["text"])
             words = pa.concat_arrays([words.cast(pa.string()), pa.array([""])])
-            yield pa.record_batch([words, pa.array(np.append(np.bincount(codes, minlength=len(words) - 1), batch.num_rows).astype(np.int64))], ["word", "n"])
+            amounts = np.append(np.bincount(codes, minlength=len(words) - 1), batch.num_rows).astype(np.int64)
+            yield pa.record_batch([words, pa.array(word_hashes(words).view(np.int64)), pa.array(amounts)], ["word", "key", "n"])
 
-    return texts.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
+    return texts.select("text").mapInArrow(counted, "word string, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def _word_stream(texts: pa.Array, symbols: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-    """Symbols of all texts with boundaries around each; word codes, distinct words and starts."""
-    codes, words, starts = split_words(texts)
-    known = pc.fill_null(pc.index_in(words.cast(pa.string()), value_set=symbols), -1).to_numpy(zero_copy_only=False)
-    read = np.where(known < 0, _RARE, known + 2)[codes] if len(codes) else codes
-    return np.concatenate([[BOUNDARY], np.insert(read, starts[1:], BOUNDARY)]), codes, words, starts
+def _turned(key: Column) -> Column:
+    return F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN))
 
 
-def learn(texts: DataFrame) -> tuple[TextModel, DataFrame]:
-    """The model of all texts (null ones count as empty), and the stored counts of their words."""
-    spark, place = texts.sparkSession, scratch_path(texts.sparkSession, "word-counts")
-    _word_counts(texts).write.parquet(place)
-    counts = spark.read.parquet(place)
-    total = counts.agg(F.sum("n"), F.count("*")).first()
-    tokens, distinct = total[0] or 0, total[1]
-    short = F.length("word") <= LONGEST_WORD
-    common = sorted((r["word"], r["n"]) for r in counts.where(short & (F.col("n") >= COUNTED_SHARE * tokens)).collect())
-    symbols = pa.array([word for word, n in common if word and n >= WORD_SHARE * tokens], pa.string())
-    shared = spark.sparkContext.broadcast(symbols)
+def text_pairs(codes: np.ndarray, words: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the first word and key of every pair of neighbours, text by text.
+
+    The empty word stands before and after each text, so that a text has one pair more than words.
+    """
+    hashes = word_hashes(pa.concat_arrays([words.cast(pa.string()), pa.array([""])]))
+    ends = len(words)
+    first = hashes[np.insert(codes, starts[:-1], ends)] if len(codes) else np.repeat(hashes[ends:], len(starts) - 1)
+    # A text's end follows its last word; the next text's start is the same word.
+    second = np.append(first[1:], hashes[ends:])
+    turned = first << np.uint64(_TURN) | first >> np.uint64(64 - _TURN)
+    return first, turned ^ second
+
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pair_counts(texts: DataFrame) -> DataFrame:
+    """(context, pair, n): the first word's hash, the key and the number of all pairs that count."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2_048):
-            yield pa.record_batch(list(map(pa.array, gram_counts(_word_stream(batch["text"], shared.value)[0], WORD_ORDER, _WORD_BITS))), ["gram", "n"])
+            contexts, pairs = text_pairs(*split_words(batch["text"]))
+            found, at, counts = np.unique(pairs, return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(contexts[at].view(np.int64)), pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["context", "pair", "n"])
+
+    return texts.select("text").mapInArrow(counted, "context long, pair long, n long").groupBy("context", "pair").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIRS)
+
+
+def learn(texts: DataFrame) -> tuple[TextModel, DataFrame, DataFrame]:
+    """The model of all texts (null ones count as empty), and its stored tables.
+
+    One has word, n and value: the log probability of the word plus that of no known pair following
+    it. The other has pair and gain: what is added where the pair occurs.
+    """
+    spark = texts.sparkSession
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        place = scratch_path(spark, name)
+        table.write.parquet(place)
+        return spark.read.parquet(place)
+
+    counts, counted = stored(_word_counts(texts), "word-counts"), stored(_pair_counts(texts), "pair-counts")
+    total = counts.agg(F.sum("n"), F.count("*")).first()
+    tokens, distinct = total[0] or 0, total[1]
+    chance = (F.col("n") - _DISCOUNT) / float(tokens or 1)
+    used = counted.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - _DISCOUNT).alias("used"))
+    free = F.lit(1.0) - F.coalesce("used", F.lit(0.0)) / F.col("n")
+    words = stored(counts.join(used, "key", "left").select("word", "key", "n", free.alias("free"), (F.log10(chance) + F.log10(free)).alias("value")), "words")
+    contexts = words.select(F.col("key").alias("context"), (F.col("n") * F.col("free")).alias("freed"))
+    seconds = words.select(F.col("key").alias("second"), chance.alias("chance"))
+    gain = F.log10(F.lit(1.0) + (F.col("n") - _DISCOUNT) / (F.col("freed") * F.col("chance")))
+    joined = counted.withColumn("second", F.col("pair").bitwiseXOR(_turned(F.col("context")))).join(contexts, "context").join(seconds, "second")
+    pairs = stored(joined.select("pair", "n", gain.alias("gain")), "pairs")
 
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 65_536):
             # Each word counts once: unseen words resemble the ones seen least.
-            words = [word.encode() for word in batch["word"].to_pylist()]
-            stream = np.frombuffer(b"\0" + b"\0".join(words) + b"\0", np.uint8)
+            stream = np.frombuffer(b"\0" + b"\0".join(word.encode() for word in batch["word"].to_pylist()) + b"\0", np.uint8)
             yield pa.record_batch(list(map(pa.array, gram_counts(stream, SPELLING_ORDER, _BYTE_BITS))), ["gram", "n"])
 
-    of_words = _kept_grams(texts.select("text").mapInArrow(pairs, "gram long, n long"), WORD_ORDER, _WORD_BITS)
-    rare = counts.where((F.col("word") != "") & ~(short & (F.col("n") >= WORD_SHARE * tokens)))
-    of_letters = _kept_grams(rare.mapInArrow(letters, "gram long, n long"), SPELLING_ORDER, _BYTE_BITS)
-    infrequent = rare.agg(F.sum("n"), F.count("*")).first()
+    of_letters = _kept_grams(words.where("word != ''").select("word").mapInArrow(letters, "gram long, n long"), SPELLING_ORDER, _BYTE_BITS)
+    often = F.col("n") >= COUNTED_SHARE * tokens
+    common = words.where(often & (F.length("word") <= LONGEST_WORD)).select("word", "n", "value").toArrow()
+    frequent = pairs.where(often).select("pair", "gain").toArrow().sort_by("pair")
     model = TextModel(
-        BackoffAutomaton(of_words, WORD_ORDER, len(symbols) + 2), BackoffAutomaton(of_letters, SPELLING_ORDER, 1 << _BYTE_BITS),
-        symbols, pa.array([word for word, _ in common], pa.string()), np.array([n for _, n in common], np.int64), tokens, distinct,
-        infrequent[0] or 1, WORD_SHARE * tokens, _DISCOUNT * infrequent[1] / infrequent[0] if infrequent[0] else 1.0,
+        BackoffAutomaton(of_letters, SPELLING_ORDER, 1 << _BYTE_BITS), pa.concat_arrays([pa.array([], pa.string()), *common["word"].cast(pa.string()).chunks]), common["n"].to_numpy(), common["value"].to_numpy(),
+        frequent["pair"].to_numpy(), frequent["gain"].to_numpy(), tokens, distinct,
     )
-    return model, counts
+    return model, words.select("word", "n", "value"), pairs.select("pair", "gain")
 
 
 def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every whole text.
 
     The model learns from the rows that `learn_from` (on doc_id) selects. Tokens are words and one
-    end for each text. `base_score` is the add-one unigram score, `score` the automata's; both are
+    end for each text. `base_score` is the add-one unigram score, `score` the word pairs'; both are
     log10 probabilities. A null text counts as empty. doc_id identifies a row: of rows that
     repeat it one is returned. Other columns are not read.
     """
     documents = documents.select("doc_id", "text")
-    model, counts = learn(documents.where(learn_from))
+    model, words, pairs = learn(documents.where(learn_from))
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        ends = own.common.index("").as_py()
-        end_count = int(own.common_counts[ends]) if ends >= 0 else 0
+        # The last entry stands for what isn't found.
+        counts, values, gains = np.append(own.common_counts, 0), np.append(own.common_values, 0.0), np.append(own.gains, 0.0)
         for batch in slices(batches, 512):
-            stream, codes, words, starts = _word_stream(batch["text"], own.symbols)
-            stream, texts = stream.tolist(), words.to_pylist()
-            at = pc.fill_null(pc.index_in(words.cast(pa.string()), value_set=own.common), -1).to_numpy(zero_copy_only=False)
-            found = np.where(at < 0, 0, own.common_counts[at]) if len(own.common_counts) else np.zeros(len(at), np.int64)
-            logs, known = np.log10(found + 1.0)[codes], (at >= 0)[codes]
-            # Infrequent words whose count is at hand are told apart here, the others after the join.
-            told = np.where((at >= 0) & (found < own.word_least), np.log10(np.maximum(found - _DISCOUNT, _DISCOUNT) / own.rare_tokens), 0.0)
-            letters = told[codes]
-            rows = []
-            for i, (begin, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)):
-                likely = own.words.score(stream[begin + i + 1 : end + i + 2]) + float(letters[begin:end].sum())
-                joined, times = np.unique(codes[begin:end][~known[begin:end]], return_counts=True)
-                rows.append((end - begin + 1, int(known[begin:end].sum()) + (end_count > 0), float(logs[begin:end].sum()) + log10(end_count + 1), likely, [texts[c] for c in joined.tolist()], times.tolist()))
-            columns = list(zip(*rows, strict=True))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.int64()))
-            yield pa.record_batch([batch["doc_id"], *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))], ["doc_id", "n_tokens", "known", "logs", "score", "words", "times"])
-
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, words array<string>, times array<long>"
+            codes, texts, starts = split_words(batch["text"])
+            size, sizes = batch.num_rows, np.diff(starts)
+            every = pa.concat_arrays([texts.cast(pa.string()), pa.array([""])])
+            at = pc.fill_null(pc.index_in(every, value_set=own.common), -1).to_numpy(zero_copy_only=False)
+            # Each text's words, and its end.
+            tokens, owner = np.append(codes, np.full(size, len(texts))).astype(np.int64), np.append(np.repeat(np.arange(size), sizes), np.arange(size))
+            found = at[tokens]
+            known = found >= 0
+            logs, score = np.bincount(owner, np.log10(counts[found] + 1.0), size), np.bincount(owner, values[found], size)
+            open_words, times = np.unique(owner[~known] << 32 | tokens[~known], return_counts=True)
+            keys, owner_of_pair = text_pairs(codes, texts, starts)[1].view(np.int64), np.repeat(np.arange(size), sizes + 1)
+            place = np.searchsorted(own.pairs, keys)
+            frequent = np.append(own.pairs, 0)[place] == keys
+            frequent &= place < len(own.pairs)
+            score += np.bincount(owner_of_pair, np.where(frequent, gains[place], 0.0), size)
+
+            def lists(owners: np.ndarray, values: pa.Array, size: int = size) -> pa.Array:
+                return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(size + 1)).astype(np.int32)), values)
+
+            columns = [
+                batch["doc_id"], pa.array(sizes + 1, pa.int64()), pa.array(np.bincount(owner, known, size).astype(np.int64)), pa.array(logs), pa.array(score),
+                lists(open_words >> 32, every.take(pa.array(open_words & 0xFFFFFFFF))), lists(open_words >> 32, pa.array(times.astype(np.int64))), lists(owner_of_pair[~frequent], pa.array(keys[~frequent])),
+            ]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "known", "logs", "score", "words", "times", "pairs"])
+
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, words array<string>, times array<long>, pairs array<long>"
     place = scratch_path(spark, "text-scores")
-    documents.mapInArrow(scored, schema).write.parquet(place)
-    read = spark.read.parquet(place).dropDuplicates(["doc_id"])
-    # Infrequent words only: frequent ones were looked up above, so no word has many rows here.
-    open_words = read.select("doc_id", F.explode(F.arrays_zip("words", "times")).alias("w")).select("doc_id", F.col("w.words").alias("word"), "w.times")
-    unseen = open_words.where(~F.coalesce(learn_from, F.lit(False))).join(counts, "word", "left_anti").select("word").distinct()
+    documents.mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(place)
+    read = spark.read.parquet(place)
+    # Infrequent words and pairs only: frequent ones were looked up above, so none has many rows here.
+    open_words = read.select("doc_id", "row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("doc_id", "row", F.col("w.words").alias("word"), "w.times")
+    unseen = open_words.where(~F.coalesce(learn_from, F.lit(False))).join(words, "word", "left_anti").select("word").distinct()
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling = shared.value.spelling
         for batch in batches:
             yield pa.record_batch([batch["word"], pa.array([spelling.score([*word.encode(), BOUNDARY]) for word in batch["word"].to_pylist()], pa.float64())], ["word", "spelling"])
 
-    # As in add-one scores, all unseen words are one outcome. Odd spelling makes it less likely, down
-    # to what add-one smoothing of the infrequent words would give.
-    least = F.lit(-log10(model.rare_tokens + model.distinct + 1))
-    known = counts.select("word", "n", F.log10((F.col("n") - _DISCOUNT) / model.rare_tokens).alias("told"))
-    new = unseen.mapInArrow(spelled, "word string, spelling double").select("word", F.lit(0).cast("long"), F.greatest(log10(model.spelled_share) + F.col("spelling"), least))
-    joined = open_words.join(known.union(new), "word").groupBy("doc_id").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"), F.sum(F.col("times") * F.col("told")).alias("more_score"),
-    )
-    return read.join(joined, "doc_id", "left").select(
+    # Odd spelling makes an unseen word less likely, down to what add-one smoothing would give.
+    least = -log10(model.tokens + model.distinct + 1)
+    freed = log10(_DISCOUNT * model.distinct / model.tokens) if model.tokens else 0.0
+    new = unseen.mapInArrow(spelled, "word string, spelling double").select("word", F.lit(0).cast("long").alias("n"), F.greatest(F.lit(freed) + F.col("spelling"), F.lit(least)).alias("value"))
+    of_words = open_words.join(words.union(new), "word").select("row", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("more"), (F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"), (F.col("times") * F.col("value")).alias("more_score"))
+    of_pairs = read.select("row", F.explode("pairs").alias("pair")).join(pairs, "pair").select("row", F.lit(0).cast("long"), F.lit(0.0), "gain")
+    joined = of_words.union(of_pairs).groupBy("row").agg(*[F.sum(name).alias(name) for name in ("more", "more_logs", "more_score")])
+    return read.join(joined, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * log10(model.tokens + model.distinct + 1)).alias("base_score"),
         (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
-    )
+    ).dropDuplicates(["doc_id"])
