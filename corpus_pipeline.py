@@ -19,6 +19,9 @@ from orderflow.llm.near_duplicates import keep_first_of_group
 from orderflow.llm.word_pieces import read_source
 from orderflow.session import scratch_path
 
+#: Share of five-word shingles, in hundredths, from which a document repeats another.
+NEAR_PERCENT = 80
+
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; the predicted one fills a missing `lang`."""
@@ -28,7 +31,7 @@ def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    return keep_first_of_group(docs)
+    return keep_first_of_group(docs, NEAR_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ places of the signature in an order of its own, with values that rise from step
 values are therefore spread more evenly than independent hashes, and most shingles stop early.
 
 Documents with equal sets count as one. Others are compared if their signatures agree in one of
-BANDS bands. At a similarity of 0.85 that misses one pair in four million. Large clusters of
-similar documents are compared in pairs of blocks, by matrix products over the shared shingles,
+BANDS bands. That misses one pair in four million at a similarity of 0.85, and one in 17,000 at
+0.8; much lower thresholds would need other bands. Large clusters of similar documents are compared in pairs of blocks, by matrix products over the shared shingles,
 and each task returns a spanning set of the links it confirms, not all of them.
 """
 
@@ -26,7 +26,7 @@ from orderflow.llm.words import split_words, word_hashes
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
-#: Least similarity of linked documents, in hundredths.
+#: Least similarity of linked documents, in hundredths, where none is given.
 LEAST_PERCENT = 85
 #: Documents of a cluster compared in one block.
 BLOCK_DOCUMENTS = 512
@@ -111,7 +111,7 @@ def signed_documents(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(signed, "doc_id long, n_shingles long, set_hash long, bands array<long>")
 
 
-def confirmed_links(doc_ids: np.ndarray, sets: list[np.ndarray], first: int) -> tuple[np.ndarray, np.ndarray]:
+def confirmed_links(doc_ids: np.ndarray, sets: list[np.ndarray], first: int, least_percent: int = LEAST_PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """A spanning set of the links between the first `first` documents and all others given.
 
     With `first` equal to their number, all are compared with each other.
@@ -143,15 +143,16 @@ def confirmed_links(doc_ids: np.ndarray, sets: list[np.ndarray], first: int) ->
         inside = b < first
         np.add.at(shared, (b[inside], a[inside]), 1)
     union = sizes[:first, None] + sizes - shared
-    a, b = np.nonzero(100 * shared >= LEAST_PERCENT * union)
+    a, b = np.nonzero(100 * shared >= least_percent * union)
     a, b = a[a != b], b[a != b]
     ids, roots = union_find(doc_ids[a], doc_ids[b]) if len(a) else (a, b)
     return ids[ids != roots], roots[ids != roots]
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that is reachable over links.
 
+    Documents are linked if they share `least_percent` hundredths of their shingles or more.
     doc_id must be whole numbers. A document without words has no shingles and stands alone. Rows
     that repeat a doc_id give one row. Other columns are not read.
     """
@@ -162,13 +163,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     clusters = connected(banded.join(buckets, "band").select(F.col("doc_id").alias("a"), "b")).checkpoint()
-    links = _compared(documents, clusters)
+    links = _compared(documents, clusters, least_percent)
     groups = connected(links)
     same = signed.join(twins, ["set_hash", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("id"))
     return same.join(groups, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def _compared(documents: DataFrame, clusters: DataFrame) -> DataFrame:
+def _compared(documents: DataFrame, clusters: DataFrame, least_percent: int) -> DataFrame:
     """Confirmed links (a, b) within clusters (id, component)."""
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     member = clusters.join(sizes, "component").select(F.col("id").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
@@ -187,13 +188,13 @@ def _compared(documents: DataFrame, clusters: DataFrame) -> DataFrame:
     def confirmed(group: pd.DataFrame) -> pd.DataFrame:
         low = group["low"].iloc[0]
         group = group.sort_values("block", kind="stable")
-        found = confirmed_links(group["doc_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]], int((group["block"] == low).sum()))
+        found = confirmed_links(group["doc_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]], int((group["block"] == low).sum()), least_percent)
         return pd.DataFrame({"a": found[0], "b": found[1]}, dtype="int64")
 
     return paired.groupBy("component", "low", "high").applyInPandas(confirmed, "a long, b long")
 
 
-def keep_first_of_group(documents: DataFrame) -> DataFrame:
+def keep_first_of_group(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """The documents without near-duplicates of another: of each group the smallest doc_id stays."""
-    copies = near_duplicate_groups(documents).where("doc_id != component_id").select("doc_id")
+    copies = near_duplicate_groups(documents, least_percent).where("doc_id != component_id").select("doc_id")
     return documents.join(copies, "doc_id", "left_anti").select(documents.columns)

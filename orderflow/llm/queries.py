@@ -86,4 +86,4 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it is the one to keep."""
-    return near_duplicates.near_duplicate_groups(_documents(spark, folder)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicates.near_duplicate_groups(_documents(spark, folder), 85).withColumn("kept", F.col("doc_id") == F.col("component_id"))
