@@ -1,8 +1,9 @@
 """Document fingerprints from the words that follow common ones.
 
 Each common word (an anchor) and the next two content words after it form a signature, whatever
-common words stand between. Headings, menus and link lists hold few anchors, so they add little.
-The set of a text's signatures is its fingerprint. Built-in expressions only.
+common words stand between. Headings, menus and link lists hold few anchors, so each pair of
+neighbouring words is a signature too, in texts of every length: a text and its shortened copy are
+described alike. The set of a text's signatures is its fingerprint. Built-in expressions only.
 """
 
 from __future__ import annotations
@@ -21,10 +22,6 @@ ANCHORS = (
 ).split()
 #: Common words skipped before each content word at most.
 SKIPPED = 6
-#: One in so many pairs of neighbouring words, picked by hash, also counts: lists hold no anchors.
-PAIR_SHARE = 8
-#: Shorter texts, in words, take all their pairs.
-SHORT = 64
 #: Fingerprints whose sizes rule out this likeness are not compared.
 LEAST_LIKENESS = 0.1
 _PAIR = r"(?<= )(?=([^ ]++ [^ ]++) )"
@@ -48,11 +45,11 @@ def signatures(text: Column) -> Column:
         return F.transform(F.regexp_extract_all(words, F.lit(pattern), F.lit(1)), lambda found: F.hash(found))
 
     def chosen(chains: Column, pairs: Column, whole: Column) -> Column:
-        usual = F.array_distinct(F.concat(chains, F.filter(pairs, lambda h: h % PAIR_SHARE == 0)))
-        return F.when((F.size(pairs) >= SHORT) & (F.size(usual) > 0), usual).otherwise(F.array_distinct(F.concat(chains, pairs, F.array(whole))))
+        # A text of one word or none has no pair.
+        return F.when(F.size(pairs) > 0, F.array_distinct(F.concat(chains, pairs))).otherwise(F.array(whole))
 
     found = _once(plain, lambda words: F.struct(hashes(words, _chain_pattern()).alias("chains"), hashes(words, _PAIR).alias("pairs"), F.hash(F.trim(words)).alias("whole")))
-    return F.array_sort(_once(found, lambda f: chosen(f["chains"], f["pairs"], f["whole"])))
+    return F.sort_array(_once(found, lambda f: chosen(f["chains"], f["pairs"], f["whole"])))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
