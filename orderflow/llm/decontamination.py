@@ -5,6 +5,9 @@ such bytes with at most e edits shares at least m + 1 - q - q*e q-grams with it,
 the same diagonal (place in the document minus place in the passage). Shared q-grams are counted
 in overlapping bands of diagonals; bands that reach the bound are aligned within the edit budget.
 No copy within the budget is missed.
+
+Long passages are also searched for in parts of PART letters and digits, one from every PART_STEP
+on. A quote of PART + PART_STEP of them holds a whole part, wherever it begins and ends.
 """
 
 from __future__ import annotations
@@ -23,8 +26,12 @@ from orderflow.llm.word_pieces import slices
 GRAM = 10
 #: Edits allowed, as a share of a passage's letters and digits.
 EDIT_SHARE = 0.06
+#: Letters and digits of a part, and from one part's start to the next.
+PART, PART_STEP = 160, 40
 #: Characters of benchmark text held at once. A larger benchmark is searched for block by block.
 BLOCK_CHARS = 4_000_000
+#: Edits allowed in a part.
+PART_BUDGET = int(PART * EDIT_SHARE)
 _TABLE_BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_REST = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -39,6 +46,7 @@ class Passages:
 
     item_ids: list[int]
     folded: list[np.ndarray]
+    lengths: np.ndarray
     budgets: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
@@ -58,7 +66,7 @@ class Passages:
         present[every >> np.uint64(64 - _TABLE_BITS)] = True
         items = np.repeat(np.arange(len(rows)), [len(h) for h in hashes])
         places = np.concatenate([np.arange(len(h)) for h in hashes])
-        return cls([i for i, _ in rows], folded, budgets, lengths + 1 - GRAM - GRAM * budgets, every[order], items[order], places[order], present)
+        return cls([i for i, _ in rows], folded, lengths, budgets, lengths + 1 - GRAM - GRAM * budgets, every[order], items[order], places[order], present)
 
 
 def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +87,10 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def find_passages(text: str, passages: Passages) -> list[dict]:
-    """Leaks in one text: item, span in code points and edits. The best of overlapping ones of an item."""
+    """Leaks in one text: item, span in code points and edits. The best of overlapping ones of an item.
+
+    A part of an item counts where the whole one isn't found.
+    """
     data, at = fold(text)
     hashes = gram_hashes(data)
     hits = np.flatnonzero(passages.present[hashes >> np.uint64(64 - _TABLE_BITS)])
@@ -92,6 +103,7 @@ def find_passages(text: str, passages: Passages) -> list[dict]:
     counts = high - low
     entry = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
     items, diagonal = passages.items[entry], np.repeat(hits, counts) - passages.places[entry]
+    parts = _likely_parts(items, passages.places[entry], diagonal, passages, len(data))
     # Bands are twice as wide as their distance, so that any run of shifted diagonals lies within one.
     width = passages.budgets[items] + 1
     band = (diagonal + len(data)) // width
@@ -109,10 +121,20 @@ def find_passages(text: str, passages: Passages) -> list[dict]:
             begin, end, edits = aligned
             span = at[start + begin], at[start + end - 1]
             leaks.setdefault(item, []).append({"edits": edits, "span": span})
+    whole = {item: [leak["span"] for leak in spans] for item, spans in leaks.items()}
+    for item, place, first in parts:
+        start = max(0, first - PART_BUDGET)
+        middle = at[min(max(0, first) + PART // 2, len(at) - 1)]
+        if any(a <= middle <= b for a, b in whole.get(item, [])):
+            continue
+        aligned = align(passages.folded[item][place : place + PART], data[start : first + 2 * (PART_BUDGET + 1) + PART + PART_BUDGET], PART_BUDGET, first - start)
+        if aligned:
+            begin, end, edits = aligned
+            leaks.setdefault(item, []).append({"edits": edits, "span": (at[start + begin], at[start + end - 1]), "part": True})
     found = []
     for item, spans in leaks.items():
         taken: list[tuple[int, int]] = []
-        for leak in sorted(spans, key=lambda x: (x["edits"], x["span"])):
+        for leak in sorted(spans, key=lambda x: ("part" in x, x["edits"], x["span"])):
             begin, end = leak["span"]
             if all(end < a or b < begin for a, b in taken):
                 taken.append((begin, end))
@@ -124,6 +146,27 @@ def find_passages(text: str, passages: Passages) -> list[dict]:
     return sorted(found, key=lambda x: (x["start"], x["item_id"]))
 
 
+def _likely_parts(items: np.ndarray, places: np.ndarray, diagonal: np.ndarray, passages: Passages, size: int) -> list[tuple[int, int, int]]:
+    """Item, place in it and first diagonal of the parts that share enough q-grams with a text of `size`."""
+    if size < PART - PART_BUDGET:
+        return []
+    lengths = passages.lengths
+    most = int(lengths.max()) // PART_STEP + 1
+    found = []
+    for back in range((PART - GRAM) // PART_STEP + 1):
+        part = places // PART_STEP - back
+        start = part * PART_STEP
+        # A part as long as its item adds nothing.
+        inside = (part >= 0) & (places + GRAM <= start + PART) & (start + PART <= lengths[items]) & (lengths[items] > PART)
+        found.append(np.stack([items[inside] * most + part[inside], diagonal[inside] + start[inside]]))
+    which, diagonal = np.concatenate(found, axis=1)
+    span = 4 * size + 4
+    keys = which * span + (diagonal + size) // (PART_BUDGET + 1)
+    keys, shared = np.unique(np.concatenate([keys, keys + 1]), return_counts=True)
+    which, band = np.divmod(keys[shared >= PART + 1 - GRAM - GRAM * PART_BUDGET], span)
+    return [(w // most, w % most * PART_STEP, (b - 1) * (PART_BUDGET + 1) - size) for w, b in zip(which.tolist(), band.tolist(), strict=True)]
+
+
 def align(passage: np.ndarray, region: np.ndarray, budget: int, first: int) -> tuple[int, int, int] | None:
     """Begin, end and edits of the passage's best place in a region, or None beyond the budget.
 
