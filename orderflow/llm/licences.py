@@ -32,6 +32,8 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
         "Licensed under CC BY-SA 4.0",
         "Licensed under CC BY-NC 4.0",
+        "CC BY 4.0",
+        "CC BY-SA",
         "Text is available under the Creative Commons Attribution-ShareAlike License",
     ),
     "gpl": (
@@ -39,6 +41,11 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3",
         "Licensed under the GPL v2 or later",
         "GNU Lesser General Public License",
+        "GPLv2",
+        "GPLv3",
+        "LGPL",
+        "LGPLv3",
+        "AGPLv3",
     ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
@@ -72,7 +79,10 @@ OTHERS = (
 LEAST_PROBABILITY = 0.6
 LEAST_OVERLAP = 0.6
 #: Wordings that every template holds one of. Paragraphs without any are not about licences.
-HINT = r"(?i)licen[sc]e|redistribution|permission is hereby|rights reserved|proprietary|\bmpl\b|\bgpl\b"
+HINT = r"(?i)licen[sc]|redistribution|permission\W+is\W+hereby|rights\W+reserved|proprietary|creative\W+commons|\bcc[ -]by\b|\b(?:mpl|[al]?gpl)(?:v?[0-9]|\b)"
+#: Lengths of lines that may have been wrapped before a capital letter.
+WRAPPED = 40, 100
+_MARKS = r"[\s/*#;%<!>-]*+"
 
 
 def _words(text: str) -> list[str]:
@@ -125,19 +135,20 @@ def families() -> list[str]:
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
-    """One row for each paragraph that mentions licensing: doc_id, paragraph (its line number from
-    0), family, probability and overlap with the nearest template of that family.
+    """One row for each paragraph that mentions licensing: doc_id, paragraph (its first line's number
+    from 0), family, probability and overlap with the nearest template of that family.
 
+    Wrapped lines make one paragraph, also behind comment marks.
     Family is `unknown` where no family is likely enough or no template confirms it. Null and
     empty texts have no paragraphs. Repeated rows give repeated results; other columns are not read.
     """
     weights, names = train_families(), families()
-    lines = F.filter(
-        F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("line"))),
-        lambda p: p["line"].rlike(HINT),
-    )
     # Texts without any such wording are passed over before they are split.
-    noted = documents.where(F.col("text").rlike(HINT)).select("doc_id", F.inline(lines))
+    noted = documents.where(F.regexp_replace("text", r"\n" + _MARKS, " ").rlike(HINT)).select("doc_id", F.split("text", "\n").alias("lines"))
+    # The number of its first line stands before each paragraph.
+    joined = F.transform("lines", lambda line, i: F.concat(F.when((i > 0) & _continues(F.get("lines", i - 1), line), " ").otherwise(F.concat(F.lit("\n"), i.cast("string"), F.lit(":"))), F.regexp_replace(line, "^" + _MARKS, "")))
+    numbered = F.transform(F.split(F.array_join(joined, ""), "\n"), lambda p: F.struct(F.substring_index(p, ":", 1).try_cast("int").alias("paragraph"), F.regexp_replace(p, "^[0-9]+:", "").alias("line")))
+    noted = noted.select("doc_id", F.inline(F.filter(numbered, lambda p: p["line"].rlike(HINT))))
     words = F.filter(F.split(F.lower("line"), "[^a-z0-9]+"), lambda w: w != "")
     noted = noted.select("doc_id", "paragraph", words.alias("words"))
     pairs = F.zip_with(F.col("words"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
@@ -156,6 +167,12 @@ def find_licences(documents: DataFrame) -> DataFrame:
     return scored.withColumn("overlap", overlap).select("doc_id", "paragraph", F.when(confirmed, F.col("likeliest")).otherwise(UNKNOWN).alias("family"), "probability", "overlap")
 
 
+def _continues(before: Column, line: Column) -> Column:
+    """Whether a line goes on with the sentence of the one before it."""
+    open_end = before.rlike(r"[\p{L}\p{N}]") & ~before.rlike(r"""[.!?:|]["')\]]*+[\s*/#>-]*+$""")
+    return open_end & line.rlike(r"[\p{L}\p{N}]") & (F.length(before).between(*WRAPPED) | line.rlike("^" + _MARKS + r"[^\p{Lu}]"))
+
+
 def _overlap(template: list[str]) -> Column:
     """Share of a template's words that the paragraph holds."""
     return F.size(F.array_intersect("words", F.lit(template))) / len(template)
