@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import credentials, decontamination, encoding, language_id, language_model, licences, near_duplicates, text_quality, token_counts
+from orderflow.llm import credentials, decontamination, encoding, language_id, language_model, licences, near_duplicates, repeated_passages, text_quality, token_counts
 from orderflow.llm.word_pieces import read_source
 
 #: Tokens that fit a training sequence.
@@ -87,3 +87,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder), 85).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that belong to passages found elsewhere too, and a digest of the others."""
+    return repeated_passages.remove_repeats(_documents(spark, folder)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
