@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.session import scratch_path
+from orderflow.sources.tables import stage
 
 #: Least length in bytes of a repeated passage.
 LENGTH = 200
@@ -182,12 +182,6 @@ def _same_row(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])
 
 
-def _staged(rows: DataFrame, name: str) -> DataFrame:
-    place = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(place)
-    return rows.sparkSession.read.parquet(place)
-
-
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, text_hash and the spans (start, end) of bytes whose strings of `length` bytes occur elsewhere too.
 
@@ -195,13 +189,13 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     stretches = _stretches(documents, length)
     cores = stretches.groupBy("core").agg(F.sum("times").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed")).where("times > 1")
-    repeated = _staged(stretches.drop("whole", "times").join(cores.drop("times"), "core").drop("core"), "repeated_anchors")
+    repeated = stage(stretches.drop("whole", "times").join(cores.drop("times"), "core").drop("core"), "repeated_anchors")
     # Where text differs around an anchor, its strings have to be compared. A repeated row is looked up once.
     mixed, texts = repeated.where("mixed"), documents.dropDuplicates(_KEY)
     text = F.substring(texts["data"], mixed["start"].cast("int") + 1, (mixed["strings"] + (length - 1)).cast("int"))
     around = mixed.join(texts, _same_row(mixed, texts)).select(*(mixed[c] for c in [*_KEY, "start", "strings", "place"]), text.alias("stretch"))
     around = around.withColumn("lead", F.substring("stretch", F.col("place").cast("int") + 1, F.lit(ANCHOR_BYTES))).drop("place")
-    compared = _staged(_compared(around.repartitionByRange("lead", *_KEY, "start").sortWithinPartitions("lead"), length), "repeated_strings")
+    compared = stage(_compared(around.repartitionByRange("lead", *_KEY, "start").sortWithinPartitions("lead"), length), "repeated_strings")
     # A bucket names each string at its edges once, so these groups are no larger than the number of buckets.
     span = F.struct(*_KEY, "start", "end")
     across = compared.where("string IS NOT NULL").groupBy("string").agg(F.collect_list(span).alias("spans")).where(F.size("spans") > 1).select(F.inline("spans"))
