@@ -25,8 +25,10 @@ NEAR_PERCENT = 80
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; the predicted one fills a missing `lang`."""
-    found = predict_language(docs, train_network(docs, F.lit(True))).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    # Under numbered names no column can clash with those of the prediction.
+    names = [name if name in ("text", "lang") else f"column_{i}" for i, name in enumerate(docs.columns)]
+    found = predict_language(docs.toDF(*names), train_network(docs, F.lit(True))).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(names).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
