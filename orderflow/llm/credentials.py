@@ -107,9 +107,11 @@ def spans_text(spans: Column) -> Column:
 def redact_credentials(documents: DataFrame) -> DataFrame:
     """The documents with every reported span of their text replaced by [REDACTED].
 
-    Overlapping spans are replaced together. Columns and rows stay as they are.
+    Overlapping spans are replaced together. Other columns and all rows stay as they are.
     """
-    found = find_credentials(documents.withColumn("plain_text", F.col("text")))
+    # Under numbered names no column can clash with those of the spans.
+    names = [name if name == "text" else f"column_{i}" for i, name in enumerate(documents.columns)]
+    found = find_credentials(documents.toDF(*names))
     # A span that starts before the last one's end extends it: one may lie within another.
     cut = F.aggregate(
         "spans",
@@ -120,4 +122,4 @@ def redact_credentials(documents: DataFrame) -> DataFrame:
         ),
         lambda done: F.concat(done["head"], F.substring(F.col("text"), done["end"] + 1, F.length("text"))),
     )
-    return found.withColumn("text", F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))).select(documents.columns)
+    return found.withColumn("text", F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))).select(names).toDF(*documents.columns)
