@@ -62,25 +62,32 @@ def _null_key(df: DataFrame, key: Sequence[str]) -> Column:
     return F.greatest(*[F.col(k).isNull() for k in key]) == F.lit(True)
 
 
+def loose_rows(target: DataFrame, changes: DataFrame, key: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Distinct changes with a NULL key part that equal no row of the target."""
+    loose = changes.where(_null_key(changes, key)).select(*cols).distinct()
+    return not_in(loose, target.where(_null_key(target, key)).select(*cols), cols)
+
+
 def upsert(
     target: DataFrame,
     changes: DataFrame,
     key: Sequence[str] = KEY,
     cols: Sequence[str] = RAW_COLUMNS,
     winners: DataFrame | None = None,
+    loose: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``changes`` into ``target`` by ``key``: the latest change of a key replaces every
     target row of that key or is added when the key is new. Target rows of other keys stay,
     repeats included. Rows with a NULL key part never match: such target rows stay and such
     change rows are added once, unless the target already holds an identical row, so applying
-    the same changes again changes nothing. ``winners`` may pass a precomputed ``key_winners``."""
+    the same changes again changes nothing. ``winners`` and ``loose`` may pass precomputed
+    ``key_winners`` and ``loose_rows``."""
     key, cols = list(key), list(cols)
     winners = key_winners(changes, key, cols) if winners is None else winners
     kept = target.select(*cols).join(winners.select(*key), key, "left_anti")
     replaced = winners.select("row.*").select(*cols)
-    loose = changes.where(_null_key(changes, key)).select(*cols).distinct()
-    loose_new = not_in(loose, target.select(*cols), cols)
-    return kept.unionByName(replaced).unionByName(loose_new).select(*cols)
+    loose = loose_rows(target, changes, key, cols) if loose is None else loose
+    return kept.unionByName(replaced).unionByName(loose).select(*cols)
 
 
 def line_history(target: DataFrame, changes: DataFrame, key: Sequence[str] = KEY, cols: Sequence[str] = RAW_COLUMNS) -> DataFrame:
@@ -113,24 +120,6 @@ def line_history(target: DataFrame, changes: DataFrame, key: Sequence[str] = KEY
     return held.unionByName(versions.where("NOT is_first").select("row.*", "valid_from", "valid_to"))
 
 
-def touched_dates(
-    target: DataFrame,
-    changes: DataFrame,
-    date_of: Column,
-    key: Sequence[str] = KEY,
-    cols: Sequence[str] = RAW_COLUMNS,
-    winners: DataFrame | None = None,
-) -> DataFrame:
-    """Dates (``d``, NULL included) of target rows a merge replaces and of rows it adds."""
-    key = list(key)
-    winners = key_winners(changes, key, cols) if winners is None else winners
-    replaced = target.join(winners.select(*key), key, "left_semi").select(date_of.alias("d"))
-    added = winners.select("row.*").select(date_of.alias("d"))
-    loose = changes.where(_null_key(changes, key)).select(*cols).distinct()
-    loose = not_in(loose, target.select(*cols), cols).select(date_of.alias("d"))
-    return replaced.unionByName(added).unionByName(loose).distinct()
-
-
 def status_changes(raw: DataFrame, changes: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Per line key in both tables with a fixed winner: each distinct old status that differs from
     the winner's status (NULL equal to NULL), with the winner's arrival time."""

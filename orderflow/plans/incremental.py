@@ -3,9 +3,11 @@ status changes, a date-partitioned refresh of the clean table and per-batch qual
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions import read_date, read_order_ts
@@ -14,11 +16,13 @@ from orderflow.operators import rates as fx
 from orderflow.operators.cleaning import clean_lines, tag_lines
 from orderflow.operators.quality import spend_summary
 from orderflow.operators.reports import spend_by
+from orderflow.operators.rules import first_reason, order_line_rules
 from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw, order_updates, rate_quotes
-from orderflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS, UPDATE_COLUMNS
-from orderflow.session import checkpoint_root, scratch_path
-from orderflow.sources.tables import overwrite, overwrite_partitions, publish, stage, staged_rewrite, table_path
+from orderflow.schemas import CLEAN_COLUMNS, LINE_DAYS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS
+from orderflow.session import scratch_path
+from orderflow.sources.keyed_table import KeyedTable
+from orderflow.sources.tables import overwrite, overwrite_partitions, publish, stage, table_path
 
 LAST_LOADED_BATCH = 300
 #: Last batches of the first and second delivery; the third holds the rest.
@@ -57,20 +61,25 @@ def run_incremental_extract(updates: DataFrame, last_batch: int, out_path: str,
     return updates.sparkSession.read.parquet(mark_path)
 
 
-def run_upsert(target_path: str, changes: DataFrame) -> DataFrame:
-    """Merge ``changes`` into the table at ``target_path`` by order_id + sku, replacing it.
+def lines_by_key(spark: SparkSession, path: str) -> KeyedTable:
+    """Raw order lines stored in buckets of their key, the target of ``run_upsert``."""
+    return KeyedTable(spark, path, RAW_SCHEMA, inc.KEY)
 
-    The merge is staged and copied over the target; running it again with the same changes
-    leaves the table as it is.
+
+def run_upsert(target: KeyedTable, changes: DataFrame) -> DataFrame:
+    """Merge ``changes`` into the target by order_id + sku, in place, and return its rows.
+
+    The target isn't shuffled, for it is stored by key. A crash leaves it as it was, and running
+    the merge again with the same changes does too.
     """
-    return staged_rewrite(changes.sparkSession, target_path, lambda target: inc.upsert(target, changes))
+    return target.replace(inc.upsert(target.read(), changes, winners=stage(inc.key_winners(changes), "key-winners")))
 
 
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw order lines with the update batches merged in by order_id + sku, written as the new
-    ``order_lines_raw`` of a fresh warehouse folder (``run_upsert`` merges into a table in place)."""
-    merged = inc.upsert(order_lines_raw(spark, folder), order_updates(spark, folder))
-    return publish(merged, scratch_path(spark, "upsert"), "order_lines_raw").select(*RAW_COLUMNS)
+    """The raw order lines, stored by key in a fresh warehouse folder, after the update batches were merged into them."""
+    target = lines_by_key(spark, table_path(scratch_path(spark, "upsert"), "order_lines_raw"))
+    target.replace(order_lines_raw(spark, folder))
+    return run_upsert(target, order_updates(spark, folder))
 
 
 def status_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,48 +94,93 @@ def batch_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return inc.batch_quality(updates, rates)
 
 
+def _line_days(spark: SparkSession, raw_path: str) -> KeyedTable:
+    """Index of the lines stored at ``raw_path``: the days that hold a key, with the time of the entry.
+
+    Only a key's latest entries count, so refreshes add to the index and never rewrite it.
+    """
+    return KeyedTable(spark, f"{raw_path.rstrip('/')}.days", LINE_DAYS_SCHEMA, inc.KEY)
+
+
+def _day_entries(lines: DataFrame) -> DataFrame:
+    now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    return lines.where("order_id IS NOT NULL AND sku IS NOT NULL").select(*inc.KEY, read_date(F.col(PARTITION_COL)).alias(RAW_DAY)).distinct().withColumn("indexed_at", now)
+
+
 def write_raw_by_date(raw: DataFrame, raw_path: str) -> None:
-    """Store raw lines by the day their rate date reads as, for refreshes that follow each other."""
+    """Store raw lines by the day their rate date reads as, for refreshes that follow each other,
+    and index the days by line key."""
     overwrite(raw.withColumn(RAW_DAY, read_date(F.col(PARTITION_COL))), raw_path, partition_by=[RAW_DAY])
+    _line_days(raw.sparkSession, raw_path).replace(_day_entries(raw))
 
 
-def run_stored_refresh(spark: SparkSession, target_path: str, raw_path: str, changes: DataFrame) -> DataFrame:
-    """``run_partitioned_refresh`` over raw lines stored by ``write_raw_by_date``; the merged raw
-    lines of the touched dates are stored too, so the next refresh builds on this one."""
-    return run_partitioned_refresh(target_path, spark.read.parquet(raw_path).select(*RAW_COLUMNS), changes, raw_path)
+def _on_days(day: Column, days: Sequence[dt.date | None]) -> Column:
+    """Whether a day is one of ``days``; None stands for NULL. Prunes partitions by that day."""
+    known = day.isin([d for d in days if d is not None])
+    return known | day.isNull() if None in days else known
+
+
+def _days_of(*dates: DataFrame) -> list[dt.date | None]:
+    """The distinct days in one-column tables. There are no more of them than days in a calendar."""
+    return [row[0] for row in reduce(DataFrame.union, dates).distinct().collect()]
 
 
-def run_partitioned_refresh(target_path: str, target_raw: DataFrame, changes: DataFrame, raw_path: str | None = None) -> DataFrame:
+def run_stored_refresh(spark: SparkSession, target_path: str, raw_path: str, changes: DataFrame) -> DataFrame:
+    """``run_partitioned_refresh`` over raw lines stored by ``write_raw_by_date``.
+
+    The index tells which days hold the changed keys, so no other day's lines are read. The merged
+    raw lines of the touched dates are stored too, so the next refresh builds on this one. The
+    index is brought up to date last: a refresh that broke off can simply be run again.
+    """
+    winners = stage(inc.key_winners(changes), "key-winners")
+    index = _line_days(spark, raw_path)
+    entries = index.read().join(winners.select(*inc.KEY), inc.KEY, "left_semi")
+    latest = entries.groupBy(*inc.KEY).agg(F.max("indexed_at").alias("indexed_at"))
+    replaced = stage(entries.join(latest, [*inc.KEY, "indexed_at"]).select(RAW_DAY).distinct(), "replaced-days")
+    # Changes without a key are compared with the lines of their own days.
+    own_days = changes.where("order_id IS NULL OR sku IS NULL").select(read_date(F.col(PARTITION_COL)))
+    days = _days_of(replaced, winners.select(read_date(F.col(f"row.{PARTITION_COL}"))), own_days)
+    lines = spark.read.parquet(raw_path).where(_on_days(F.col(RAW_DAY), days)).select(*RAW_COLUMNS)
+    refreshed = _refresh_dates(target_path, lines, changes, winners, replaced, raw_path)
+    index.append(_day_entries(winners.select("row.*")))
+    return refreshed
+
+
+def run_partitioned_refresh(target_path: str, target_raw: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply ``changes`` to the clean table at ``target_path``, stored by ``fx_reference_date``.
 
     Only partitions of touched dates are rewritten; exact copies always share a rate date, so
     cleaning the merged rows of those dates alone gives the same rows as cleaning everything.
-    A touched date left without clean rows is overwritten with an empty partition. With
-    ``raw_path`` the merged raw lines of those dates replace the stored ones.
+    A touched date left without clean rows is overwritten with an empty partition.
     """
-    spark = target_raw.sparkSession
-    checkpoint_root(spark)
-    date_of = read_date(F.col(PARTITION_COL))
-    winners = inc.key_winners(changes).checkpoint(eager=True)
-    touched = inc.touched_dates(target_raw, changes, date_of, winners=winners).checkpoint(eager=True)
-    merged = inc.upsert(target_raw, changes, winners=winners)
-    in_touched = merged.join(touched, date_of.eqNullSafe(F.col("d")), "left_semi")
-    in_touched = stage(in_touched.select(*RAW_COLUMNS), "touched-lines")
-    fresh = stage(clean_lines(tag_lines(in_touched)).select(*CLEAN_COLUMNS), "touched-clean")
-    _replace_dates(fresh, touched, target_path, PARTITION_COL)
+    winners = stage(inc.key_winners(changes), "key-winners")
+    replaced = target_raw.join(winners.select(*inc.KEY), inc.KEY, "left_semi").select(read_date(F.col(PARTITION_COL)))
+    return _refresh_dates(target_path, target_raw, changes, winners, replaced)
+
+
+def _refresh_dates(target_path: str, lines: DataFrame, changes: DataFrame, winners: DataFrame, replaced: DataFrame, raw_path: str | None = None) -> DataFrame:
+    """Merge the changes into the lines of the days they touch and replace those days' partitions:
+    the clean ones and, with ``raw_path``, the raw ones."""
+    day = read_date(F.col(PARTITION_COL))
+    loose = stage(inc.loose_rows(lines, changes, inc.KEY, RAW_COLUMNS), "keyless-lines")
+    touched = _days_of(replaced, winners.select("row.*").select(day), loose.select(day))
+    merged = inc.upsert(lines.where(_on_days(day, touched)), changes, winners=winners, loose=loose)
+    merged = stage(merged, "touched-lines")
+    # A day keeps a clean line if any of its lines, copies or not, breaks no rule.
+    kept = _days_of(merged.where(first_reason(order_line_rules()).isNull()).select(day))
+    _replace_dates(clean_lines(tag_lines(merged)).select(*CLEAN_COLUMNS), target_path, PARTITION_COL, set(touched) - set(kept))
     if raw_path:
-        _replace_dates(in_touched.withColumn(RAW_DAY, date_of), touched, raw_path, RAW_DAY)
-    return spark.read.parquet(target_path)
+        left = _days_of(merged.select(day))
+        _replace_dates(merged.withColumn(RAW_DAY, day), raw_path, RAW_DAY, set(touched) - set(left))
+    return lines.sparkSession.read.parquet(target_path)
 
 
-def _replace_dates(fresh: DataFrame, touched: DataFrame, path: str, column: str) -> None:
-    """Overwrite the touched dates of a table with fresh rows, and empty those without any."""
+def _replace_dates(fresh: DataFrame, path: str, column: str, emptied: set[dt.date | None]) -> None:
+    """Overwrite the dates of a table that ``fresh`` has rows for, and empty others."""
     overwrite_partitions(fresh, path, column)
-    present = fresh.select(F.col(column).alias("_present")).distinct()
-    emptied = touched.join(present, F.col("d").eqNullSafe(F.col("_present")), "left_anti")
-    empty = fresh.limit(0).drop(column)
-    for row in emptied.collect():
-        name = "__HIVE_DEFAULT_PARTITION__" if row["d"] is None else row["d"].isoformat()
+    empty = fresh.sparkSession.createDataFrame([], fresh.drop(column).schema)
+    for day in emptied:
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={name}")
 
 

@@ -31,6 +31,16 @@ UPDATE_SCHEMA = T.StructType(
     + [T.StructField("batch_id", T.LongType(), True), T.StructField("received_at", T.TimestampType(), True)]
 )
 
+# Which day's stored lines hold an order line's key.
+LINE_DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType(), True),
+        T.StructField("sku", T.StringType(), True),
+        T.StructField("rate_day", T.DateType(), True),
+        T.StructField("indexed_at", T.TimestampType(), True),
+    ]
+)
+
 # Typed clean lines: line_total sits right after unit_price.
 CLEAN_SCHEMA = T.StructType(
     [

@@ -1,4 +1,4 @@
-"""Tables on shared storage: read, overwrite, append, staged rewrite and partition overwrite.
+"""Tables on shared storage: read, overwrite, append and partition overwrite.
 
 Every write names its columns, so a table never depends on column order, and every overwrite
 is a full replacement, so a rerun with the same input gives the same table.
@@ -6,8 +6,7 @@ is a full replacement, so a rerun with the same input gives the same table.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,28 +54,6 @@ def append(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     df.select(*columns).write.mode("append").parquet(path)
 
 
-def staged_rewrite(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace a table with a transform of itself.
-
-    A plan cannot overwrite a path it is still reading, so the result is first written to a
-    staging folder next to the target, then copied over the target. The staging folder is
-    created here and removed here; the target is re-read from its new files.
-    """
-    stage = f"{path.rstrip('/')}.__stage_{uuid.uuid4().hex[:12]}"
-    transform(spark.read.parquet(path)).write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(path)
-    _remove_own_folder(spark, stage)
-    return spark.read.parquet(path)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Rewrite only the partitions of ``partition_col`` present in ``df``; others stay untouched."""
     df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created, through the Hadoop file system of the path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)

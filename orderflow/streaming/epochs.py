@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from orderflow.session import hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
@@ -45,7 +42,7 @@ class EpochTable:
     def epochs(self, spark: SparkSession, before: int | None = None) -> list[int]:
         if not path_exists(spark, self.path):
             return []
-        fs, hpath = _fs(spark, self.path)
+        fs, hpath = hadoop_path(spark, self.path)
         out = []
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()

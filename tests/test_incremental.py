@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from orderflow.operators import incremental as inc
-from orderflow.plans.incremental import run_incremental_extract, run_partitioned_refresh, run_stored_refresh, write_partitioned_clean, write_raw_by_date
+from orderflow.plans.incremental import lines_by_key, run_incremental_extract, run_partitioned_refresh, run_stored_refresh, run_upsert, write_partitioned_clean, write_raw_by_date
 from orderflow.schemas import RAW_COLUMNS, UPDATE_COLUMNS, UPDATE_SCHEMA
 from tests.compare import data_dir
 from tests.rows import line, raw_df
@@ -121,12 +121,45 @@ def test_refreshes_follow_each_other(spark, workdir):
     assert all(_files(clean).get(p) == at for p, at in before.items() if "2025-01-02" in p)
 
 
-def test_upsert_job_rewrites_in_place_and_reruns_unchanged(spark, workdir):
-    from orderflow.plans.incremental import run_upsert
+def test_refresh_reads_only_the_days_that_hold_changed_keys(spark, workdir):
+    days = [f"2025-01-0{n}" for n in range(1, 6)]
+    raw = raw_df(spark, [line(order_id=f"L{n}", fx_reference_date=day) for n, day in enumerate(days)] + [line(order_id="L0", fx_reference_date=None)])
+    clean, stored = f"{workdir}/clean", f"{workdir}/raw"
+    write_partitioned_clean(raw, clean)
+    write_raw_by_date(raw, stored)
+    run_stored_refresh(spark, clean, stored, _upd(spark, [(line(order_id="L1", fx_reference_date=days[2], qty="3"), 1, 0)]))
+    # A day that can't be read any more stops nothing, as long as no changed key lies in it.
+    for day in (days[1], days[3]):
+        for name in os.listdir(f"{stored}/rate_day={day}"):
+            with open(f"{stored}/rate_day={day}/{name}", "wb") as file:
+                file.write(b"unreadable")
+    changes = [(line(order_id="L1", fx_reference_date=days[4], qty="1"), 2, 0), (line(order_id="L0", fx_reference_date=days[0], qty="3"), 2, 0)]
+    for _ in range(2):
+        out = run_stored_refresh(spark, clean, stored, _upd(spark, changes))
+        assert sorted((r["order_id"], str(r["fx_reference_date"]), r["qty"]) for r in out.collect()) == [
+            ("L0", days[0], 3), ("L1", days[4], 1), ("L2", days[2], 2), ("L3", days[3], 2), ("L4", days[4], 2),
+        ]
+
 
-    target = f"{workdir}/order_lines_raw.parquet"
-    raw_df(spark, [line(order_id="A"), line(order_id="B")]).write.parquet(target)
+def test_upsert_job_rewrites_in_place_and_reruns_unchanged(spark, workdir):
+    target = lines_by_key(spark, f"{workdir}/order_lines_raw.parquet")
+    target.replace(raw_df(spark, [line(order_id="A"), line(order_id="B")]))
     changes = _upd(spark, [(line(order_id="A", status="refunded"), 1, 0)])
     once = _ms(run_upsert(target, changes).collect())
     assert once[tuple(line(order_id="A", status="refunded"))] == 1 and sum(once.values()) == 2
-    assert _ms(run_upsert(target, changes).collect()) == once
+    assert _ms(run_upsert(target, changes).collect()) == once == _ms(target.read().collect())
+
+
+def test_upsert_does_not_shuffle_its_target(spark, workdir):
+    target = lines_by_key(spark, f"{workdir}/lines")
+    target.replace(raw_df(spark, [line(order_id=f"A{n}") for n in range(50)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        winners = inc.key_winners(_upd(spark, [(line(order_id="A1", qty="1"), 1, 0)]))
+        kept = target.read().join(winners.select(*inc.KEY), inc.KEY, "left_anti")
+            plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    left = plan[: plan.index("FileScan parquet")]
+    assert "SortMergeJoin" in left and "Exchange" not in left and "Bucketed: true" in plan
+    assert kept.count() == 49

@@ -3,7 +3,9 @@ import os
 from pyspark.sql import functions as F
 
 from orderflow.operators.rules import delete_where, empty_like
-from orderflow.sources.tables import append, overwrite, overwrite_partitions, read_table, staged_rewrite, table_path
+from orderflow.schemas import RAW_SCHEMA
+from orderflow.sources.keyed_table import KeyedTable
+from orderflow.sources.tables import append, overwrite, overwrite_partitions, read_table, table_path
 from tests.rows import line, raw_df
 
 
@@ -19,12 +21,21 @@ def test_overwrite_then_append_by_name(spark, workdir):
     assert read_table(spark, workdir, "orders_quarantine").count() == 2
 
 
-def test_staged_rewrite_replaces_table_and_removes_stage(spark, workdir):
-    path = f"{workdir}/orders_clean"
-    overwrite(raw_df(spark, [line(), line(order_id="B")]), path)
-    out = staged_rewrite(spark, path, lambda df: df.filter(F.col("order_id") == "B"))
-    assert [r["order_id"] for r in out.collect()] == ["B"]
-    assert [d for d in os.listdir(workdir) if "__stage_" in d] == []
+def test_keyed_table_is_replaced_by_itself_and_survives_a_broken_write(spark, workdir):
+    table = KeyedTable(spark, f"{workdir}/it's/lines", RAW_SCHEMA, ["order_id", "sku"], buckets=4)
+    assert table.read().count() == 0
+    table.replace(raw_df(spark, [line(), line(order_id="B"), line(order_id="B"), line(order_id="C", sku=None)]))
+    out = table.replace(table.read().where(F.col("order_id") == "B"))
+    assert [r["order_id"] for r in out.collect()] == ["B", "B"]
+    # A write that broke off has files but no mark of completion.
+    raw_df(spark, [line(order_id="half")]).write.parquet(f"{table.path}/version=3")
+    os.remove(f"{table.path}/version=3/_SUCCESS")
+    assert {r["order_id"] for r in table.read().collect()} == {"B"}
+    table.append(raw_df(spark, [line(order_id="D")]))
+    assert sorted(r["order_id"] for r in table.read().collect()) == ["B", "B", "D"]
+    again = KeyedTable(spark, table.path, RAW_SCHEMA, ["order_id", "sku"], buckets=4)
+    assert [r["order_id"] for r in again.replace(raw_df(spark, [line(order_id="E")])).collect()] == ["E"]
+    assert os.path.exists(f"{table.path}/version=4/_SUCCESS")
 
 
 def test_partition_overwrite_keeps_other_partitions(spark, workdir):
