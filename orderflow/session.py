@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk, whatever the session's own setting."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB_STATE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The file system that holds ``path`` and the path as it takes it."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +15,8 @@ from orderflow.operators.dedup import expand_range
 from orderflow.operators.rules import DUPLICATE_ROW, first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
 from orderflow.schemas import CLEAN_SCHEMA, QUARANTINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS
-from orderflow.operators.membership import mark_seen
+from orderflow.session import rocksdb_state
+from orderflow.sources.tables import stage
 from orderflow.streaming.epochs import EpochTable
 
 STREAM_CLEAN_SCHEMA = T.StructType(
@@ -21,15 +25,6 @@ STREAM_CLEAN_SCHEMA = T.StructType(
 )
 
 
-def _start(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
-    return (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 # Redelivered exact copies ------------------------------------------------------------------
 
 def start_dedup_updates(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -40,7 +35,8 @@ def start_dedup_updates(stream: DataFrame, out_path: str, checkpoint: str) -> St
     """
     distinct = stream.select(*UPDATE_COLUMNS).dropDuplicates()
     sink = distinct.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    return sink.trigger(availableNow=True).start()
+    with rocksdb_state(stream.sparkSession):
+        return sink.trigger(availableNow=True).start()
 
 
 # Cleaning as batches arrive ----------------------------------------------------------------
@@ -50,31 +46,53 @@ class CleanStreamTables:
         root = root.rstrip("/")
         self.clean = EpochTable(f"{root}/orders_clean", STREAM_CLEAN_SCHEMA)
         self.quarantine = EpochTable(f"{root}/orders_quarantine", QUARANTINE_SCHEMA)
-        self.seen = EpochTable(f"{root}/_seen_rows", RAW_SCHEMA)
 
 
-def clean_batch(batch: DataFrame, epoch: int, tables: CleanStreamTables) -> None:
-    """Clean one batch. The first arrival of a distinct 14-column row goes through the rules;
+def _batch_copies(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of one task with their copies and first arrival, from rows or from such counts."""
+    counted = None
+    for part in parts:
+        rows = pa.Table.from_batches([part])
+        rows = rows if counted is None else pa.concat_tables([counted, rows])
+        counted = rows.group_by(RAW_COLUMNS, use_threads=False).aggregate([("copies", "sum"), ("received_at", "min"), ("batch_id", "min")])
+        counted = counted.rename_columns([*RAW_COLUMNS, "copies", "received_at", "batch_id"])
+    if counted is not None:
+        yield from counted.to_batches()
+
+
+def count_copies(stream: DataFrame) -> DataFrame:
+    """For each batch, its distinct 14-column rows with its ``copies`` of them and all that ``arrived`` so far.
+
+    Copies are counted within tasks first, so a hot row costs little to move, and then once more
+    where its counts meet. What has arrived is keyed state. Batches are told apart by their start time.
+    """
+    kinds = T.StructType([*RAW_SCHEMA, T.StructField("copies", T.LongType()), T.StructField("received_at", T.TimestampType()), T.StructField("batch_id", T.LongType())])
+    rows = stream.select(*RAW_COLUMNS, F.lit(1).cast("long").alias("copies"), "received_at", "batch_id")
+    counted = rows.mapInArrow(_batch_copies, kinds).repartition(*RAW_COLUMNS).mapInArrow(_batch_copies, kinds).withColumn("began", F.current_timestamp())
+    own = F.max(F.struct("began", "copies", "received_at", "batch_id")).alias("own")
+    return counted.groupBy(*RAW_COLUMNS).agg(F.sum("copies").alias("arrived"), own).select(*RAW_COLUMNS, "arrived", "own.copies", "own.received_at", "own.batch_id")
+
+
+def clean_batch(counted: DataFrame, epoch: int, tables: CleanStreamTables) -> None:
+    """Clean one batch of counted rows. The first arrival of a distinct row goes through the rules;
     every other copy, in this batch or a later one, is a ``duplicate row``."""
-    spark = batch.sparkSession
-    groups = batch.groupBy(*RAW_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("received_at", "batch_id")).alias("_first"),
-    )
-    groups = mark_seen(groups, tables.seen.read(spark, before=epoch), RAW_COLUMNS).persist()
-    fresh = groups.filter(~F.col("_seen")).withColumn(REASON, first_reason(order_line_rules()))
-    clean = fresh.filter(F.col(REASON).isNull()).select(
-        *typed_columns(), F.col("_first.batch_id").alias("batch_id"), F.col("_first.received_at").alias("received_at")
-    )
-    extra = groups.select(*RAW_COLUMNS, F.when(F.col("_seen"), F.col("copies")).otherwise(F.col("copies") - 1).alias("_dups"))
+    counted = stage(counted, "counted-copies")
+    fresh = counted.filter("arrived = copies").withColumn(REASON, first_reason(order_line_rules()))
+    clean = fresh.filter(F.col(REASON).isNull()).select(*typed_columns(), "batch_id", "received_at")
+    extra = counted.select(*RAW_COLUMNS, F.when(F.col("arrived") > F.col("copies"), F.col("copies")).otherwise(F.col("copies") - 1).alias("_dups"))
     dups = expand_range(extra, F.lit(1), F.col("_dups"), "_n").select(*RAW_COLUMNS, F.lit(DUPLICATE_ROW).alias(REASON))
     ruled = fresh.filter(F.col(REASON).isNotNull()).select(*RAW_COLUMNS, REASON)
     tables.clean.write(clean, epoch)
     tables.quarantine.write(dups.unionByName(ruled), epoch)
-    tables.seen.write(fresh.select(*RAW_COLUMNS), epoch)
-    groups.unpersist()
 
 
 def start_clean_updates(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Append clean lines and quarantined rows under ``root`` as batches arrive.
+
+    What has arrived is keyed state in the checkpoint: a batch looks up its own rows there and reads
+    nothing that earlier batches wrote. A replayed batch finds the state as it was and rewrites its output.
+    """
     tables = CleanStreamTables(root)
-    return _start(stream, lambda df, epoch: clean_batch(df, epoch, tables), checkpoint)
+    with rocksdb_state(stream.sparkSession):
+        handler = count_copies(stream).writeStream.foreachBatch(lambda df, epoch: clean_batch(df, epoch, tables))
+        return handler.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

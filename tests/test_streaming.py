@@ -67,6 +67,24 @@ def test_clean_stream_survives_restart_and_replay(spark, workdir):
     assert got.count() + q == spark.read.parquet(src).count()
 
 
+def test_clean_stream_reads_nothing_of_earlier_batches(spark, workdir):
+    source = pq.read_table(f"{data_dir('sf0.001')}/order_updates.parquet").sort_by("received_at").slice(0, 40)
+    _land([source], workdir, "order_updates")
+    root, ckpt = f"{workdir}/clean", f"{workdir}/ckpt"
+
+    def run():
+        _run(updates.start_clean_updates(stream_table(spark, workdir, "order_updates", UPDATE_SCHEMA), root, ckpt))
+
+    run()
+    # The tables may be moved away between batches: all that a batch needs is stream state.
+    os.rename(root, f"{workdir}/earlier")
+    _land([source, source.slice(0, 10)], workdir, "order_updates", first=1)
+    run()
+    tables = updates.CleanStreamTables(root)
+    assert tables.clean.read(spark).count() == 0
+    assert Counter(r["reject_reason"] for r in tables.quarantine.read(spark).collect()) == {"duplicate row": 50}
+
+
 def test_dedup_stream_emits_each_row_once(spark, workdir):
     src = f"{data_dir('odd')}/order_updates.parquet"
     _land(_pieces(src, "received_at", 3), workdir, "order_updates")
