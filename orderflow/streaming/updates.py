@@ -53,7 +53,7 @@ def _batch_copies(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counted = None
     for part in parts:
         rows = pa.Table.from_batches([part])
-        rows = rows if counted is None else pa.concat_tables([counted, rows])
+        rows = rows if counted is None else pa.concat_tables([counted, rows], promote_options="default")
         counted = rows.group_by(RAW_COLUMNS, use_threads=False).aggregate([("copies", "sum"), ("received_at", "min"), ("batch_id", "min")])
         counted = counted.rename_columns([*RAW_COLUMNS, "copies", "received_at", "batch_id"])
     if counted is not None:

@@ -79,7 +79,11 @@ def test_clean_stream_reads_nothing_of_earlier_batches(spark, workdir):
     # The tables may be moved away between batches: all that a batch needs is stream state.
     os.rename(root, f"{workdir}/earlier")
     _land([source, source.slice(0, 10)], workdir, "order_updates", first=1)
-    run()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        run()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     tables = updates.CleanStreamTables(root)
     assert tables.clean.read(spark).count() == 0
     assert Counter(r["reject_reason"] for r in tables.quarantine.read(spark).collect()) == {"duplicate row": 50}
