@@ -122,15 +122,59 @@ def build_fx_rates(clean: DataFrame, quotes: DataFrame, as_of=None, base: str =
     return rate_table(needed_dates(clean), quotes, as_of, base, symbols)
 
 
+def calendar(quotes: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Every day from start to end for each currency that occurs."""
+    days = F.explode(F.sequence(F.to_date(F.lit(str(start))), F.to_date(F.lit(str(end)))))
+    return quotes.select("currency").distinct().select("currency", days.alias("fx_date"))
+
+
 def dense_asof_calendar(quotes: DataFrame, start: str | dt.date, end: str | dt.date, base: str = BASE) -> DataFrame:
     """One row per calendar day in [start, end] and per quoted currency with a quote on or
     before that day: the rate and the business day (``rate_date``) it comes from."""
     cur = current_quotes(quotes, None, base)
-    days = cur.select("currency").distinct().select(
-        "currency",
-        F.explode(F.sequence(F.to_date(F.lit(str(start))), F.to_date(F.lit(str(end))))).alias("fx_date"),
+    return asof_lookup(calendar(cur, start, end), cur).where(F.col("rate_to_eur").isNotNull())
+
+
+def rate_history(needed: DataFrame, quotes: DataFrame, base: str = BASE) -> DataFrame:
+    """What each needed (fx_date, currency) was known to be worth, from when (``valid_from``) until
+    when (``valid_to``, NULL if it still holds): the as-of rate and its ``rate_date``.
+
+    Dates between two business days share their history, so it is swept once for each quoted day: in
+    the order of publishing, the quote of the latest day so far counts, in its latest version. A
+    currency has at most one quoted day per calendar day, however many lines need a rate.
+    """
+    usable = usable_quotes(quotes, None, base)
+    quoted = usable.groupBy("currency").agg(F.collect_set("quote_date").alias("days"))
+    later = F.explode(F.filter("days", lambda day: day >= F.col("quote_date"))).alias("day")
+    spread = usable.join(quoted, "currency").select("currency", later, "published_at", F.struct("quote_date", "published_at", "rate").alias("quote"))
+    sweep = Window.partitionBy("currency", "day").orderBy("published_at")
+    so_far = F.max("quote").over(sweep.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    known = spread.select("currency", "day", "published_at", so_far.alias("quote")).distinct()
+    known = known.select("currency", "day", F.col("published_at").alias("valid_from"), F.struct("quote.rate", "quote.quote_date").alias("known"))
+    steps = Window.partitionBy("currency", "day").orderBy("valid_from")
+    changed = known.withColumn("before", F.lag("known").over(steps)).where(~F.col("known").eqNullSafe(F.col("before")))
+    periods = changed.withColumn("valid_to", F.lead("valid_from").over(steps))
+    own_day = asof_lookup(needed, usable.select("quote_date", "currency", "rate").dropDuplicates(["quote_date", "currency"]))
+    return own_day.select("fx_date", "currency", F.col("rate_date").alias("day")).join(periods, ["currency", "day"]).select(
+        "fx_date", "currency", F.col("known.rate").alias("rate_to_eur"), F.col("known.quote_date").alias("rate_date"), "valid_from", "valid_to"
     )
-    return asof_lookup(days, cur).where(F.col("rate_to_eur").isNotNull())
+
+
+def rates_by_run(dates: DataFrame, quotes: DataFrame, first: dt.date, last: dt.date, hour: int, base: str = BASE, symbols: Sequence[str] = DEFAULT_SYMBOLS) -> DataFrame:
+    """``rate_table`` for a run at ``hour`` o'clock UTC on each day from first to last (``run_date``),
+    with the quotes known then. One plan, whatever the number of days."""
+    wanted = dates.select("fx_date", F.explode(F.array(*[F.lit(s) for s in symbols])).alias("currency"))
+
+    def first_run(time: Column) -> Column:
+        """The day of the first run at or after a time."""
+        return F.date_from_unix_date(F.ceil((F.unix_micros(time) - hour * 3_600_000_000) / 86_400_000_000).cast("int"))
+
+    begins = F.greatest(F.lit(first), first_run(F.col("valid_from")))
+    ends = F.least(F.lit(last), F.date_sub(first_run(F.col("valid_to")), 1))
+    runs = F.explode(F.when(begins <= ends, F.sequence(begins, ends))).alias("run_date")
+    looked = rate_history(wanted, quotes, base).select("fx_date", "currency", "rate_to_eur", runs)
+    always = dates.select("fx_date", F.lit(base).alias("currency"), F.lit(1.0).alias("rate_to_eur"), F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date"))
+    return looked.unionByName(always)
 
 
 def sized_for_join(rates: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from orderflow.functions import read_date, read_order_ts
 from orderflow.operators import incremental as inc
 from orderflow.operators import rates as fx
 from orderflow.operators.cleaning import clean_lines, tag_lines
+from orderflow.operators.key_changes import batch_keys, month_changes
 from orderflow.operators.quality import spend_summary
 from orderflow.operators.reports import spend_by
 from orderflow.operators.rules import first_reason, order_line_rules
@@ -107,6 +108,17 @@ def _day_entries(lines: DataFrame) -> DataFrame:
     return lines.where("order_id IS NOT NULL AND sku IS NOT NULL").select(*inc.KEY, read_date(F.col(PARTITION_COL)).alias(RAW_DAY)).distinct().withColumn("indexed_at", now)
 
 
+def run_key_summary(updates: DataFrame, summary_path: str) -> DataFrame:
+    """Add the key summaries of newly delivered batches to ``summary_path`` and compare all months."""
+    batch_keys(updates).write.mode("append").parquet(summary_path)
+    return month_changes(updates.sparkSession.read.parquet(summary_path))
+
+
+def delivered_key_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated new, repeated and lost keys of the updates of each month against the month before."""
+    return run_key_summary(order_updates(spark, folder), table_path(scratch_path(spark, "delivered-keys"), "batch_keys"))
+
+
 def write_raw_by_date(raw: DataFrame, raw_path: str) -> None:
     """Store raw lines by the day their rate date reads as, for refreshes that follow each other,
     and index the days by line key."""

@@ -10,7 +10,6 @@ rate table is materialised and size-checked before it is broadcast.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,8 @@ from orderflow.sources.tables import overwrite, publish, read_table, stage, tabl
 
 RESTATEMENT_AS_OF = "2025-12-30 07:00:00"
 BACKFILL_FIRST, BACKFILL_LAST = dt.date(2025, 12, 1), dt.date(2025, 12, 31)
+#: Hour (UTC) of the daily refresh.
+REFRESH_HOUR = 7
 ASOF_START = "2025-01-01"
 ASOF_END = "2026-01-04"
 #: Columns of clean lines that conversion, EUR reports and their checks read.
@@ -74,6 +75,14 @@ def rates_asof(spark: SparkSession, folder: str) -> DataFrame:
     return fx.dense_asof_calendar(rate_quotes(spark, folder), ASOF_START, ASOF_END)
 
 
+def rate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each day's rate with the period in which it was the known one, written as ``rate_history``."""
+    quotes = rate_quotes(spark, folder)
+    usable = fx.usable_quotes(quotes)
+    history = fx.rate_history(fx.calendar(usable, ASOF_START, ASOF_END), quotes)
+    return publish(history, scratch_path(spark, "rates"), "rate_history")
+
+
 def current_rate_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Current usable quote per quote date and currency, after corrections and redeliveries."""
     return fx.current_quotes_with_versions(rate_quotes(spark, folder)).select(
@@ -176,10 +185,9 @@ def backfill_quality_reports(spark: SparkSession, folder: str, first: dt.date =
     clean = _clean_once(spark, folder)
     quotes = rate_quotes(spark, folder)
     dates = stage(clean.select(F.col("fx_reference_date").alias("fx_date")).where(F.col("fx_date").isNotNull()).distinct(), "rate-dates")
-    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
-    known = [fx.rate_table(dates, quotes, f"{day} 07:00:00").withColumn("run_date", F.lit(day)) for day in days]
-    rates = stage(reduce(DataFrame.unionByName, known), "rates-by-day")
-    return quality.reports_by_day(clean, rates, spark.createDataFrame([(day,) for day in days], "run_date date"))
+    rates = stage(fx.rates_by_run(dates, quotes, first, last, REFRESH_HOUR), "rates-by-day")
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date"))
+    return quality.reports_by_day(clean, rates, days)
 
 
 def order_totals_eur(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,6 +296,16 @@ _CONV = (
 _BASE = f"WITH {_TAGGED}, {_rates_cte()}, {_CONV} "
 
 BUILD_FX_RATES_SQL = f"WITH {_TAGGED}, {_rates_cte()} SELECT * FROM rates"
+RATE_HISTORY_SQL = (
+    "WITH q AS (SELECT DISTINCT currency, quote_date, published_at, rate FROM rate_quotes WHERE base = 'EUR' AND rate > 0), "
+    f"days AS (SELECT CAST(d AS DATE) AS fx_date FROM generate_series(DATE '{ASOF_START}', DATE '{ASOF_END}', INTERVAL 1 DAY) t(d)), "
+    "known AS (SELECT DISTINCT fx_date, currency, published_at, max((quote_date, published_at, rate)) OVER "
+    "(PARTITION BY fx_date, currency ORDER BY published_at RANGE UNBOUNDED PRECEDING) AS k FROM days JOIN q ON quote_date <= fx_date), "
+    "steps AS (SELECT *, lag((k[1], k[3])) OVER w AS before FROM known WINDOW w AS (PARTITION BY fx_date, currency ORDER BY published_at)) "
+    "SELECT fx_date, currency, k[3] AS rate_to_eur, k[1] AS rate_date, published_at AS valid_from, "
+    "lead(published_at) OVER (PARTITION BY fx_date, currency ORDER BY published_at) AS valid_to "
+    "FROM steps WHERE before IS DISTINCT FROM (k[1], k[3])"
+)
 CONVERT_TO_EUR_SQL = _BASE + "SELECT * FROM conv"
 CUSTOMER_SPEND_EUR_SQL = (
     _BASE + f"SELECT customer_id, {q.round2('sum(amount_eur)')} AS total_spend_eur FROM conv "

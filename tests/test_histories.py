@@ -67,3 +67,50 @@ def test_daily_reports_equal_single_ones(spark, sf001):
         want = reports.quality.quality_report(clean, rates, spend, reports.reports.revenue_above(converted), day).first()
         assert all(got[day][c] == want[c] for c in want.asDict())
         assert abs(got[day]["grand_total_eur"] - spend_summary(spend).first()["grand_total_eur"]) < 0.05
+
+
+def test_rate_history_of_made_up_quotes(spark):
+    def at(day, hour=12):
+        return dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+
+    def day(number):
+        return dt.date(2026, 3, number)
+
+    quotes = [
+        (day(2), "EUR", "RON", 5.0, at(2)), (day(2), "EUR", "RON", 5.0, at(2)), (day(2), "EUR", "RON", 5.0, at(3)),
+        (day(4), "EUR", "RON", 0.0, at(4)), (day(4), "EUR", "RON", 5.4, at(9)),
+        (day(5), "EUR", "RON", 5.5, at(5)), (day(2), "EUR", "RON", 5.1, at(6)),
+    ]
+    needed = spark.createDataFrame([(day(n), "RON") for n in (1, 3, 4, 20)], "fx_date date, currency string")
+    table = spark.createDataFrame(quotes, "quote_date date, base string, currency string, rate double, published_at timestamp")
+    got = {(r["fx_date"].day, r["rate_to_eur"], r["rate_date"].day, r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in fx.rate_history(needed, table).collect()}
+    # The quote of the 4th comes late: by then the 20th already goes by that of the 5th.
+    assert got == {(3, 5.0, 2, 2, 6), (3, 5.1, 2, 6, None), (4, 5.0, 2, 2, 6), (4, 5.1, 2, 6, 9), (4, 5.4, 4, 9, None), (20, 5.0, 2, 2, 5), (20, 5.5, 5, 5, None)}
+    runs = fx.rates_by_run(needed.where("day(fx_date) = 4").select("fx_date"), table, day(1), day(10), 12)
+    rates = {r["run_date"].day: r["rate_to_eur"] for r in runs.where("currency = 'RON'").collect()}
+    assert rates == {2: 5.0, 3: 5.0, 4: 5.0, 5: 5.0, 6: 5.1, 7: 5.1, 8: 5.1, 9: 5.4, 10: 5.4}
+    assert runs.where("currency = 'EUR'").count() == 10
+
+
+def test_open_rates_are_the_current_ones(spark, sf001):
+    now = reports.rate_history(spark, sf001).where("valid_to IS NULL").select("fx_date", "currency", "rate_to_eur", "rate_date")
+    assert Counter(map(tuple, now.collect())) == Counter(map(tuple, reports.rates_asof(spark, sf001).select(now.columns).collect()))
+
+
+def test_key_changes_from_stored_summaries(spark, workdir):
+    from orderflow.plans.incremental import run_key_summary
+
+    def delivery(month, batch, orders):
+        return [(*line(order_id=f"O{n}", sku=None if n % 2 else "", customer_id=str(n % 7)), batch, dt.datetime(2026, month, 5)) for n in orders]
+
+    first = delivery(1, 1, range(300)) + delivery(1, 2, range(200, 400))
+    run_key_summary(spark.createDataFrame(first, UPDATE_SCHEMA), f"{workdir}/keys")
+    # The earlier rows are gone; only their summaries are left.
+    later = delivery(2, 3, range(100, 450)) + delivery(4, 4, range(10))
+    got = {(r["month"].month, r["candidate"]): tuple(r)[2:] for r in run_key_summary(spark.createDataFrame(later, UPDATE_SCHEMA), f"{workdir}/keys").collect()}
+    assert len(got) == 15
+    assert got[1, "order_id"] == (500, 400, 400, 0, 0)
+    assert got[2, "order_id"] == (350, 350, 50, 300, 100)
+    assert got[4, "order_id"] == (10, 10, 10, 0, 0)
+    assert got[2, "sku"] == (350, 1, 0, 1, 0) and got[2, "order_id+sku"] == (350, 175, 25, 150, 50)
+    assert got[2, "customer_id"] == (350, 7, 0, 7, 0)
