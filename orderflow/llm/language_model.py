@@ -1,300 +1,152 @@
-"""Text likelihood by smoothed word pairs, and by spelling where a word is new.
-
-A word's probability after another is that of the pair, if it was seen at least LEAST_PAIRS times,
-plus the weight that discounting frees in that context times the word's own probability. The log
-of this is a sum of a value for each word and a gain for each pair, so texts are scored by joining
-their words and pairs to tables of these. The tables grow with the corpus; only their most frequent
-rows are also held in every task, so that no row of a join has many partners.
-
-Unseen words share the weight that discounting frees among all words, by an automaton over their
-letters. Its states are smoothed n-grams: an arc reads a letter and adds its log probability, and a
-state without an arc for the letter adds its backoff weight and fails over to the shorter context.
+"""Text likelihood by a weighted backoff automaton over words.
+
+A state is the word just read. An arc reads a next word that was seen there and adds its smoothed log
+probability. For any other word, the state adds its backoff weight and fails over to the start
+state, which has an arc for every word. A pair's probability is (n + PRIOR * p) / (m + PRIOR) for n
+occurrences of the pair, m of its first word, and p for the second word on its own.
+
+The automaton grows with the corpus, and no task ever holds it whole. Texts are dealt into groups.
+Each group asks for the words and pairs that it holds, as sorted hashes packed into a few bytes each;
+the hashes are counted where they meet, and the counts go back in the same order. With them a group
+has the states and arcs of its own texts, and traverses these from left to right. Since
+the state after a word is that word, all steps are looked up at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import log10
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.word_pieces import slices
 from orderflow.llm.words import split_words, word_hashes
-from orderflow.session import scratch_path
-
-#: Share of all tokens from which words and pairs are looked up in the task rather than joined.
-COUNTED_SHARE = 2e-6
-#: Times that a pair of words must occur to count as one.
-LEAST_PAIRS = 2
-#: Share of all letter n-grams of an order from which one is kept.
-SPELLING_SHARE = 5e-6
-SPELLING_ORDER = 6
-#: Longer words are always spelled and joined, which bounds the size of the shared word lists.
-LONGEST_WORD = 64
-#: Stands before and after each sequence.
-BOUNDARY = 0
-_BYTE_BITS = 8
-#: Bits by which the hash of a pair's first word is turned before the second one's is added.
-_TURN = 17
-_DISCOUNT = 0.5
-
-
-class BackoffAutomaton:
-    """States and arcs from n-gram counts; `outcomes` is the number of possible symbols."""
-
-    def __init__(self, grams: dict[tuple[int, ...], int], order: int, outcomes: int):
-        self.width = outcomes
-        following: dict[tuple[int, ...], list[tuple[int, int]]] = {(): []}
-        for gram, count in grams.items():
-            following.setdefault(gram[:-1], []).append((gram[-1], count))
-        total = sum(count for _, count in following[()]) or 1
-        # A context that was itself left out has no state.
-        contexts = [c for c in sorted(following, key=len) if not c or c in grams]
-        states = {context: i for i, context in enumerate(contexts)}
-        chance: dict[tuple[int, ...], float] = {}
-        left: dict[tuple[int, ...], float] = {}
-
-        def probability(context: tuple[int, ...], symbol: int) -> float:
-            weight = 1.0
-            while context + (symbol,) not in chance:
-                weight *= left.get(context, 1.0)
-                if not context:
-                    return weight / outcomes
-                context = context[1:]
-            return weight * chance[context + (symbol,)]
-
-        for context in contexts:
-            seen = grams[context] if context else total
-            left[context] = 1 - sum(count - _DISCOUNT for _, count in following[context]) / seen
-            for symbol, count in following[context]:
-                below = probability(context[1:], symbol) if context else 1 / outcomes
-                chance[context + (symbol,)] = (count - _DISCOUNT) / seen + left[context] * below
-
-        def state(history: tuple[int, ...]) -> int:
-            history = history[max(0, len(history) - order + 1) :]
-            while history not in states:
-                history = history[1:]
-            return states[history]
-
-        self.arcs = {states[c] * outcomes + s: (log10(chance[c + (s,)]), state(c + (s,))) for c in contexts for s, _ in following[c]}
-        self.failures = [(log10(max(left[c], 1e-12)), state(c[1:]) if c else -1) for c in contexts]
-        self.start = state((BOUNDARY,))
-
-    def score(self, symbols: list[int]) -> float:
-        """Log10 probability of a sequence that ends with the boundary."""
-        arcs, failures, width = self.arcs, self.failures, self.width
-        state, total = self.start, 0.0
-        for symbol in symbols:
-            while (arc := arcs.get(state * width + symbol)) is None:
-                weight, state = failures[state]
-                total += weight
-                if state < 0:
-                    arc = -log10(width), 0
-                    break
-            total += arc[0]
-            state = arc[1]
-        return total
-
 
-def gram_counts(stream: np.ndarray, order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Packed n-grams of all orders up to `order`, and their counts.
-
-    The stream starts with a boundary and has one after each sequence. An n-gram holds boundaries
-    at its ends only. The order stands above the symbols in the packed number.
-    """
-    symbols = stream.astype(np.int64)
-    keys, amounts, packed, usable = [], [], symbols, np.ones(len(symbols), bool)
-    for size in range(1, order + 1):
-        if size > 1:
-            usable = usable[:-1] & ((symbols[size - 2 : -1] != BOUNDARY) if size > 2 else True)
-            packed = packed[:-1] << bits | symbols[size - 1 :]
-        ends = np.flatnonzero(usable) + size - 1
-        ends = ends[ends > 0]  # the boundary before the first sequence isn't read
-        found, counts = np.unique(packed[ends - size + 1] | size << bits * order, return_counts=True)
-        keys.append(found)
-        amounts.append(counts)
-    return np.concatenate(keys), np.concatenate(amounts)
-
-
-def _kept_grams(counted: DataFrame, order: int, bits: int) -> dict[tuple[int, ...], int]:
-    """N-grams that reach SPELLING_SHARE of their order: at most 1 / SPELLING_SHARE for each order."""
-    summed = counted.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("size", F.shiftright("gram", bits * order)).checkpoint()
-    totals = summed.groupBy("size").agg((F.sum("n") * SPELLING_SHARE).alias("least"))
-    rows = summed.join(F.broadcast(totals), "size").where("n >= least").select("gram", "size", "n").collect()
-    return {tuple(r["gram"] >> bits * i & (1 << bits) - 1 for i in reversed(range(r["size"]))): r["n"] for r in rows}
-
-
-@dataclass
-class TextModel:
-    """The most frequent words and pairs with their values, the spelling automaton and corpus totals."""
-
-    spelling: BackoffAutomaton
-    common: pa.Array
-    common_counts: np.ndarray
-    common_values: np.ndarray
-    #: Sorted keys of pairs, and their gains.
-    pairs: np.ndarray
-    gains: np.ndarray
-    tokens: int
-    distinct: int
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """(word, key, n) over all texts; key is the word's hash. The empty word is the end of a text."""
+#: Occurrences of a word from which what follows it counts for more than the words' own frequencies.
+PRIOR = 1_000
+#: Bytes of text in a group, and tokens asked for in a bucket of hashes, on average.
+GROUP_BYTES, BUCKET_TOKENS = 16_000_000, 4_000_000
+#: Low bits that the hash of a pair does without.
+_PAIR_CUT = 8
+_MIX, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
+_REPLY = "group long, bucket long, words binary, pairs binary"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest one takes, after a byte that tells how many."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    width = data[0]
+    wide = np.zeros(((len(data) - 1) // width, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, width)
+    return wide.view("<u8")[:, 0]
+
+
+class TextGroup:
+    """The texts of a group as states: each token's word and pair, by place among the sorted distinct hashes."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        codes, words, starts = split_words(texts)
+        # The empty word ends each text, and is the state in which the next one starts.
+        end = len(words)
+        hashes = word_hashes(pa.concat_arrays([words.cast(pa.string()), pa.array([""])]))
+        self.sizes = np.diff(starts) + 1
+        self.owner = np.repeat(np.arange(len(texts)), self.sizes)
+        tokens = np.insert(codes.astype(np.int64), starts[1:], end)
+        before = np.append(end, tokens[:-1])
+        pairs = (hashes[before] * _MIX) ^ hashes[tokens]
+        pairs = (pairs ^ (pairs >> _TURN)) * _MIX >> np.uint64(_PAIR_CUT)
+        self.words, places = np.unique(hashes, return_inverse=True)
+        self.word, self.before = places[tokens], places[before]
+        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
+
+    def questions(self, learnt: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
+        """For each bucket its hashes, as differences, and how often the learnt texts hold them."""
+        used = learnt[self.owner]
+        counts = [np.bincount(at[used], minlength=len(keys)) for at, keys in ((self.word, self.words), (self.pair, self.pairs))]
+        bounds = [[bucket * 2**bits // buckets for bucket in range(1, buckets)] for bits in (64, 64 - _PAIR_CUT)]
+        cuts = [[0, *np.searchsorted(keys, np.array(bound, np.uint64)).tolist(), len(keys)] for keys, bound in zip((self.words, self.pairs), bounds, strict=True)]
+        for bucket in range(buckets):
+            parts = [slice(cut[bucket], cut[bucket + 1]) for cut in cuts]
+            if any(part.stop > part.start for part in parts):
+                keys = [pack(np.diff(keys[part], prepend=np.uint64(0))) for keys, part in zip((self.words, self.pairs), parts, strict=True)]
+                yield bucket, keys[0], pack(counts[0][parts[0]]), keys[1], pack(counts[1][parts[1]])
+
+    def scores(self, words: np.ndarray, pairs: np.ndarray, outcomes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Known tokens, add-one score and the automaton's log10 probability of each text."""
+        seen = words[self.word].astype(float)
+        alone = (seen + 1) / outcomes
+        arcs, left = pairs[self.pair].astype(float), words[self.before].astype(float) + PRIOR
+        steps = np.where(arcs > 0, np.log10((arcs + PRIOR * alone) / left), np.log10(PRIOR / left) + np.log10(alone))
+        return tuple(np.bincount(self.owner, value, len(self.sizes)) for value in (seen > 0, np.log10(alone), steps))
+
+
+def _counted(lists: list[bytes], counts: list[bytes]) -> list[bytes]:
+    """The sum of the counts of each hash over all lists, in the order of each list."""
+    keys = [np.cumsum(unpack(data), dtype=np.uint64) for data in lists]
+    _, places = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(places, np.concatenate([unpack(data) for data in counts])).astype(np.int64)
+    ends = np.cumsum([len(k) for k in keys])
+    return [pack(totals[places[end - len(k) : end]]) for k, end in zip(keys, ends, strict=True)]
+
+
+def corpus_size(texts: DataFrame) -> tuple[int, int]:
+    """Tokens and distinct words of all texts, with one end for each text."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2_048):
             codes, words, _ = split_words(batch["text"])
             words = pa.concat_arrays([words.cast(pa.string()), pa.array([""])])
             amounts = np.append(np.bincount(codes, minlength=len(words) - 1), batch.num_rows).astype(np.int64)
-            yield pa.record_batch([words, pa.array(word_hashes(words).view(np.int64)), pa.array(amounts)], ["word", "key", "n"])
-
-    return texts.select("text").mapInArrow(counted, "word string, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n")).where("n > 0")
-
-
-def _turned(key: Column) -> Column:
-    return F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN))
+            yield pa.record_batch([pa.array(word_hashes(words).view(np.int64)), pa.array(amounts)], ["word", "n"])
 
-
-def text_pairs(codes: np.ndarray, words: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the first word and key of every pair of neighbours, text by text.
-
-    The empty word stands before and after each text, so that a text has one pair more than words.
-    """
-    hashes = word_hashes(pa.concat_arrays([words.cast(pa.string()), pa.array([""])]))
-    ends = len(words)
-    first = hashes[np.insert(codes, starts[:-1], ends)] if len(codes) else np.repeat(hashes[ends:], len(starts) - 1)
-    # A text's end follows its last word; the next text's start is the same word.
-    second = np.append(first[1:], hashes[ends:])
-    turned = first << np.uint64(_TURN) | first >> np.uint64(64 - _TURN)
-    return first, turned ^ second
-
-
-def _pair_counts(texts: DataFrame) -> DataFrame:
-    """(context, pair, n): the first word's hash, the key and the number of all pairs that count."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2_048):
-            contexts, pairs = text_pairs(*split_words(batch["text"]))
-            found, at, counts = np.unique(pairs, return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(contexts[at].view(np.int64)), pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["context", "pair", "n"])
-
-    return texts.select("text").mapInArrow(counted, "context long, pair long, n long").groupBy("context", "pair").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIRS)
-
-
-def learn(texts: DataFrame) -> tuple[TextModel, DataFrame, DataFrame]:
-    """The model of all texts (null ones count as empty), and its stored tables.
-
-    One has word, n and value: the log probability of the word plus that of no known pair following
-    it. The other has pair and gain: what is added where the pair occurs.
-    """
-    spark = texts.sparkSession
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        place = scratch_path(spark, name)
-        table.write.parquet(place)
-        return spark.read.parquet(place)
-
-    counts, counted = stored(_word_counts(texts), "word-counts"), stored(_pair_counts(texts), "pair-counts")
-    total = counts.agg(F.sum("n"), F.count("*")).first()
-    tokens, distinct = total[0] or 0, total[1]
-    chance = (F.col("n") - _DISCOUNT) / float(tokens or 1)
-    used = counted.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - _DISCOUNT).alias("used"))
-    free = F.lit(1.0) - F.coalesce("used", F.lit(0.0)) / F.col("n")
-    words = stored(counts.join(used, "key", "left").select("word", "key", "n", free.alias("free"), (F.log10(chance) + F.log10(free)).alias("value")), "words")
-    contexts = words.select(F.col("key").alias("context"), (F.col("n") * F.col("free")).alias("freed"))
-    seconds = words.select(F.col("key").alias("second"), chance.alias("chance"))
-    gain = F.log10(F.lit(1.0) + (F.col("n") - _DISCOUNT) / (F.col("freed") * F.col("chance")))
-    joined = counted.withColumn("second", F.col("pair").bitwiseXOR(_turned(F.col("context")))).join(contexts, "context").join(seconds, "second")
-    pairs = stored(joined.select("pair", "n", gain.alias("gain")), "pairs")
-
-    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 65_536):
-            # Each word counts once: unseen words resemble the ones seen least.
-            stream = np.frombuffer(b"\0" + b"\0".join(word.encode() for word in batch["word"].to_pylist()) + b"\0", np.uint8)
-            yield pa.record_batch(list(map(pa.array, gram_counts(stream, SPELLING_ORDER, _BYTE_BITS))), ["gram", "n"])
-
-    of_letters = _kept_grams(words.where("word != ''").select("word").mapInArrow(letters, "gram long, n long"), SPELLING_ORDER, _BYTE_BITS)
-    often = F.col("n") >= COUNTED_SHARE * tokens
-    common = words.where(often & (F.length("word") <= LONGEST_WORD)).select("word", "n", "value").toArrow()
-    frequent = pairs.where(often).select("pair", "gain").toArrow().sort_by("pair")
-    model = TextModel(
-        BackoffAutomaton(of_letters, SPELLING_ORDER, 1 << _BYTE_BITS), pa.concat_arrays([pa.array([], pa.string()), *common["word"].cast(pa.string()).chunks]), common["n"].to_numpy(), common["value"].to_numpy(),
-        frequent["pair"].to_numpy(), frequent["gain"].to_numpy(), tokens, distinct,
-    )
-    return model, words.select("word", "n", "value"), pairs.select("pair", "gain")
+    row = texts.select("text").mapInArrow(counted, "word long, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n")).agg(F.sum("n"), F.count("*")).first()
+    return row[0] or 0, row[1]
 
 
 def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every whole text.
 
-    The model learns from the rows that `learn_from` (on doc_id) selects. Tokens are words and one
-    end for each text. `base_score` is the add-one unigram score, `score` the word pairs'; both are
-    log10 probabilities. A null text counts as empty. doc_id identifies a row: of rows that
-    repeat it one is returned. Other columns are not read.
+    The model learns from the rows that `learn_from` selects (on doc_id; null means no). Tokens are
+    words and one end for each text. `base_score` is the add-one score of single words, `score` that
+    of the automaton; both are log10 probabilities. A null text counts as empty. Repeated rows and
+    doc_ids each count and give a row. Other columns are not read.
     """
-    documents = documents.select("doc_id", "text")
-    model, words, pairs = learn(documents.where(learn_from))
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        # The last entry stands for what isn't found.
-        counts, values, gains = np.append(own.common_counts, 0), np.append(own.common_values, 0.0), np.append(own.gains, 0.0)
-        for batch in slices(batches, 512):
-            codes, texts, starts = split_words(batch["text"])
-            size, sizes = batch.num_rows, np.diff(starts)
-            every = pa.concat_arrays([texts.cast(pa.string()), pa.array([""])])
-            at = pc.fill_null(pc.index_in(every, value_set=own.common), -1).to_numpy(zero_copy_only=False)
-            # Each text's words, and its end.
-            tokens, owner = np.append(codes, np.full(size, len(texts))).astype(np.int64), np.append(np.repeat(np.arange(size), sizes), np.arange(size))
-            found = at[tokens]
-            known = found >= 0
-            logs, score = np.bincount(owner, np.log10(counts[found] + 1.0), size), np.bincount(owner, values[found], size)
-            open_words, times = np.unique(owner[~known] << 32 | tokens[~known], return_counts=True)
-            keys, owner_of_pair = text_pairs(codes, texts, starts)[1].view(np.int64), np.repeat(np.arange(size), sizes + 1)
-            place = np.searchsorted(own.pairs, keys)
-            frequent = np.append(own.pairs, 0)[place] == keys
-            frequent &= place < len(own.pairs)
-            score += np.bincount(owner_of_pair, np.where(frequent, gains[place], 0.0), size)
-
-            def lists(owners: np.ndarray, values: pa.Array, size: int = size) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(size + 1)).astype(np.int32)), values)
-
-            columns = [
-                batch["doc_id"], pa.array(sizes + 1, pa.int64()), pa.array(np.bincount(owner, known, size).astype(np.int64)), pa.array(logs), pa.array(score),
-                lists(open_words >> 32, every.take(pa.array(open_words & 0xFFFFFFFF))), lists(open_words >> 32, pa.array(times.astype(np.int64))), lists(owner_of_pair[~frequent], pa.array(keys[~frequent])),
-            ]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "known", "logs", "score", "words", "times", "pairs"])
-
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, words array<string>, times array<long>, pairs array<long>"
-    place = scratch_path(spark, "text-scores")
-    documents.mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(place)
-    read = spark.read.parquet(place)
-    # Infrequent words and pairs only: frequent ones were looked up above, so none has many rows here.
-    open_words = read.select("doc_id", "row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("doc_id", "row", F.col("w.words").alias("word"), "w.times")
-    unseen = open_words.where(~F.coalesce(learn_from, F.lit(False))).join(words, "word", "left_anti").select("word").distinct()
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = shared.value.spelling
-        for batch in batches:
-            yield pa.record_batch([batch["word"], pa.array([spelling.score([*word.encode(), BOUNDARY]) for word in batch["word"].to_pylist()], pa.float64())], ["word", "spelling"])
-
-    # Odd spelling makes an unseen word less likely, down to what add-one smoothing would give.
-    least = -log10(model.tokens + model.distinct + 1)
-    freed = log10(_DISCOUNT * model.distinct / model.tokens) if model.tokens else 0.0
-    new = unseen.mapInArrow(spelled, "word string, spelling double").select("word", F.lit(0).cast("long").alias("n"), F.greatest(F.lit(freed) + F.col("spelling"), F.lit(least)).alias("value"))
-    of_words = open_words.join(words.union(new), "word").select("row", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("more"), (F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"), (F.col("times") * F.col("value")).alias("more_score"))
-    of_pairs = read.select("row", F.explode("pairs").alias("pair")).join(pairs, "pair").select("row", F.lit(0).cast("long"), F.lit(0.0), "gain")
-    joined = of_words.union(of_pairs).groupBy("row").agg(*[F.sum(name).alias(name) for name in ("more", "more_logs", "more_score")])
-    return read.join(joined, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * log10(model.tokens + model.distinct + 1)).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
-    ).dropDuplicates(["doc_id"])
+    learnt = F.coalesce(learn_from, F.lit(False))
+    tokens, distinct = corpus_size(documents.where(learnt))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups, buckets = ceil(size / GROUP_BYTES) + 1, ceil(size / 5 / BUCKET_TOKENS) + 1
+    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group")
+    texts = documents.select("doc_id", "text", learnt.alias("learnt"), group)
+
+    def ask(table: pa.Table) -> pa.Table:
+        texts = table.combine_chunks()
+        own = TextGroup(pa.concat_arrays(texts["text"].chunks))
+        rows = zip(*own.questions(texts["learnt"].to_numpy(), buckets), strict=True)
+        kinds = [pa.int64(), *[pa.binary()] * 4]
+        columns = [pa.array(column, kind) for column, kind in zip(rows, kinds, strict=True)]
+        return pa.table([pa.array([texts["group"][0].as_py()] * len(columns[0]), pa.int64()), *columns], ["group", "bucket", "words", "word_counts", "pairs", "pair_counts"])
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = [_counted(table[kind].to_pylist(), table[f"{kind[:-1]}_counts"].to_pylist()) for kind in ("words", "pairs")]
+        return pa.table([table["group"], table["bucket"], *(pa.array(part, pa.binary()) for part in parts)], ["group", "bucket", "words", "pairs"])
+
+    def traverse(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        texts, replies = texts.combine_chunks(), replies.sort_by("bucket")
+        own = TextGroup(pa.concat_arrays(texts["text"].chunks))
+        words, pairs = (np.concatenate([unpack(data) for data in replies[kind].to_pylist()]) for kind in ("words", "pairs"))
+        known, base, score = own.scores(words, pairs, tokens + distinct + 1)
+        columns = [pa.array(own.sizes, pa.int64()), pa.array(known.astype(np.int64)), pa.array([tokens] * len(base), pa.int64()), pa.array(base), pa.array(score)]
+        return pa.table([texts["doc_id"], *columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    questions = texts.groupBy("group").applyInArrow(ask, "group long, bucket long, words binary, word_counts binary, pairs binary, pair_counts binary")
+    replies = questions.groupBy("bucket").applyInArrow(count, _REPLY)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    result = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return texts.groupBy("group").cogroup(replies.groupBy("group")).applyInArrow(traverse, result)
