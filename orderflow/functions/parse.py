@@ -22,6 +22,9 @@ DIGITS_PATTERN = r"^[0-9]+\z"
 SIGNED_INT_PATTERN = r"^[+-]?[0-9]+\z"
 MONEY_TYPE = "decimal(18,2)"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+#: A plain decimal up to its cents, and its digits beyond them.
+CENTS_PATTERN = r"^([+-]?[0-9]*[.]?[0-9]{0,2})"
+BEYOND_CENTS_PATTERN = r"[.][0-9]{2}([0-9]{1,25})"
 
 
 def _col(c: str | Column) -> Column:
@@ -118,10 +121,17 @@ def read_money(c: str | Column) -> Column:
 
 
 def exact_line_total(qty: Column, price: str | Column) -> Column:
-    """qty times the price text, rounded once to decimal(18,2). Prices count to 11 decimals."""
+    """qty times the price text, rounded once to decimal(18,2). Prices count to 27 decimals.
+
+    A decimal can't hold both a large price and that many digits, so what lies beyond the cents is
+    multiplied on its own. Both parts have one sign, so rounding only that one rounds their sum.
+    """
     s = strip_ws(price)
-    exact = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(27,11)"))
-    return (qty.cast("decimal(10,0)") * exact).try_cast(MONEY_TYPE)
+    cents = F.when(s.rlike(DECIMAL_PATTERN), F.regexp_extract(s, CENTS_PATTERN, 1).try_cast(MONEY_TYPE))
+    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    beyond = F.concat(sign, F.lit("0.00"), F.regexp_extract(s, BEYOND_CENTS_PATTERN, 1)).try_cast("decimal(27,27)")
+    count = qty.cast("decimal(10,0)")
+    return (count * cents + (count * beyond).cast(MONEY_TYPE)).try_cast(MONEY_TYPE)
 
 
 def round_money(c: str | Column, scale: int = 2) -> Column:

@@ -130,11 +130,16 @@ _TAGGED = q.tagged_cte()
 CLEAN_ORDERS_SQL = f"WITH {_TAGGED} SELECT * FROM clean"
 
 _PRICE = q.strip("unit_price")
-_EXACT = f"CASE WHEN {q.decimal_value('unit_price')} IS NOT NULL THEN TRY_CAST({_PRICE} AS DECIMAL"
+_CENTS = f"TRY_CAST(regexp_extract({_PRICE}, '^[+-]?[0-9]*[.]?[0-9]{{0,2}}') AS DECIMAL(18,2))"
+_BEYOND = (
+    f"TRY_CAST((CASE WHEN {_PRICE} LIKE '-%' THEN '-' ELSE '' END) || '0.00' || "
+    f"regexp_extract({_PRICE}, '[.][0-9]{{2}}([0-9]{{1,25}})', 1) AS DECIMAL(27,27))"
+)
 CLEAN_ORDERS_DECIMAL_SQL = (
-    f"WITH {_TAGGED}, typed AS (SELECT {q.TYPED_SELECT_SQL}, {_EXACT}(18,2)) END AS price, {_EXACT}(27,11)) END AS exact "
-    "FROM tagged WHERE reject_reason IS NULL) SELECT * EXCLUDE (price, exact) REPLACE (price AS unit_price, "
-    "TRY_CAST(CAST(qty AS DECIMAL(10,0)) * exact AS DECIMAL(18,2)) AS line_total) FROM typed"
+    f"WITH {_TAGGED}, typed AS (SELECT {q.TYPED_SELECT_SQL}, {q.decimal_value('unit_price')} IS NOT NULL AS is_price, "
+    f"TRY_CAST({_PRICE} AS DECIMAL(18,2)) AS price, {_CENTS} AS cents, {_BEYOND} AS beyond "
+    "FROM tagged WHERE reject_reason IS NULL) SELECT * EXCLUDE (is_price, price, cents, beyond) REPLACE (CASE WHEN is_price THEN price END AS unit_price, "
+    "CASE WHEN is_price THEN TRY_CAST(CAST(qty AS DECIMAL(10,0)) * cents + CAST(CAST(qty AS DECIMAL(10,0)) * beyond AS DECIMAL(18,2)) AS DECIMAL(18,2)) END AS line_total) FROM typed"
 )
 
 QUARANTINE_ORDERS_SQL = (

@@ -80,7 +80,11 @@ class PagedJsonReader(DataSourceReader):
         return [InputPartition((pages * i // n, pages * (i + 1) // n)) for i in range(n)]
 
     def count_pages(self) -> int:
-        """Pages up to the last one with records, by doubling and then halving the distance."""
+        """Pages up to the last one with records, by doubling and then halving the distance.
+
+        A listing ends with a page that isn't full, if need be an empty one. If a full page is followed
+        by one that is missing, the service has a gap there, whatever lies behind it.
+        """
         if self._ended(0):
             return 0
         low, high = 0, 1
@@ -89,6 +93,10 @@ class PagedJsonReader(DataSourceReader):
         while high - low > 1:
             middle = (low + high) // 2
             low, high = (low, middle) if self._ended(middle) else (middle, high)
+        while not self._records(high - 1):
+            high -= 1
+        if len(self._records(high - 1)) >= self.page_size and self._records(high) is None:
+            raise RuntimeError(f"page {high} is missing although page {high - 1} is full")
         return high
 
     def _ended(self, page: int) -> bool:

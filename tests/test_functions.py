@@ -97,3 +97,17 @@ def test_comparison_allows_a_cent_on_money_only():
 
     assert rows_equal((10.01,), (10.0,), [tolerance("revenue_eur")])
     assert not rows_equal((0.105,), (0.1,), [tolerance("refund_share")])
+
+
+def test_exact_line_totals_are_rounded_once(spark):
+    from decimal import Decimal
+
+    from orderflow.functions.parse import exact_line_total
+
+    cases = {
+        (1, "1.004999999999999"): "1.00", (1, "1.005"): "1.01", (1, "-1.005"): "-1.01", (3, "0.00166666666666666666"): "0.00", (3, "0.0016666666666666667"): "0.01",
+        (-3, "-.0025"): "0.01", (2, " 9999999999999.99 "): "19999999999999.98", (2, "9999999999999999.99"): None, (2, "12,5"): None, (2, "7."): "14.00", (2, "+.5"): "1.00", (2, "N/A"): None,
+    }
+    rows = spark.createDataFrame(list(cases), "qty int, price string")
+    got = {(r["qty"], r["price"]): r["total"] for r in rows.select("*", exact_line_total(rows["qty"], "price").alias("total")).collect()}
+    assert got == {key: total and Decimal(total) for key, total in cases.items()}

@@ -51,6 +51,14 @@ def test_a_missing_page_in_the_middle_is_an_error(spark, workdir):
         _read(spark, f"{workdir}/pages").count()
 
 
+def test_a_long_gap_is_an_error(spark, workdir):
+    _write_pages(f"{workdir}/pages", 155, 10)
+    for page in range(2, 9):
+        os.rename(f"{workdir}/pages/{page}0-{page}9.json", f"{workdir}/pages/elsewhere-{page}.json")
+    with pytest.raises(Exception, match="page 2 is missing"):
+        _read(spark, f"{workdir}/pages").count()
+
+
 def test_each_rate_date_is_asked_for_once(spark, workdir):
     asked = f"{workdir}/asked"
 
