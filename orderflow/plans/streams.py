@@ -13,7 +13,8 @@ from orderflow.plans.inputs import order_lines_raw, rate_quotes
 from orderflow.plans.reports import _CONV, _rates_cte
 from orderflow.schemas import ORDER_PAGES_SCHEMA, RATE_QUOTES_SCHEMA, UPDATE_COLUMNS, UPDATE_SCHEMA
 from orderflow.session import scratch_path
-from orderflow.streaming import pages, quotes, spend, updates
+from orderflow.streaming import pages, spend, updates
+from orderflow.streaming import quotes as quote_stream
 from orderflow.streaming.sources import stream_table
 
 
@@ -38,12 +39,13 @@ def stream_clean_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer spend kept current per line key while update batches stream into the order lines."""
+    """Customer spend kept current per line key, and published after each batch, while updates stream into the order lines."""
     root = scratch_path(spark, "stream-customer-spend")
     stream = stream_table(spark, folder, "order_updates", UPDATE_SCHEMA)
-    start = order_lines_raw(spark, folder)
-    _run(spend.start_keyed_customer_spend(stream, start, root, f"{root}/_checkpoint"))
-    return spend.KeyedSpendTables(root).spend(spark, rate_quotes(spark, folder))
+    start, quotes = order_lines_raw(spark, folder), rate_quotes(spark, folder)
+    _run(spend.start_keyed_customer_spend(stream, start, root, f"{root}/_checkpoint", quotes))
+    published = spend.KeyedSpendTables(root).published.read_latest(spark)
+    return spend.KeyedSpendTables(root).spend(spark, quotes) if published is None else published
 
 
 def resume_ingest_order_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +60,8 @@ def current_rate_quotes_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The current quotes table maintained from the quote feed read as a stream."""
     root = scratch_path(spark, "stream-rate-quotes")
     stream = stream_table(spark, folder, "rate_quotes", RATE_QUOTES_SCHEMA)
-    _run(quotes.start_current_quotes(stream, root, f"{root}/_checkpoint"))
-    return quotes.QuoteTables(root).current.read_latest(spark)
+    _run(quote_stream.start_current_quotes(stream, root, f"{root}/_checkpoint"))
+    return quote_stream.QuoteTables(root).current.read_latest(spark)
 
 
 STREAM_DEDUP_UPDATES_SQL = "SELECT DISTINCT * FROM order_updates"

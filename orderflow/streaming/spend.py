@@ -7,13 +7,13 @@ currency, by rate date, and are converted when the report is read, so that a cor
 restates earlier spend too. Sums are decimals, so adding and taking back is exact and the order
 of batches does not matter.
 
-State, under one root (all written per epoch, so a replayed batch overwrites its own output):
+State, under one root (all written per epoch, so a replayed batch overwrites its own output; epoch -1
+holds the starting lines, and small epochs are merged into larger ones):
 
-* ``_contrib``: what each key adds, written at the epoch the key got its rows; epoch -1 holds
-  the starting lines.
-* ``_versions``: (key, epoch, arrival time) each time a batch replaced a key.
+* ``_lines``: what each key adds since its latest change.
 * ``_loose``: rows whose key has a NULL part; they never match, so they are only added once.
 * ``_changes``: how each batch changed the amounts; their sum over all epochs is the spend.
+* ``customer_spend_eur``: the report after each batch, at the rates known then.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ from orderflow.operators.reports import COMPLETED
 from orderflow.schemas import RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS
 from orderflow.session import checkpoint_root
 from orderflow.sources.tables import stage
-from orderflow.streaming.epochs import EpochTable, path_exists
+from orderflow.streaming.epochs import MergedEpochs, VersionedTable, path_exists
 
 BASE_EPOCH = -1
+NULL_KEY = "order_id IS NULL OR sku IS NULL"
 AMOUNT = T.DecimalType(38, 2)
 #: Larger line totals would overflow the decimal sums. Each such value is counted on its own instead.
 OUTSIZE = 1e25
@@ -54,23 +55,36 @@ SUM_FIELDS = [
 ]
 SUMS = [field.name for field in SUM_FIELDS]
 CHANGE_SCHEMA = T.StructType(SPEND_FIELDS + SUM_FIELDS)
-CONTRIB_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in KEY] + SPEND_FIELDS + SUM_FIELDS)
-VERSION_SCHEMA = T.StructType(
+LINE_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.StringType(), True),
         T.StructField("sku", T.StringType(), True),
+        T.StructField("epoch", T.LongType(), True),
         T.StructField("changed_at", T.TimestampType(), True),
+        T.StructField("amounts", T.ArrayType(CHANGE_SCHEMA), True),
     ]
 )
+REPORT_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType(), True), T.StructField("total_spend_eur", T.DoubleType(), True)])
+
+
+def _latest(lines: DataFrame) -> DataFrame:
+    """The entry of each key's latest epoch."""
+    entry = F.max_by(F.struct("epoch", "changed_at", "amounts"), "epoch").alias("entry")
+    return lines.groupBy(*KEY).agg(entry).select(*KEY, "entry.*")
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    """Changes added up, one row per customer, currency and rate date."""
+    return changes.groupBy(*SPEND_KEY).agg(*[F.sum(name).cast(field.dataType).alias(name) for name, field in zip(SUMS, SUM_FIELDS, strict=True)])
 
 
 class KeyedSpendTables:
     def __init__(self, root: str):
         root = root.rstrip("/")
-        self.contrib = EpochTable(f"{root}/_contrib", CONTRIB_SCHEMA)
-        self.versions = EpochTable(f"{root}/_versions", VERSION_SCHEMA)
-        self.loose = EpochTable(f"{root}/_loose", RAW_SCHEMA)
-        self.changes = EpochTable(f"{root}/_changes", CHANGE_SCHEMA)
+        self.lines = MergedEpochs(f"{root}/_lines", LINE_SCHEMA, _latest)
+        self.loose = MergedEpochs(f"{root}/_loose", RAW_SCHEMA, DataFrame.distinct)
+        self.changes = MergedEpochs(f"{root}/_changes", CHANGE_SCHEMA, _summed)
+        self.published = VersionedTable(f"{root}/customer_spend_eur", REPORT_SCHEMA)
 
     def spend(self, spark: SparkSession, quotes: DataFrame) -> DataFrame:
         """The spend report at the current quotes: (customer_id, total_spend_eur), NULL when no
@@ -80,7 +94,7 @@ class KeyedSpendTables:
 
 def report(changes: DataFrame, quotes: DataFrame) -> DataFrame:
     """EUR spend per customer from summed changes. Amounts without a rate are left out."""
-    held = changes.groupBy(*SPEND_KEY).agg(*[F.sum(name).alias(name) for name in SUMS]).filter(F.col("n_lines") > 0)
+    held = changes.filter(F.col("n_lines") > 0)
     total = F.coalesce(F.col("outsize") * F.col("n_amounts"), F.col("amount").cast("double"))
     held = held.withColumn("line_total", F.when(F.col("n_amounts") > 0, total))
     rates = fx.sized_for_join(fx.build_fx_rates(changes, quotes))
@@ -102,68 +116,58 @@ def contributions(lines: DataFrame) -> DataFrame:
     )
 
 
-def _change(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    """Amounts added less those taken back, one row per customer, currency and rate date."""
-    parts = added.select(*SPEND_KEY, *SUMS)
-    if removed is not None:
-        parts = parts.unionByName(removed.select(*SPEND_KEY, *[F.negative(name).alias(name) for name in SUMS]))
-    return parts.groupBy(*SPEND_KEY).agg(*[F.sum(name).cast(field.dataType).alias(name) for name, field in zip(SUMS, SUM_FIELDS, strict=True)])
+def _entries(lines: DataFrame, changed: DataFrame, epoch: int) -> DataFrame:
+    """An entry for every key of ``changed`` (with changed_at): what its ``lines`` add, if anything."""
+    amounts = contributions(lines).groupBy(*KEY).agg(F.collect_list(F.struct(*SPEND_KEY, *SUMS)).alias("amounts"))
+    return changed.select(*KEY, "changed_at").join(amounts, KEY, "left").withColumn("epoch", F.lit(epoch).cast("long"))
 
 
 def start_state(start_lines: DataFrame, tables: KeyedSpendTables) -> None:
-    """Write the starting contributions, loose rows and amounts once (epoch -1)."""
+    """Write the starting entries, loose rows and amounts once (epoch -1)."""
     spark = start_lines.sparkSession
-    marker = f"{tables.changes.path}/epoch={BASE_EPOCH}/_SUCCESS"
-    if path_exists(spark, marker):
+    if path_exists(spark, f"{tables.changes.runs(0)[0]}/_SUCCESS"):
         return
     raw = start_lines.select(*RAW_COLUMNS)
-    null_key = F.col("order_id").isNull() | F.col("sku").isNull()
-    tables.contrib.write(contributions(raw), BASE_EPOCH)
-    tables.loose.write(raw.where(null_key).distinct(), BASE_EPOCH)
-    base = tables.contrib.read(spark, with_epoch=True).filter(F.col("epoch") == BASE_EPOCH).drop("epoch")
-    tables.changes.write(_change(base), BASE_EPOCH)
+    keys = raw.where(f"NOT ({NULL_KEY})").select(*KEY).distinct().withColumn("changed_at", F.lit(None).cast("timestamp"))
+    loose = stage(raw.where(NULL_KEY), "loose-lines")
+    tables.lines.write(_entries(raw, keys, BASE_EPOCH), BASE_EPOCH)
+    tables.loose.write(loose.distinct(), BASE_EPOCH)
+    held = tables.lines.read(spark, before=0).select(F.inline("amounts"))
+    tables.changes.write(_summed(held.unionByName(contributions(loose).drop(*KEY))), BASE_EPOCH)
 
 
-def spend_batch(batch: DataFrame, epoch: int, tables: KeyedSpendTables) -> None:
+def spend_batch(batch: DataFrame, epoch: int, tables: KeyedSpendTables, quotes: DataFrame | None = None) -> None:
+    """Merge one batch into the state and, given quotes, write the report anew."""
     spark = batch.sparkSession
     changes = batch.select(*UPDATE_COLUMNS)
     winners = stage(key_winners(changes), "spend-winners")
-    keys = winners.select(*KEY)
-
-    # the arrival time and epoch of the rows each touched key holds now
-    history = tables.versions.read(spark, before=epoch, with_epoch=True).join(keys, KEY, "left_semi")
-    latest = history.groupBy(*KEY).agg(F.max("changed_at").alias("_cur"), F.max("epoch").alias("_epoch"))
-    effective = (
-        winners.join(latest, KEY, "left")
-        .filter(F.col("_cur").isNull() | (F.col("changed_at") > F.col("_cur")))
-        .select(*KEY, "row", "changed_at", F.coalesce(F.col("_epoch"), F.lit(BASE_EPOCH)).alias("_epoch"))
-    )
-    effective = stage(effective, "spend-effective")
-
-    # contributions being replaced: those written at each key's current epoch
-    current = effective.select(*KEY, F.col("_epoch").alias("epoch"))
-    old = tables.contrib.read(spark, before=epoch, with_epoch=True).join(current, [*KEY, "epoch"], "left_semi")
 
-    # rows whose key has a NULL part are added once unless an identical row is present
-    null_key = F.col("order_id").isNull() | F.col("sku").isNull()
-    loose = not_in(changes.where(null_key).select(*RAW_COLUMNS).distinct(), tables.loose.read(spark, before=epoch), RAW_COLUMNS)
-    tables.loose.write(loose, epoch)
-    loose = tables.loose.read(spark, with_epoch=True).filter(F.col("epoch") == epoch).drop("epoch")
+    # What each changed key adds now. A change that arrived before that one comes too late.
+    held = tables.lines.read(spark, before=epoch, of=winners.select(*KEY)).select(*KEY, F.col("changed_at").alias("_held_at"), "amounts")
+    effective = winners.join(held, KEY, "left").filter(F.col("_held_at").isNull() | (F.col("changed_at") > F.col("_held_at")))
+    effective = stage(effective.select(*KEY, "row", "changed_at", "amounts"), "spend-effective")
+    removed = effective.select(F.inline("amounts")).select(*SPEND_KEY, *[F.negative(name).alias(name) for name in SUMS])
 
-    new_rows = effective.select("row.*").select(*RAW_COLUMNS).unionByName(loose)
-    tables.contrib.write(contributions(new_rows), epoch)
-    new = tables.contrib.read(spark, with_epoch=True).filter(F.col("epoch") == epoch).drop("epoch")
+    # Rows whose key has a NULL part are added once unless an identical row is present.
+    loose = not_in(changes.where(NULL_KEY).select(*RAW_COLUMNS).distinct(), tables.loose.read(spark, before=epoch), RAW_COLUMNS)
+    loose = stage(loose, "loose-lines")
+    entries = stage(_entries(effective.select("row.*"), effective, epoch), "spend-entries")
 
-    tables.versions.write(effective.select(*KEY, "changed_at"), epoch)
-    tables.changes.write(_change(new, old), epoch)
+    tables.lines.write(entries, epoch)
+    tables.loose.write(loose, epoch)
+    added = entries.select(F.inline("amounts")).unionByName(contributions(loose).drop(*KEY))
+    tables.changes.write(_summed(added.unionByName(removed)), epoch)
+    if quotes is not None:
+        tables.published.write(report(tables.changes.read(spark, before=epoch + 1), quotes), epoch)
 
 
-def start_keyed_customer_spend(stream: DataFrame, start_lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def start_keyed_customer_spend(stream: DataFrame, start_lines: DataFrame, root: str, checkpoint: str, quotes: DataFrame | None = None) -> StreamingQuery:
+    """Keep the spend state under ``root`` current and, given quotes, its report published after each batch."""
     checkpoint_root(stream.sparkSession)
     tables = KeyedSpendTables(root)
     start_state(start_lines, tables)
     return (
-        stream.writeStream.foreachBatch(lambda df, epoch: spend_batch(df, epoch, tables))
+        stream.writeStream.foreachBatch(lambda df, epoch: spend_batch(df, epoch, tables, quotes))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -216,3 +216,31 @@ def test_streamed_spend_follows_corrected_quotes_and_holds_huge_prices(spark, wo
         spend.spend_batch(batch, 0, tables)
     assert totals(corrected) == {1: 75.0, 2: 1e21, 3: 1e30, 4: None}
     assert totals([]) == {2: 1e21, 3: 1e30, 4: None}
+
+
+def test_merged_epochs_keep_reads_level(spark, workdir):
+    from pyspark.sql import functions as F
+
+    from orderflow.streaming.epochs import MergedEpochs
+
+    class Small(MergedEpochs):
+        FAN = 3
+
+    def latest(rows):
+        return rows.groupBy("key").agg(F.max("epoch").alias("epoch"))
+
+    schema = spark.range(0).selectExpr("id AS key", "id AS epoch").schema
+    table = Small(f"{workdir}/state", schema, latest)
+    table.write(spark.range(10).selectExpr("id AS key", "CAST(-1 AS BIGINT) AS epoch"), -1)
+    for epoch in range(20):
+        for _ in range(2 if epoch in (8, 13) else 1):  # two of the epochs are replayed
+            table.write(spark.createDataFrame([(epoch % 4, epoch)], schema), epoch)
+        # The start, and at most two runs of each length.
+        assert len(table.runs(epoch + 1)) <= 7
+    for before in (0, 1, 9, 14, 20, None):
+        upto = 20 if before is None else before
+        want = {key: max([e for e in range(upto) if e % 4 == key], default=-1) for key in range(10)}
+        assert {r["key"]: r["epoch"] for r in table.read(spark, before).collect()} == want
+    assert [r["epoch"] for r in table.read(spark, 14, of=spark.createDataFrame([(1,)], "key long")).collect()] == [13]
+    # Eighteen single epochs are no longer read.
+    assert [path.rpartition("=")[2] for path in table.runs(20)] == ["-1--1", "0-8", "9-17", "18-18", "19-19"]
