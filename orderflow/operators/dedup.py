@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.sources.tables import stage
+
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 
@@ -60,18 +62,27 @@ def expand_range(
     return small.unionByName(big)
 
 
+def row_digest(cols: Sequence[str]) -> Column:
+    """128 bits of a row's text. Equal rows have equal digests; the reverse is all but certain."""
+    return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit(1), *reversed(cols)).alias("b"))
+
+
 def number_copies(
     df: DataFrame,
     cols: Sequence[str] | None = None,
     number_col: str = "copy_number",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    digest: Column | None = None,
 ) -> DataFrame:
     """Every input row with ``number_col``: copies of one row (NULL equal to NULL) get 1..n.
 
-    Since copies are identical, which copy carries which number does not matter; the rows are
-    rebuilt from the copy counts, so the result is the input multiset with numbers attached.
+    Digests are counted first. Rows whose digest occurs once are given number 1 where they stand; only
+    the others are compared by their text. Since copies are identical, which copy carries which
+    number does not matter; those rows are rebuilt from the copy counts.
     """
     cols = list(cols or df.columns)
-    counted = distinct_with_copies(df.select(*cols), cols, "_copies")
-    out = expand_range(counted, F.lit(1), F.col("_copies"), number_col, chunk_rows)
-    return out.select(*cols, F.col(number_col).cast("int").alias(number_col))
+    rows = df.select(*cols, (row_digest(cols) if digest is None else digest).alias("_digest"))
+    repeated = stage(rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest"), "repeated-digests")
+    counted = distinct_with_copies(rows.join(repeated, "_digest", "left_semi").select(*cols), cols, "_copies")
+    several = expand_range(counted, F.lit(1), F.col("_copies"), number_col, chunk_rows).select(*cols, F.col(number_col).cast("int").alias(number_col))
+    return rows.join(repeated, "_digest", "left_anti").select(*cols, F.lit(1).alias(number_col)).unionByName(several)

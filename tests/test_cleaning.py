@@ -135,3 +135,19 @@ def test_hot_copy_group_is_split_into_chunks(spark):
     assert _multiset(small) == _multiset(plain)
     assert Counter(r["reject_reason"] for r in small) == {"duplicate row": 27, "test order": 1}
     assert ops.clean_lines(tagged).count() == 2
+
+
+def test_copies_are_told_apart_when_digests_clash(spark):
+    rows = [line(order_id=f"O{n % 5}", sku=None if n % 2 else "S") for n in range(23)] + [line(sku=None, order_id=None), line(order_id=None)]
+    plain = _multiset(number_copies(raw_df(spark, rows), RAW_COLUMNS).collect())
+    for digest in (F.lit(0), F.pmod(F.xxhash64("order_id"), F.lit(2))):
+        assert _multiset(number_copies(raw_df(spark, rows), RAW_COLUMNS, digest=digest).collect()) == plain
+    assert sum(plain.values()) == 25 and max(number for *_, number in plain) == 3
+
+
+def test_rows_without_copies_are_not_shuffled(spark):
+    numbered = number_copies(raw_df(spark, EDGE_LINES), RAW_COLUMNS)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    # From the join that picks them down to their scan.
+    alone = plan[plan.index("LeftAnti") :].split("Scan ")[0]
+    assert "Exchange" not in alone and "BroadcastHashJoin" in plan
