@@ -48,27 +48,27 @@ class CleanStreamTables:
         self.quarantine = EpochTable(f"{root}/orders_quarantine", QUARANTINE_SCHEMA)
 
 
-def _batch_copies(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct rows of one task with their copies and first arrival, from rows or from such counts."""
-    counted = None
-    for part in parts:
-        rows = pa.Table.from_batches([part])
-        rows = rows if counted is None else pa.concat_tables([counted, rows], promote_options="default")
-        counted = rows.group_by(RAW_COLUMNS, use_threads=False).aggregate([("copies", "sum"), ("received_at", "min"), ("batch_id", "min")])
-        counted = counted.rename_columns([*RAW_COLUMNS, "copies", "received_at", "batch_id"])
-    if counted is not None:
-        yield from counted.to_batches()
-
-
 def count_copies(stream: DataFrame) -> DataFrame:
     """For each batch, its distinct 14-column rows with its ``copies`` of them and all that ``arrived`` so far.
 
     Copies are counted within tasks first, so a hot row costs little to move, and then once more
     where its counts meet. What has arrived is keyed state. Batches are told apart by their start time.
     """
+
+    def counted_once(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct rows of one task with their copies and first arrival, from rows or from such counts."""
+        counted = None
+        for part in parts:
+            rows = pa.Table.from_batches([part])
+            rows = rows if counted is None else pa.concat_tables([counted, rows], promote_options="default")
+            counted = rows.group_by(RAW_COLUMNS, use_threads=False).aggregate([("copies", "sum"), ("received_at", "min"), ("batch_id", "min")])
+            counted = counted.rename_columns([*RAW_COLUMNS, "copies", "received_at", "batch_id"])
+        if counted is not None:
+            yield from counted.to_batches()
+
     kinds = T.StructType([*RAW_SCHEMA, T.StructField("copies", T.LongType()), T.StructField("received_at", T.TimestampType()), T.StructField("batch_id", T.LongType())])
     rows = stream.select(*RAW_COLUMNS, F.lit(1).cast("long").alias("copies"), "received_at", "batch_id")
-    counted = rows.mapInArrow(_batch_copies, kinds).repartition(*RAW_COLUMNS).mapInArrow(_batch_copies, kinds).withColumn("began", F.current_timestamp())
+    counted = rows.mapInArrow(counted_once, kinds).repartition(*RAW_COLUMNS).mapInArrow(counted_once, kinds).withColumn("began", F.current_timestamp())
     own = F.max(F.struct("began", "copies", "received_at", "batch_id")).alias("own")
     return counted.groupBy(*RAW_COLUMNS).agg(F.sum("copies").alias("arrived"), own).select(*RAW_COLUMNS, "arrived", "own.copies", "own.received_at", "own.batch_id")
 
