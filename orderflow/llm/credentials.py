@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.expressions import chunks, first_from, once, search_steps
+
 #: Most characters between the end of a part and the start of another that belongs to it.
 SCOPE_CHARS = 200
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
@@ -52,26 +54,49 @@ def part_spans(text: Column, part: Part) -> Column:
     )
     # arrays_zip names fields by position where its inputs are expressions.
     pieces = pieces.cast("array<struct<gap:int,size:int,value:int>>")
-    placed = F.aggregate(
-        pieces,
-        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")),
-        lambda done, piece: F.struct(
-            (done["at"] + piece["gap"] + F.coalesce(piece["size"], F.lit(0))).alias("at"),
-            F.when(piece["value"] >= part.least, F.concat(done["spans"], F.array(_span(part, done["at"] + piece["gap"], piece["size"])))).otherwise(done["spans"]).alias("spans"),
-        ),
-        lambda done: done["spans"],
-    )
+    placed = once(pieces, lambda found: once(chunks(found), lambda parts: _placed(part, parts)))
     hinted = text.contains(part.hint) if part.hint.isalnum() or part.hint == "://" else text.rlike(part.hint)
     return F.when(hinted, placed).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def _placed(part: Part, parts: Column) -> Column:
+    """The spans of chunks of pieces, each chunk placed after the sizes of those before it."""
+    sizes = F.transform(parts, lambda pieces: F.aggregate(pieces, F.lit(0), lambda total, piece: total + piece["gap"] + F.coalesce(piece["size"], F.lit(0))))
+
+    def spans(pieces: Column, at: Column) -> Column:
+        return F.aggregate(
+            pieces,
+            F.struct(at.alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")),
+            lambda done, piece: F.struct(
+                (done["at"] + piece["gap"] + F.coalesce(piece["size"], F.lit(0))).alias("at"),
+                F.when(piece["value"] >= part.least, F.concat(done["spans"], F.array(_span(part, done["at"] + piece["gap"], piece["size"])))).otherwise(done["spans"]).alias("spans"),
+            ),
+            lambda done: done["spans"],
+        )
+
+    def after(sizes: Column, i: Column) -> Column:
+        return F.aggregate(F.slice(sizes, F.lit(1), i), F.lit(0), lambda total, size: total + size)
+
+    return once(sizes, lambda known: F.flatten(F.transform(parts, lambda pieces, i: spans(pieces, after(known, i)))))
+
+
 def _span(part: Part, start: Column, size: Column) -> Column:
     return F.struct(start.alias("start"), F.lit(part.rank).alias("rank"), F.lit(part.kind).alias("kind"), (start + size).alias("end")).cast(SPAN)
 
 
 def _near(spans: Column, others: Column) -> Column:
-    """For filter(): whether one of the other spans stands before or after it within the scope."""
-    return F.exists(others, lambda other: (other["start"] - spans["end"]).between(0, SCOPE_CHARS) | (spans["start"] - other["end"]).between(0, SCOPE_CHARS))
+    """The spans that have one of the others before or after them within the scope.
+
+    An interval join: both ends of each scope are looked up among the sorted places of the others.
+    """
+    places = F.struct(
+        F.sort_array(F.transform(others, lambda s: s["start"])).alias("starts"), F.sort_array(F.transform(others, lambda s: s["end"])).alias("ends"), search_steps(F.size(others)).alias("steps")
+    )
+
+    def within(ordered: Column, steps: Column, least: Column) -> Column:
+        return F.coalesce(first_from(ordered, steps, least) <= least + SCOPE_CHARS, F.lit(False))
+
+    return once(places, lambda at: F.filter(spans, lambda s: within(at["starts"], at["steps"], s["end"]) | within(at["ends"], at["steps"], s["start"] - SCOPE_CHARS)))
 
 
 def find_credentials(documents: DataFrame) -> DataFrame:
@@ -88,15 +113,15 @@ def find_credentials(documents: DataFrame) -> DataFrame:
     part = {kind: F.col("credential_parts")[kind] for kind in parts}
     secrets, names = F.concat(part["assign"], part["hex"], part["random"]), F.concat(part["access"], part["name"])
     weak = F.concat(
-        F.filter(part["random"], lambda s: _near(s, F.concat(names, part["address"]))),
-        F.filter(part["name"], lambda s: _near(s, secrets)),
-        F.filter(part["address"], lambda s: _near(s, secrets) & _near(s, names)),
+        _near(part["random"], F.concat(names, part["address"])),
+        _near(part["name"], secrets),
+        _near(_near(part["address"], secrets), names),
     )
-    base = F.array_sort(F.concat(*[part[p.kind] for p in BASE_PARTS]))
+    base = F.sort_array(F.concat(*[part[p.kind] for p in BASE_PARTS]))
     # Most texts hold no part at all: nothing is joined or sorted for them.
     nothing = F.array().cast(f"array<{SPAN}>")
     some = F.size(base) + F.size(part["random"]) + F.size(part["name"]) > 0
-    return found.withColumns({"base_spans": base, "spans": F.when(some, F.array_sort(F.concat(base, weak))).otherwise(nothing)}).drop("credential_parts")
+    return found.withColumns({"base_spans": base, "spans": F.when(some, F.sort_array(F.concat(base, weak))).otherwise(nothing)}).drop("credential_parts")
 
 
 def spans_text(spans: Column) -> Column:
@@ -112,14 +137,32 @@ def redact_credentials(documents: DataFrame) -> DataFrame:
     # Under numbered names no column can clash with those of the spans.
     names = [name if name == "text" else f"column_{i}" for i, name in enumerate(documents.columns)]
     found = find_credentials(documents.toDF(*names))
+    cut = once(chunks(F.col("spans")), lambda parts: once(_outlines(parts), lambda outlines: F.array_join(F.transform(parts, lambda spans, i: _without(F.col("text"), outlines, spans, i)), "")))
+    return found.withColumn("text", F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))).select(names).toDF(*documents.columns)
+
+
+def _outlines(parts: Column) -> Column:
+    """First start and last end of each chunk of spans."""
+    return F.transform(parts, lambda spans: F.struct(F.get(spans, F.lit(0))["start"].alias("start"), F.array_max(F.transform(spans, lambda s: s["end"])).alias("end")))
+
+
+def _without(text: Column, outlines: Column, spans: Column, i: Column) -> Column:
+    """The text from the first span of chunk `i` (at first: from its beginning) to that of the next, with spans replaced."""
+    first = F.when(i == 0, F.lit(0)).otherwise(F.get(outlines, i)["start"])
+    last = F.coalesce(F.get(outlines, i + 1)["start"], F.length(text))
+    before = F.aggregate(F.slice(outlines, F.lit(1), i), F.lit(0), lambda end, others: F.greatest(end, others["end"]))
+    section = F.struct(first.alias("first"), F.greatest(first, before).alias("end"), F.substring(text, first + 1, last - first).alias("text"))
+
+    def kept(part: Column, end: Column, size: Column) -> Column:
+        return F.substring(part["text"], end - part["first"] + 1, size)
+
     # A span that starts before the last one's end extends it: one may lie within another.
-    cut = F.aggregate(
-        "spans",
-        F.struct(F.lit("").alias("head"), F.lit(0).alias("end")),
+    return once(section, lambda part: F.aggregate(
+        spans,
+        F.struct(F.lit("").alias("head"), part["end"].alias("end")),
         lambda done, s: F.struct(
-            F.when(s["start"] >= done["end"], F.concat(done["head"], F.substring(F.col("text"), done["end"] + 1, s["start"] - done["end"]), F.lit("[REDACTED]"))).otherwise(done["head"]).alias("head"),
+            F.when(s["start"] >= done["end"], F.concat(done["head"], kept(part, done["end"], s["start"] - done["end"]), F.lit("[REDACTED]"))).otherwise(done["head"]).alias("head"),
             F.greatest(s["end"], done["end"]).alias("end"),
         ),
-        lambda done: F.concat(done["head"], F.substring(F.col("text"), done["end"] + 1, F.length("text"))),
-    )
-    return found.withColumn("text", F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))).select(names).toDF(*documents.columns)
+        lambda done: F.concat(done["head"], kept(part, done["end"], F.length(part["text"]))),
+    ))

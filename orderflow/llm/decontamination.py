@@ -12,9 +12,10 @@ on. A quote of PART + PART_STEP of them holds a whole part, wherever it begins a
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.word_pieces import slices
+from orderflow.sources.tables import stage
 
 GRAM = 10
 #: Edits allowed, as a share of a passage's letters and digits.
@@ -32,6 +34,10 @@ PART, PART_STEP = 160, 40
 BLOCK_CHARS = 4_000_000
 #: Edits allowed in a part.
 PART_BUDGET = int(PART * EDIT_SHARE)
+#: Pairs of equal q-grams listed at once.
+MOST_PAIRS = 1_000_000
+#: Alignments of one text that are remembered: repetitive texts hold the same region many times.
+REMEMBERED = 1_000
 _TABLE_BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_REST = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -54,6 +60,11 @@ class Passages:
     places: np.ndarray
     present: np.ndarray
 
+    @property
+    def targets(self) -> int:
+        """Targets kept apart for each item: the whole one, then its parts."""
+        return int(self.lengths.max()) // PART_STEP + 2
+
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Passages:
         folded = [fold(text)[0] for _, text in rows]
@@ -100,71 +111,115 @@ def find_passages(text: str, passages: Passages) -> list[dict]:
     hits, low, high = hits[found], low[found], high[found]
     if not len(hits):
         return []
-    counts = high - low
-    entry = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    items, diagonal = passages.items[entry], np.repeat(hits, counts) - passages.places[entry]
-    parts = _likely_parts(items, passages.places[entry], diagonal, passages, len(data))
-    # Bands are twice as wide as their distance, so that any run of shifted diagonals lies within one.
-    width = passages.budgets[items] + 1
-    band = (diagonal + len(data)) // width
-    keys = items * (4 * len(data) + 4) + band
-    keys, shared = np.unique(np.concatenate([keys, keys + 1]), return_counts=True)
-    items, band = np.divmod(keys, 4 * len(data) + 4)
-    likely = shared >= np.maximum(1, passages.bounds[items])
-    leaks: dict[int, list[dict]] = {}
-    for item, b in zip(items[likely].tolist(), band[likely].tolist(), strict=True):
-        budget, passage = int(passages.budgets[item]), passages.folded[item]
-        first = (b - 1) * (budget + 1) - len(data)
+    targets, firsts = _likely_places(hits, low, high, passages, len(data))
+    items, numbers = np.divmod(targets, passages.targets)
+    aligned = lru_cache(REMEMBERED)(lambda item, place, size, region, budget, first: align(passages.folded[item][place : place + size], np.frombuffer(region, np.uint8), budget, first))
+    leaks: dict[int, set[tuple[bool, int, int, int]]] = {}
+
+    def compare(item: int, place: int, size: int, budget: int, first: int) -> None:
         start = max(0, first - budget)
-        aligned = align(passage, data[start : first + 2 * (budget + 1) + len(passage) + budget], budget, first - start)
-        if aligned:
-            begin, end, edits = aligned
-            span = at[start + begin], at[start + end - 1]
-            leaks.setdefault(item, []).append({"edits": edits, "span": span})
-    whole = {item: [leak["span"] for leak in spans] for item, spans in leaks.items()}
-    for item, place, first in parts:
-        start = max(0, first - PART_BUDGET)
-        middle = at[min(max(0, first) + PART // 2, len(at) - 1)]
-        if any(a <= middle <= b for a, b in whole.get(item, [])):
-            continue
-        aligned = align(passages.folded[item][place : place + PART], data[start : first + 2 * (PART_BUDGET + 1) + PART + PART_BUDGET], PART_BUDGET, first - start)
-        if aligned:
-            begin, end, edits = aligned
-            leaks.setdefault(item, []).append({"edits": edits, "span": (at[start + begin], at[start + end - 1]), "part": True})
+        region = data[start : max(0, first + 2 * (budget + 1) + size + budget)]
+        best = aligned(item, place, size, region.tobytes(), budget, first - start)
+        if best:
+            begin, end, edits = best
+            leaks.setdefault(item, set()).add((size < passages.lengths[item], edits, int(at[start + begin]), int(at[start + end - 1])))
+
+    whole = numbers == 0
+    for item, first in zip(items[whole].tolist(), firsts[whole].tolist(), strict=True):
+        compare(item, 0, int(passages.lengths[item]), int(passages.budgets[item]), first)
+    middles = at[np.minimum(np.maximum(0, firsts) + PART // 2, len(at) - 1)]
+    alone = ~whole
+    for item, spans in leaks.items():
+        begins, ends = np.sort([span[2:] for span in spans], axis=0).T
+        # Outside of all spans, as many have ended as have begun.
+        alone &= (items != item) | (np.searchsorted(begins, middles, "right") == np.searchsorted(ends, middles))
+    for item, number, first in zip(items[alone].tolist(), numbers[alone].tolist(), firsts[alone].tolist(), strict=True):
+        compare(item, (number - 1) * PART_STEP, PART, PART_BUDGET, first)
+    if not leaks:
+        return []
+    characters = np.cumsum((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80)  # begun up to each byte
     found = []
     for item, spans in leaks.items():
         taken: list[tuple[int, int]] = []
-        for leak in sorted(spans, key=lambda x: ("part" in x, x["edits"], x["span"])):
-            begin, end = leak["span"]
-            if all(end < a or b < begin for a, b in taken):
-                taken.append((begin, end))
-                encoded = text.encode()
-                last = end + 1
-                while last < len(encoded) and encoded[last] & 0xC0 == 0x80:
-                    last += 1
-                found.append({"item_id": passages.item_ids[item], "start": len(encoded[:begin].decode(errors="ignore")), "end": len(encoded[:last].decode(errors="ignore")), "edits": leak["edits"]})
+        for _, edits, begin, end in sorted(spans):
+            place = bisect(taken, (begin, end))
+            if (place == 0 or taken[place - 1][1] < begin) and (place == len(taken) or end < taken[place][0]):
+                taken.insert(place, (begin, end))
+                found.append({"item_id": passages.item_ids[item], "start": int(characters[begin]) - 1, "end": int(characters[end]), "edits": edits})
     return sorted(found, key=lambda x: (x["start"], x["item_id"]))
 
 
-def _likely_parts(items: np.ndarray, places: np.ndarray, diagonal: np.ndarray, passages: Passages, size: int) -> list[tuple[int, int, int]]:
-    """Item, place in it and first diagonal of the parts that share enough q-grams with a text of `size`."""
-    if size < PART - PART_BUDGET:
-        return []
-    lengths = passages.lengths
-    most = int(lengths.max()) // PART_STEP + 1
-    found = []
-    for back in range((PART - GRAM) // PART_STEP + 1):
-        part = places // PART_STEP - back
-        start = part * PART_STEP
-        # A part as long as its item adds nothing.
-        inside = (part >= 0) & (places + GRAM <= start + PART) & (start + PART <= lengths[items]) & (lengths[items] > PART)
-        found.append(np.stack([items[inside] * most + part[inside], diagonal[inside] + start[inside]]))
-    which, diagonal = np.concatenate(found, axis=1)
+def _likely_places(hits: np.ndarray, low: np.ndarray, high: np.ndarray, passages: Passages, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Targets that share enough q-grams with a text of `size`, and the first diagonal of each place.
+
+    The q-gram at a hit stands at low to high among those of the passages. Equal q-grams are listed
+    pair by pair, MOST_PAIRS at a time. One that recurs all over a long text would give too many
+    pairs: its places are summed up once, and the sum is read at the edges of each band.
+    """
     span = 4 * size + 4
-    keys = which * span + (diagonal + size) // (PART_BUDGET + 1)
-    keys, shared = np.unique(np.concatenate([keys, keys + 1]), return_counts=True)
-    which, band = np.divmod(keys[shared >= PART + 1 - GRAM - GRAM * PART_BUDGET], span)
-    return [(w // most, w % most * PART_STEP, (b - 1) * (PART_BUDGET + 1) - size) for w, b in zip(which.tolist(), band.tolist(), strict=True)]
+    grams, which, repeats = np.unique(low, return_inverse=True, return_counts=True)
+    entries = np.zeros(len(grams), int)
+    entries[which] = high - low
+    everywhere = (repeats * entries > MOST_PAIRS) & (repeats * 100 > size)
+    keys, shared = np.zeros(0, int), np.zeros(0, int)
+    for gram in np.flatnonzero(everywhere).tolist():
+        before = np.zeros(size + 1, np.int32)
+        before[hits[which == gram] + 1] = 1
+        np.cumsum(before, out=before)
+        rows = slice(int(grams[gram]), int(grams[gram] + entries[gram]))
+        places = passages.places[rows]
+        own, targets, starts, widths = _targets(passages.items[rows], places, passages, size)
+        shifts = size + starts - places[own]
+        for target in np.unique(targets).tolist():
+            mine = shifts[targets == target]
+            width = int(widths[targets == target][0])
+            bands = np.arange(max(0, int(mine.min())) // width, (int(mine.max()) + size) // width + 1)
+            sums = np.zeros(len(bands), int)
+            for shift in mine.tolist():
+                edges = np.clip(np.append(bands, bands[-1] + 1) * width - shift, 0, size)
+                sums += np.diff(before[edges])
+            keys, shared = _sum_by_key([keys, target * span + bands[sums > 0]], [shared, sums[sums > 0]])
+    rare = ~everywhere[which]
+    hits, low, counts = hits[rare], low[rare], (high - low)[rare]
+    slots = np.cumsum(counts) // MOST_PAIRS
+    for part in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(slots)) + 1):
+        n = counts[part]
+        entry = np.repeat(low[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        places = passages.places[entry]
+        own, targets, starts, widths = _targets(passages.items[entry], places, passages, size)
+        shifted = (np.repeat(hits[part], n) - places)[own] + starts + size
+        # Further before the text than it is long, no copy can begin.
+        inside = shifted >= 0
+        new, times = np.unique((targets * span + shifted // widths)[inside], return_counts=True)
+        keys, shared = _sum_by_key([keys, new], [shared, times])
+    # Bands are twice as wide as their distance, so that any run of shifted diagonals lies within one.
+    keys, shared = _sum_by_key([keys, keys + 1], [shared, shared])
+    targets, bands = np.divmod(keys, span)
+    items, whole = targets // passages.targets, targets % passages.targets == 0
+    likely = shared >= np.where(whole, np.maximum(1, passages.bounds[items]), PART + 1 - GRAM - GRAM * PART_BUDGET)
+    widths = np.where(whole, passages.budgets[items], PART_BUDGET) + 1
+    return targets[likely], ((bands - 1) * widths - size)[likely]
+
+
+def _targets(items: np.ndarray, places: np.ndarray, passages: Passages, size: int) -> tuple[np.ndarray, ...]:
+    """What q-grams at these places of items belong to: the whole item and up to four parts of it.
+
+    Gives the number of the q-gram, the target, its start in the item and the width of its bands.
+    """
+    found = [(np.arange(len(items)), items * passages.targets, np.zeros(len(items), int), passages.budgets[items] + 1)]
+    if size >= PART - PART_BUDGET:
+        for back in range((PART - GRAM) // PART_STEP + 1):
+            part = places // PART_STEP - back
+            start = part * PART_STEP
+            # A part as long as its item adds nothing.
+            own = np.flatnonzero((part >= 0) & (places + GRAM <= start + PART) & (start + PART <= passages.lengths[items]) & (passages.lengths[items] > PART))
+            found.append((own, items[own] * passages.targets + 1 + part[own], start[own], np.full(len(own), PART_BUDGET + 1)))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def _sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(where, np.concatenate(counts), len(distinct)).astype(int)
 
 
 def align(passage: np.ndarray, region: np.ndarray, budget: int, first: int) -> tuple[int, int, int] | None:
@@ -246,7 +301,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns and in one pass."""
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Each further block of a large benchmark searches what the one before left, written in between
+    so that a task holds one block at a time.
+    """
 
     def clean(kept: DataFrame, passages: Passages) -> DataFrame:
         shared = documents.sparkSession.sparkContext.broadcast(passages)
@@ -257,4 +316,7 @@ def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return kept.mapInArrow(without, kept.schema)
 
-    return reduce(clean, benchmark_blocks(benchmark), documents)
+    kept = documents
+    for i, passages in enumerate(benchmark_blocks(benchmark)):
+        kept = clean(stage(kept, "documents_without_leaks") if i else kept, passages)
+    return kept

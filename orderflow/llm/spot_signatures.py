@@ -8,11 +8,11 @@ described alike. The set of a text's signatures is its fingerprint. Built-in exp
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderflow.llm.expressions import once
+
 #: Frequent words of English, French, German and Spanish.
 ANCHORS = (
     "a and are as at be by for from in is it of on that the this to was with "
@@ -48,20 +48,15 @@ def signatures(text: Column) -> Column:
         # A text of one word or none has no pair.
         return F.when(F.size(pairs) > 0, F.array_distinct(F.concat(chains, pairs))).otherwise(F.array(whole))
 
-    found = _once(plain, lambda words: F.struct(hashes(words, _chain_pattern()).alias("chains"), hashes(words, _PAIR).alias("pairs"), F.hash(F.trim(words)).alias("whole")))
-    return F.sort_array(_once(found, lambda f: chosen(f["chains"], f["pairs"], f["whole"])))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use` of a value that is costly to compute, and is computed once however often it occurs there."""
-    return F.get(F.transform(F.array(value), lambda computed: use(computed)), F.lit(0))
+    found = once(plain, lambda words: F.struct(hashes(words, _chain_pattern()).alias("chains"), hashes(words, _PAIR).alias("pairs"), F.hash(F.trim(words)).alias("whole")))
+    return F.sort_array(once(found, lambda f: chosen(f["chains"], f["pairs"], f["whole"])))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Jaccard similarity of two fingerprints; 0 where their sizes alone keep it under LEAST_LIKENESS."""
     small, large = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
     shared = F.size(F.array_intersect(one, other))
-    return F.when(small < LEAST_LIKENESS * large, F.lit(0.0)).otherwise(_once(shared, lambda both: both / (small + large - both)))
+    return F.when(small < LEAST_LIKENESS * large, F.lit(0.0)).otherwise(once(shared, lambda both: both / (small + large - both)))
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
