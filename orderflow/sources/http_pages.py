@@ -25,11 +25,12 @@ import urllib.error
 import urllib.request
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from orderflow.schemas import RAW_COLUMNS
+from orderflow.schemas import RAW_COLUMNS, RAW_SCHEMA
 from orderflow.sources.order_pages import _decode, as_text
+from orderflow.streaming.epochs import EpochTable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -72,12 +73,14 @@ class PagedJsonReader(DataSourceReader):
         self.retries = int(options.get("retries", "3"))
         self.backoff = float(options.get("backoff", "1.0"))
         self.pages = int(options["pages"]) if "pages" in options else None
+        self.first_page = int(options.get("first_page", "0"))
         self.headers = {k[len("header."):]: v for k, v in options.items() if k.startswith("header.")}
 
     def partitions(self):
         pages = self.count_pages() if self.pages is None else self.pages
-        n = max(1, min(self.n, pages))
-        return [InputPartition((pages * i // n, pages * (i + 1) // n)) for i in range(n)]
+        first, count = self.first_page, max(0, pages - self.first_page)
+        n = max(1, min(self.n, count))
+        return [InputPartition((first + count * i // n, first + count * (i + 1) // n)) for i in range(n)]
 
     def count_pages(self) -> int:
         """Pages up to the last one with records, by doubling and then halving the distance.
@@ -143,17 +146,32 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PagedJsonDataSource)
 
 
-def read_paged(spark: SparkSession, url: str, page_size: int = 1000, partitions: int = 8, headers: dict[str, str] | None = None, retries: int = 3, backoff: float = 1.0):
+def _options(url: str, page_size: int, partitions: int, headers: dict[str, str] | None, retries: int, backoff: float) -> dict[str, str]:
+    numbers = {"page_size": page_size, "partitions": partitions, "retries": retries, "backoff": backoff}
+    return {"url": url} | {name: str(value) for name, value in numbers.items()} | {f"header.{key}": value for key, value in (headers or {}).items()}
+
+
+def read_paged(spark: SparkSession, url: str, page_size: int = 1000, partitions: int = 8, headers: dict[str, str] | None = None, retries: int = 3, backoff: float = 1.0) -> DataFrame:
     """The listing at ``url`` (with ``{start}`` and ``{end}`` placeholders) as raw order lines."""
     register(spark)
-    reader = (
-        spark.read.format("paged_json")
-        .option("url", url)
-        .option("page_size", str(page_size))
-        .option("partitions", str(partitions))
-        .option("retries", str(retries))
-        .option("backoff", str(backoff))
-    )
-    for key, value in (headers or {}).items():
-        reader = reader.option(f"header.{key}", value)
-    return reader.load()
+    return spark.read.format("paged_json").options(**_options(url, page_size, partitions, headers, retries, backoff)).load()
+
+
+def land_paged(
+    spark: SparkSession, url: str, folder: str, step_pages: int = 1000, page_size: int = 1000, partitions: int = 8, headers: dict[str, str] | None = None, retries: int = 3, backoff: float = 1.0
+) -> DataFrame:
+    """The listing at ``url``, landed in ``folder`` in steps of so many pages and read from there.
+
+    A read that was stopped goes on at the step it was in: complete steps aren't fetched again.
+    Only the last landed one is, as the listing may have grown since. Every run over one folder
+    must take the same ``page_size`` and ``step_pages``.
+    """
+    register(spark)
+    options = _options(url, page_size, partitions, headers, retries, backoff)
+    pages = PagedJsonReader(options).count_pages()
+    landed = EpochTable(folder, RAW_SCHEMA)
+    begun = landed.epochs(spark)
+    for step in range(begun[-1] if begun else 0, -(-pages // step_pages)):
+        first = step * step_pages
+        landed.write(spark.read.format("paged_json").options(**options, first_page=first, pages=min(pages, first + step_pages)).load(), step)
+    return landed.read(spark)

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from orderflow.sources.http_pages import read_paged
+from orderflow.sources.http_pages import land_paged, read_paged
 from orderflow.sources.rate_service import fetch_rates_live
 
 
@@ -59,6 +59,29 @@ def test_a_long_gap_is_an_error(spark, workdir):
         _read(spark, f"{workdir}/pages").count()
 
 
+def test_a_stopped_read_goes_on_where_it_was(spark, workdir):
+    def land():
+        rows = land_paged(spark, f"file://{workdir}/pages/{{start}}-{{end}}.json", f"{workdir}/landed", step_pages=2, page_size=10, partitions=2, retries=0).collect()
+        return sorted(int(r["order_id"].split("-")[1]) for r in rows)
+
+    _write_pages(f"{workdir}/pages", 75, 10)
+    broken = f"{workdir}/pages/50-59.json"
+    with open(broken) as fh:
+        body = fh.read()
+    with open(broken, "w") as fh:
+        fh.write('{"error": "made up"}')
+    with pytest.raises(Exception, match="page 5: the answer must be a JSON array"):
+        land()
+    with open(broken, "w") as fh:
+        fh.write(body)
+    # The first steps are complete. Other records in their pages would show that they are fetched again.
+    with open(f"{workdir}/pages/10-19.json", "w") as fh:
+        fh.write('[{"order_id": "ORD-999"}]')
+    assert land() == list(range(75))
+    _write_pages(f"{workdir}/pages", 93, 10)
+    assert land() == list(range(93))
+
+
 def test_each_rate_date_is_asked_for_once(spark, workdir):
     asked = f"{workdir}/asked"
 
