@@ -86,7 +86,8 @@ def near_words(words: DataFrame) -> DataFrame:
     moves = F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.lit(n).alias("n")) for p, n in ((0, 0), (0, 1), (1, 1))])).alias("move")
     sought = lists.select(F.col("word").alias("near"), "gram", "place", "letters", moves).select("near", "gram", (F.col("place") + F.col("move.p")).alias("place"), (F.col("letters") + F.col("move.n")).alias("letters"))
     longer = F.length("word") > F.length("near")
-    found = lists.join(sought, ["gram", "place", "letters"]).where((longer | (F.col("near") < F.col("word"))) & (F.levenshtein("word", "near", 1) == 1))
+    # Spark takes the lists to be as small as the words they come from, and would send them all to every task.
+    found = lists.join(sought.hint("merge"), ["gram", "place", "letters"]).where((longer | (F.col("near") < F.col("word"))) & (F.levenshtein("word", "near", 1) == 1))
     pairs = found.select("word", "near").distinct()
     both = F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))))
     return pairs.select(both.alias("pair")).select("pair.*")
@@ -97,7 +98,7 @@ def roots(forms: DataFrame) -> DataFrame:
     reached = forms.select("word", F.col("form").alias("root"))
     while True:
         ahead = reached.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        joined = stage(reached.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "word-roots")
+        joined = stage(reached.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "word-roots")
         reached = joined.select("word", "root")
         if joined.where("moved").isEmpty():
             return reached
@@ -110,13 +111,14 @@ def spelling_variants(occurrences: DataFrame) -> DataFrame:
     don't count. Words of fewer than LEAST_LETTERS letters or LEAST_COUNT occurrences are left out.
     n_near is the number of words one edit away. The form is the most frequent of them, the first in
     code-point order among equals, if it is FORM_FACTOR times as frequent as the word, else null. The
-    root is reached by going on from form to form; a word without a form is its own root.
+    root is reached by going on from form to form; a word without a form is its own root. Tables of
+    words grow with the text, and a file of a few MB holds a million of them, so all are joined by sorting.
     """
     words = stage(occurrences.where(F.length("word") >= LEAST_LETTERS).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT), "words")
-    counted = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    counted = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("form")))
     near = counted.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     right = -F.col("best.n") >= FORM_FACTOR * F.col("n")
-    formed = words.join(near, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(right, F.col("best.form")).alias("form"), F.when(right, -F.col("best.n")).alias("form_n"))
+    formed = words.join(near.hint("merge"), "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(right, F.col("best.form")).alias("form"), F.when(right, -F.col("best.n")).alias("form_n"))
     formed = stage(formed, "word-forms")
-    return formed.join(roots(formed.where("form IS NOT NULL")), "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return formed.join(roots(formed.where("form IS NOT NULL")).hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.llm.conversation_repair import cheapest_repair, repair_conversations
 from orderflow.llm.spelling_variants import letter_runs, near_words, spelling_variants
@@ -101,3 +102,12 @@ def test_conversations(spark):
         3: (0, 0, 0, 0, 0, 3, "IK", [("user", ""), ("assistant", "Hi.")]),
     }
     assert repair_conversations(documents.limit(0)).collect() == []
+
+
+def test_no_table_of_words_is_sent_whole_to_every_task(spark):
+    """Spark's own choice for tables this small would be to broadcast them."""
+    words = spark.createDataFrame([("letter", 50), ("leter", 5), ("better", 7), ("latter", 6), ("mutter", 5)], "word string, times int")
+    found = spelling_variants(words.select("word", F.explode(F.sequence(F.lit(1), "times"))))
+    for table in (near_words(words.select("word")), found):
+        table.collect()
+        assert "BroadcastExchange" not in table._jdf.queryExecution().executedPlan().toString()
