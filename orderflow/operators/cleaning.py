@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import is_blank, read_order_ts, utc_date
-from orderflow.operators.dedup import DEFAULT_CHUNK_ROWS, distinct_with_copies, expand_range
+from orderflow.operators.dedup import DEFAULT_CHUNK_ROWS, expand_range, split_by_copies
 from orderflow.operators.rules import DUPLICATE_ROW, MISSING_CATEGORY, MISSING_CUSTOMER_ID, REJECT_REASONS, Rule, first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
 from orderflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
@@ -32,7 +32,8 @@ REASON = "reject_reason"
 def tag_lines(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Distinct raw rows with ``copies`` and the ``reject_reason`` of the kept copy (NULL if clean)."""
     rules = order_line_rules() if rules is None else rules
-    distinct = distinct_with_copies(raw.select(*RAW_COLUMNS), RAW_COLUMNS, COPIES)
+    alone, counted = split_by_copies(raw, RAW_COLUMNS, COPIES)
+    distinct = alone.withColumn(COPIES, F.lit(1).cast("long")).unionByName(counted)
     return distinct.withColumn(REASON, first_reason(rules))
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from orderflow.sources.tables import stage
 
 DEFAULT_CHUNK_ROWS = 1_000_000
+#: Most digests sent to every task, which take some 200 MB there.
+MOST_DIGESTS = 4_000_000
 
 
 def distinct_with_copies(df: DataFrame, cols: Sequence[str] | None = None, copies_col: str = "copies") -> DataFrame:
@@ -63,8 +65,31 @@ def expand_range(
 
 
 def row_digest(cols: Sequence[str]) -> Column:
-    """128 bits of a row's text. Equal rows have equal digests; the reverse is all but certain."""
-    return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit(1), *reversed(cols)).alias("b"))
+    """64 bits of a row's text. Equal rows have equal digests; others seldom do."""
+    return F.xxhash64(*cols)
+
+
+def repeated_digests(df: DataFrame, cols: Sequence[str], digest: Column | None = None) -> DataFrame:
+    """Digests that several rows have, each once. Tasks hold a few bytes for each row rather than its text.
+
+    They are sent to every task that looks them up, unless there are more than ``MOST_DIGESTS``.
+    """
+    digests = df.select((row_digest(cols) if digest is None else digest).alias("_digest"))
+    repeated = stage(digests.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest"), "repeated-digests")
+    return repeated.hint("broadcast") if repeated.count() <= MOST_DIGESTS else repeated
+
+
+def split_by_digest(df: DataFrame, cols: Sequence[str], repeated: DataFrame, digest: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have no copy, left where they stand, and those that must be compared by their text."""
+    rows = df.withColumn("_digest", row_digest(cols) if digest is None else digest)
+    return rows.join(repeated, "_digest", "left_anti").drop("_digest"), rows.join(repeated, "_digest", "left_semi").drop("_digest")
+
+
+def split_by_copies(df: DataFrame, cols: Sequence[str], copies_col: str = "copies", digest: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have no copy, and the distinct ones of all others with their number of copies."""
+    rows = df.select(*cols)
+    alone, several = split_by_digest(rows, cols, repeated_digests(rows, cols, digest), digest)
+    return alone, distinct_with_copies(several, cols, copies_col)
 
 
 def number_copies(
@@ -76,13 +101,10 @@ def number_copies(
 ) -> DataFrame:
     """Every input row with ``number_col``: copies of one row (NULL equal to NULL) get 1..n.
 
-    Digests are counted first. Rows whose digest occurs once are given number 1 where they stand; only
-    the others are compared by their text. Since copies are identical, which copy carries which
-    number does not matter; those rows are rebuilt from the copy counts.
+    Since copies are identical, which copy carries which number does not matter; rows that may have
+    copies are rebuilt from the copy counts.
     """
     cols = list(cols or df.columns)
-    rows = df.select(*cols, (row_digest(cols) if digest is None else digest).alias("_digest"))
-    repeated = stage(rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest"), "repeated-digests")
-    counted = distinct_with_copies(rows.join(repeated, "_digest", "left_semi").select(*cols), cols, "_copies")
+    alone, counted = split_by_copies(df, cols, "_copies", digest)
     several = expand_range(counted, F.lit(1), F.col("_copies"), number_col, chunk_rows).select(*cols, F.col(number_col).cast("int").alias(number_col))
-    return rows.join(repeated, "_digest", "left_anti").select(*cols, F.lit(1).alias(number_col)).unionByName(several)
+    return alone.select(*cols, F.lit(1).alias(number_col)).unionByName(several)

@@ -151,3 +151,11 @@ def test_rows_without_copies_are_not_shuffled(spark):
     # From the join that picks them down to their scan.
     alone = plan[plan.index("LeftAnti") :].split("Scan ")[0]
     assert "Exchange" not in alone and "BroadcastHashJoin" in plan
+
+
+def test_only_lines_that_may_have_copies_are_grouped_by_their_text(spark):
+    plan = ops.tag_lines(raw_df(spark, EDGE_LINES))._jdf.queryExecution().executedPlan().toString()
+    alone = plan[plan.index("LeftAnti") :].split("Scan ")[0]
+    assert "Exchange hash" not in alone and "Aggregate" not in alone
+    grouped = plan[plan.index("HashAggregate") :]
+    assert "LeftSemi" in grouped
