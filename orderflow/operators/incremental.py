@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import read_order_ts
 from orderflow.operators.cleaning import REASON
+from orderflow.operators.dedup import repeated_digests, split_by_digest
 from orderflow.operators.membership import not_in
 from orderflow.operators.rules import first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
@@ -110,9 +111,11 @@ def line_history(target: DataFrame, changes: DataFrame, key: Sequence[str] = KEY
     ends = versions.where("is_first").select(*key, F.col("valid_from").alias("_end"))
     start = target.select(*cols).join(ends, key, "left").select(*cols, F.lit(True).alias("_start"), F.col("_end"))
     change = first.select(*cols, F.lit(True).alias("_change"), "valid_from", "valid_to")
-    held = start.unionByName(change, allowMissingColumns=True).groupBy(*cols).agg(
-        *[F.max(c).alias(c) for c in ("_start", "_change", "_end", "valid_from", "valid_to")]
-    )
+    marks = ["_start", "_change", "_end", "valid_from", "valid_to"]
+    # Most lines stand alone. Only those that may have copies are brought together.
+    repeated = repeated_digests(target.select(*cols).unionByName(first.select(*cols)), cols)
+    alone, several = split_by_digest(start.unionByName(change, allowMissingColumns=True), cols, repeated)
+    held = alone.select(*cols, *marks).unionByName(several.groupBy(*cols).agg(*[F.max(c).alias(c) for c in marks]))
     held = held.select(
         *cols, F.when(F.col("_start").isNull(), F.col("valid_from")).alias("valid_from"),
         F.when(F.col("_change"), F.col("valid_to")).otherwise(F.col("_end")).alias("valid_to"),

@@ -114,3 +114,13 @@ def test_key_changes_from_stored_summaries(spark, workdir):
     assert got[4, "order_id"] == (10, 10, 10, 0, 0)
     assert got[2, "sku"] == (350, 1, 0, 1, 0) and got[2, "order_id+sku"] == (350, 175, 25, 150, 50)
     assert got[2, "customer_id"] == (350, 7, 0, 7, 0)
+
+
+def test_lines_without_copies_are_not_grouped_by_their_text(spark):
+    # Made-up lines, one of them twice, and a change to another.
+    lines = raw_df(spark, [line(order_id=name) for name in "AABC"])
+    changes = spark.createDataFrame([(*line(order_id="C", qty="7"), 1, dt.datetime(2026, 1, 1))], UPDATE_SCHEMA)
+    history = line_history(lines, changes)
+    assert Counter(row["order_id"] for row in history.collect()) == {"A": 1, "B": 1, "C": 2}
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
