@@ -30,6 +30,8 @@ from orderflow.sources.tables import stage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OK = 200
+#: Decoded records are handed on once there are so many, since they take many times the memory of their JSON.
+RECORDS_AT_ONCE = 5_000
 
 
 class _Int(str):
@@ -125,6 +127,12 @@ def records_from_bodies(bodies: DataFrame, fields: Sequence[str] = RAW_COLUMNS,
     carried = [bodies.schema[c] for c in carry]
     schema = T.StructType(carried + [T.StructField(f, T.StringType(), True) for f in fields])
 
+    def table(rows: list[list]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=carry + fields)
+        for f in fields:
+            out[f] = out[f].astype(object)
+        return out
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
@@ -132,10 +140,10 @@ def records_from_bodies(bodies: DataFrame, fields: Sequence[str] = RAW_COLUMNS,
                 extra = [pdf[c].iloc[i] for c in carry]
                 for rec in _page_records(body, page_no):
                     rows.append(extra + [as_text(rec, f) for f in fields])
-            out = pd.DataFrame(rows, columns=carry + fields)
-            for f in fields:
-                out[f] = out[f].astype(object)
-            yield out
+                if len(rows) >= RECORDS_AT_ONCE:
+                    yield table(rows)
+                    rows = []
+            yield table(rows)
 
     needed = list(dict.fromkeys(["page_no", "body", *carry]))
     return bodies.select(*needed).mapInPandas(decode, schema)

@@ -1,7 +1,10 @@
 import datetime as dt
 import json
 
+import pandas as pd
+
 from orderflow.schemas import ORDER_PAGES_SCHEMA
+from orderflow.sources import order_pages as pages_src
 from orderflow.sources.order_pages import field_kind_counts, land_order_pages, latest_successful, page_fetch_report
 
 T0 = dt.datetime(2026, 1, 6, 2, 0, 0)
@@ -79,3 +82,23 @@ def test_page_fetch_report_counts(spark):
     assert rep[0] == {"page_no": 0, "fetches": 2, "failed_fetches": 1, "landed": True, "records": 1000, "short_page": False, "repeated_success": False}
     assert rep[1]["short_page"] and rep[1]["repeated_success"] and rep[1]["records"] == 1
     assert rep[2] == {"page_no": 2, "fetches": 1, "failed_fetches": 1, "landed": False, "records": 0, "short_page": False, "repeated_success": False}
+
+
+class _Taken:
+    """Stands for a table of pages and gives back the function that would decode them."""
+
+    schema = {}
+
+    def select(self, *_):
+        return self
+
+    def mapInPandas(self, decode, _):
+        return decode
+
+
+def test_decoded_records_are_handed_on_before_the_next_pages_are_decoded():
+    decode = pages_src.records_from_bodies(_Taken(), ["order_id"])
+    body = json.dumps([{"order_id": f"O{n}"} for n in range(1_000)])
+    tables = list(decode(iter([pd.DataFrame({"page_no": range(30), "body": [body] * 30})])))
+    assert sum(map(len, tables)) == 30_000
+    assert max(map(len, tables)) < pages_src.RECORDS_AT_ONCE + 1_000
