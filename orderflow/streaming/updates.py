@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from orderflow.session import rocksdb_state
 from orderflow.sources.tables import stage
 from orderflow.streaming.epochs import EpochTable
 
+#: Rows whose copies a task counts at a time.
+ROWS_AT_ONCE = 100_000
 STREAM_CLEAN_SCHEMA = T.StructType(
     list(CLEAN_SCHEMA.fields)
     + [T.StructField("batch_id", T.LongType(), True), T.StructField("received_at", T.TimestampType(), True)]
@@ -55,20 +58,35 @@ def count_copies(stream: DataFrame) -> DataFrame:
     where its counts meet. What has arrived is keyed state. Batches are told apart by their start time.
     """
 
-    def counted_once(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct rows of one task with their copies and first arrival, from rows or from such counts."""
-        counted = None
+    names = [*RAW_COLUMNS, "copies", "received_at", "batch_id"]
+
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        rows = pa.concat_tables(parts, promote_options="default").group_by(RAW_COLUMNS, use_threads=False)
+        return rows.aggregate([("copies", "sum"), ("received_at", "min"), ("batch_id", "min")]).rename_columns(names)
+
+    def counted_once(parts: Iterator[pa.RecordBatch], most: float = math.inf) -> Iterator[pa.RecordBatch]:
+        """The distinct rows of one task with their copies and first arrival, from rows or from such counts.
+
+        Counts of more than ``most`` rows are handed on, and counting starts anew.
+        """
+        held, fresh = [], 0
         for part in parts:
-            rows = pa.Table.from_batches([part])
-            rows = rows if counted is None else pa.concat_tables([counted, rows], promote_options="default")
-            counted = rows.group_by(RAW_COLUMNS, use_threads=False).aggregate([("copies", "sum"), ("received_at", "min"), ("batch_id", "min")])
-            counted = counted.rename_columns([*RAW_COLUMNS, "copies", "received_at", "batch_id"])
-        if counted is not None:
-            yield from counted.to_batches()
+            held.append(pa.Table.from_batches([part]))
+            fresh += part.num_rows
+            # Merged when they have doubled, so that a row is counted again a few times only.
+            if fresh >= max(ROWS_AT_ONCE, held[0].num_rows):
+                held, fresh = [merged(held)], 0
+                if held[0].num_rows > most:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from merged(held).to_batches()
+
+    def counted_in_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from counted_once(parts, ROWS_AT_ONCE // 2)
 
     kinds = T.StructType([*RAW_SCHEMA, T.StructField("copies", T.LongType()), T.StructField("received_at", T.TimestampType()), T.StructField("batch_id", T.LongType())])
     rows = stream.select(*RAW_COLUMNS, F.lit(1).cast("long").alias("copies"), "received_at", "batch_id")
-    counted = rows.mapInArrow(counted_once, kinds).repartition(*RAW_COLUMNS).mapInArrow(counted_once, kinds).withColumn("began", F.current_timestamp())
+    counted = rows.mapInArrow(counted_in_parts, kinds).repartition(*RAW_COLUMNS).mapInArrow(counted_once, kinds).withColumn("began", F.current_timestamp())
     own = F.max(F.struct("began", "copies", "received_at", "batch_id")).alias("own")
     return counted.groupBy(*RAW_COLUMNS).agg(F.sum("copies").alias("arrived"), own).select(*RAW_COLUMNS, "arrived", "own.copies", "own.received_at", "own.batch_id")
 

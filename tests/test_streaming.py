@@ -2,10 +2,11 @@ import glob
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from orderflow.operators.cleaning import clean_lines, tag_lines
-from orderflow.schemas import ORDER_PAGES_SCHEMA, UPDATE_COLUMNS, UPDATE_SCHEMA
+from orderflow.schemas import ORDER_PAGES_SCHEMA, RAW_COLUMNS, UPDATE_COLUMNS, UPDATE_SCHEMA
 from orderflow.sources.order_pages import land_order_pages
 from orderflow.streaming import pages, updates
 from orderflow.streaming.sources import stream_table
@@ -244,3 +245,39 @@ def test_merged_epochs_keep_reads_level(spark, workdir):
     assert [r["epoch"] for r in table.read(spark, 14, of=spark.createDataFrame([(1,)], "key long")).collect()] == [13]
     # Eighteen single epochs are no longer read.
     assert [path.rpartition("=")[2] for path in table.runs(20)] == ["-1--1", "0-8", "9-17", "18-18", "19-19"]
+
+
+class _Passes:
+    """Stands for a stream and keeps the functions that its tasks would run."""
+
+    def __init__(self):
+        self.functions = []
+
+    def mapInArrow(self, function, _):
+        self.functions.append(function)
+        return self
+
+    def __getattr__(self, _):
+        return lambda *_: self
+
+
+def test_tasks_hand_on_their_counts_before_they_hold_all_rows(spark):
+    passes = _Passes()
+    updates.count_copies(passes)
+    held, given = 0, 0
+
+    def parts():
+        nonlocal held
+        for start in range(0, 600_000, 10_000):
+            held = max(held, start - given)
+            ids = [f"O{n // 2}" for n in range(start, start + 10_000)]
+            names = [*RAW_COLUMNS, "copies", "received_at", "batch_id"]
+            yield pa.record_batch([pa.array(ids)] * len(RAW_COLUMNS) + [pa.array([1] * 10_000)] * 3, names)
+
+    counts = []
+    for part in passes.functions[0](parts()):
+        given += sum(part["copies"].to_pylist())
+        counts.append(part)
+    assert given == 600_000 and held < 250_000
+    whole = pa.Table.from_batches(passes.functions[1](iter(counts)))
+    assert whole.num_rows == 300_000 and set(whole["copies"].to_pylist()) == {2}
