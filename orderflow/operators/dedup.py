@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderflow.sources.tables import stage
 
 DEFAULT_CHUNK_ROWS = 1_000_000
-#: Most digests sent to every task, which take some 200 MB there.
+#: Most digests sent to every task, which take some 260 MB there.
 MOST_DIGESTS = 4_000_000
 
 
