@@ -163,7 +163,8 @@ def near_duplicate_groups(documents: DataFrame, least_percent: int = LEAST_PERCE
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     clusters = connected(banded.join(buckets, "band").select(F.col("doc_id").alias("a"), "b")).checkpoint()
-    links = _compared(documents, clusters, least_percent)
+    # Stored first: tasks that went on to join up the links would run two Python processes each.
+    links = _compared(documents, clusters, least_percent).checkpoint()
     groups = connected(links)
     same = signed.join(twins, ["set_hash", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("id"))
     return same.join(groups, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
