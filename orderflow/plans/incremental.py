@@ -15,12 +15,13 @@ from orderflow.operators import incremental as inc
 from orderflow.operators import rates as fx
 from orderflow.operators.cleaning import clean_lines, tag_lines
 from orderflow.operators.key_changes import batch_keys, month_changes
+from orderflow.operators.membership import split_by_key
 from orderflow.operators.quality import spend_summary
 from orderflow.operators.reports import spend_by
 from orderflow.operators.rules import first_reason, order_line_rules
 from orderflow.plans import sql_fragments as q
 from orderflow.plans.inputs import order_lines_raw, order_updates, rate_quotes
-from orderflow.schemas import CLEAN_COLUMNS, LINE_DAYS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS
+from orderflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, LINE_DAYS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UPDATE_COLUMNS
 from orderflow.session import scratch_path
 from orderflow.sources.keyed_table import KeyedTable
 from orderflow.sources.tables import overwrite, overwrite_partitions, publish, stage, table_path
@@ -161,18 +162,31 @@ def run_stored_refresh(spark: SparkSession, target_path: str, raw_path: str, cha
 def run_partitioned_refresh(target_path: str, target_raw: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply ``changes`` to the clean table at ``target_path``, stored by ``fx_reference_date``.
 
-    Only partitions of touched dates are rewritten; exact copies always share a rate date, so
-    cleaning the merged rows of those dates alone gives the same rows as cleaning everything.
-    A touched date left without clean rows is overwritten with an empty partition.
+    ``target_raw`` holds the raw lines that the table was cleaned from. Only partitions of touched
+    dates are rewritten. Copies of a line share its key, so clean lines whose key didn't change stay
+    as they are, and go from the old file of their date to the new one without a shuffle. Lines
+    without a full key are cleaned again. A touched date left without clean rows is overwritten with
+    an empty partition. If a run breaks off while Spark swaps the files of dates, write the table anew.
     """
+    spark, day, keyless = target_raw.sparkSession, read_date(F.col(PARTITION_COL)), F.expr("order_id IS NULL OR sku IS NULL")
     winners = stage(inc.key_winners(changes), "key-winners")
-    replaced = target_raw.join(winners.select(*inc.KEY), inc.KEY, "left_semi").select(read_date(F.col(PARTITION_COL)))
-    return _refresh_dates(target_path, target_raw, changes, winners, replaced)
-
-
-def _refresh_dates(target_path: str, lines: DataFrame, changes: DataFrame, winners: DataFrame, replaced: DataFrame, raw_path: str | None = None) -> DataFrame:
-    """Merge the changes into the lines of the days they touch and replace those days' partitions:
-    the clean ones and, with ``raw_path``, the raw ones."""
+    added = winners.select("row.*").unionByName(stage(inc.loose_rows(target_raw, changes, inc.KEY, RAW_COLUMNS), "keyless-lines"))
+    stored = spark.read.schema(CLEAN_SCHEMA).parquet(target_path)
+    keys = winners.select(*inc.KEY)
+    kept, likely = split_by_key(stored.where(~keyless), keys, inc.KEY)
+    touched = _days_of(likely.join(keys, inc.KEY, "left_semi").select(PARTITION_COL), added.select(day))
+    again = target_raw.where(keyless & _on_days(day, touched)).select(*RAW_COLUMNS)
+    stays = likely.where(_on_days(F.col(PARTITION_COL), touched)).join(keys, inc.KEY, "left_anti")
+    fresh = stage(clean_lines(tag_lines(added.unionByName(again))).unionByName(stays).select(*CLEAN_COLUMNS), "fresh-lines")
+    kept = kept.where(_on_days(F.col(PARTITION_COL), touched)).select(*CLEAN_COLUMNS)
+    left = _days_of(kept.select(PARTITION_COL), fresh.select(PARTITION_COL))
+    _replace_dates(kept.unionByName(fresh.hint("rebalance", PARTITION_COL)), target_path, PARTITION_COL, set(touched) - set(left), in_place=True)
+    return spark.read.parquet(target_path)
+
+
+def _refresh_dates(target_path: str, lines: DataFrame, changes: DataFrame, winners: DataFrame, replaced: DataFrame, raw_path: str) -> DataFrame:
+    """Merge the changes into the lines of the days they touch and replace those days' partitions,
+    the clean and the raw ones."""
     day = read_date(F.col(PARTITION_COL))
     loose = stage(inc.loose_rows(lines, changes, inc.KEY, RAW_COLUMNS), "keyless-lines")
     touched = _days_of(replaced, winners.select("row.*").select(day), loose.select(day))
@@ -181,15 +195,14 @@ def _refresh_dates(target_path: str, lines: DataFrame, changes: DataFrame, winne
     # A day keeps a clean line if any of its lines, copies or not, breaks no rule.
     kept = _days_of(merged.where(first_reason(order_line_rules()).isNull()).select(day))
     _replace_dates(clean_lines(tag_lines(merged)).select(*CLEAN_COLUMNS), target_path, PARTITION_COL, set(touched) - set(kept))
-    if raw_path:
-        left = _days_of(merged.select(day))
-        _replace_dates(merged.withColumn(RAW_DAY, day), raw_path, RAW_DAY, set(touched) - set(left))
+    left = _days_of(merged.select(day))
+    _replace_dates(merged.withColumn(RAW_DAY, day), raw_path, RAW_DAY, set(touched) - set(left))
     return lines.sparkSession.read.parquet(target_path)
 
 
-def _replace_dates(fresh: DataFrame, path: str, column: str, emptied: set[dt.date | None]) -> None:
+def _replace_dates(fresh: DataFrame, path: str, column: str, emptied: set[dt.date | None], in_place: bool = False) -> None:
     """Overwrite the dates of a table that ``fresh`` has rows for, and empty others."""
-    overwrite_partitions(fresh, path, column)
+    overwrite_partitions(fresh, path, column, in_place)
     empty = fresh.sparkSession.createDataFrame([], fresh.drop(column).schema)
     for day in emptied:
         name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()

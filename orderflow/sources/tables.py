@@ -54,6 +54,11 @@ def append(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     df.select(*columns).write.mode("append").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Rewrite only the partitions of ``partition_col`` present in ``df``; others stay untouched."""
-    df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, in_place: bool = False) -> None:
+    """Rewrite only the partitions of ``partition_col`` present in ``df``; others stay untouched.
+
+    With ``in_place`` rows are written by the tasks that hold them. That suits rows read from a table
+    with the same partitions, even this one, as each task then holds few of them.
+    """
+    rows = df if in_place else df.hint("rebalance", partition_col)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)

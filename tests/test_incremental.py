@@ -5,8 +5,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from orderflow.operators import incremental as inc
+from orderflow.operators import membership
+from orderflow.plans import incremental
 from orderflow.plans.incremental import lines_by_key, run_incremental_extract, run_partitioned_refresh, run_stored_refresh, run_upsert, write_partitioned_clean, write_raw_by_date
 from orderflow.schemas import RAW_COLUMNS, UPDATE_COLUMNS, UPDATE_SCHEMA
+from orderflow.sources.tables import overwrite_partitions
 from tests.compare import data_dir
 from tests.rows import line, raw_df
 
@@ -107,6 +110,34 @@ def test_partitioned_refresh_rewrites_only_touched_dates(spark, workdir):
     assert got == {"A": (dt.date(2025, 1, 4), 3), "B": (dt.date(2025, 1, 2), 2), "C": (dt.date(2025, 1, 3), 2), "D": (None, 2)}
 
 
+def test_unchanged_lines_are_not_shuffled_by_a_refresh(spark, workdir, monkeypatch):
+    target_raw = raw_df(spark, [line(order_id=f"A{n}") for n in range(40)] + [line(order_id=None), line(order_id=None)])
+    changes = _upd(spark, [(line(order_id="A1", qty="3"), 1, 0), (line(order_id="new", sku=None), 1, 0)])
+    path, plans = f"{workdir}/clean_by_date", []
+    write_partitioned_clean(target_raw, path)
+
+    def noted(rows, path, column, in_place=False):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString() if in_place else "RebalancePartitions")
+        return overwrite_partitions(rows, path, column, in_place)
+
+    monkeypatch.setattr(incremental, "overwrite_partitions", noted)
+    for _ in range(2):  # A second run changes nothing.
+        got = Counter((r["order_id"], r["qty"]) for r in run_partitioned_refresh(path, target_raw, changes).collect())
+        assert got == Counter([(f"A{n}", 3 if n == 1 else 2) for n in range(40)] + [(None, 2), ("new", 2)])
+    # Only new lines are dealt out by date.
+    assert len(plans) == 2 and all("Union" in plan.partition("RebalancePartitions")[0] for plan in plans)
+
+
+def test_rows_set_apart_have_none_of_the_keys(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("cast(id % 1000 AS string) AS a", "id AS b")
+    keys = spark.range(0, 2000, 7).selectExpr("cast(id AS string) AS a")
+    for most in (membership.MOST_BITS, 64):  # With few bits most rows are marked by chance.
+        monkeypatch.setattr(membership, "MOST_BITS", most)
+        apart, likely = ([r["b"] for r in part.collect()] for part in membership.split_by_key(rows, keys, ["a"]))
+        assert sorted(apart + likely) == list(range(3000)) and all(n % 1000 % 7 for n in apart)
+        assert most == 64 or len(likely) < 3000 / 7 * 1.5
+
+
 def test_refreshes_follow_each_other(spark, workdir):
     raw = raw_df(spark, [line(order_id="A", fx_reference_date="2025-01-01"), line(order_id="B", fx_reference_date="2025-01-01"), line(order_id=None, fx_reference_date="2025-01-02")])
     clean, stored = f"{workdir}/clean", f"{workdir}/raw"
