@@ -72,14 +72,27 @@ def reports_by_day(lines: DataFrame, rates: DataFrame, days: DataFrame) -> DataF
     """One quality report with the grand total for each ``run_date`` of ``days``.
 
     ``rates`` holds a rate table for every run_date. Amounts are summed by customer or country, rate
-    date and currency first, and only these sums meet every day's rates.
+    date and currency first. The sums of one customer are brought together before they meet the days'
+    rates, a month of them in one row, so that no row is shuffled once for every day.
     """
     day, rate_key = ["run_date"], ["fx_date", "currency"]
     lines = lines.withColumnRenamed("fx_reference_date", "fx_date")
 
+    names = {number: f"day_{number}" for number in range(1, 32)}
+    of_day = [F.max(F.when(F.dayofmonth("run_date") == number, F.col("rate_to_eur"))).alias(name) for number, name in names.items()]
+    known = F.expr("bit_or(shiftleft(1L, day(run_date) - 1))").alias("known")
+    # One row for each rate date, currency and month: few, however many lines there are.
+    months = F.broadcast(rates.groupBy(*rate_key, F.trunc("run_date", "month").alias("month")).agg(known, *of_day))
+
     def totals(some: DataFrame, by: str) -> DataFrame:
-        sums = some.groupBy(by, *rate_key).agg(F.sum("line_total").alias("amount"))
-        return sums.join(rates, rate_key).groupBy(*day, by).agg(F.sum(F.col("amount") / F.col("rate_to_eur")).alias("eur"))
+        sums = some.groupBy(by, *rate_key).agg(F.sum("line_total").alias("amount")).repartition(by)
+        eur = [F.sum(F.col("amount") / F.col(name)).alias(name) for name in names.values()]
+        wide = sums.join(months, rate_key).groupBy(by, "month").agg(F.bit_or("known").alias("known"), *eur)
+        each = [
+            F.struct(F.date_add("month", number - 1).alias("run_date"), F.col(name).alias("eur"), (F.getbit("known", F.lit(number - 1)) == 1).alias("is_known"))
+            for number, name in names.items()
+        ]
+        return wide.select(by, F.inline(F.array(*each))).where("is_known").drop("is_known")
 
     completed = with_status(lines)
     spend = totals(completed, "customer_id").withColumn("eur", F.round("eur", 2)).groupBy(*day).agg(

@@ -1,12 +1,13 @@
 """Line history, chained refreshes and daily reports against rows and laws worked out by hand."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 from orderflow.operators import rates as fx
 from orderflow.operators.cleaning import clean_lines, tag_lines
 from orderflow.operators.incremental import line_history, upsert
-from orderflow.operators.quality import spend_summary
+from orderflow.operators.quality import reports_by_day, spend_summary
 from orderflow.operators.reports import spend_by
 from orderflow.plans import incremental, reports
 from orderflow.plans.inputs import order_lines_raw, order_updates, rate_quotes
@@ -124,3 +125,19 @@ def test_lines_without_copies_are_not_grouped_by_their_text(spark):
     assert Counter(row["order_id"] for row in history.collect()) == {"A": 1, "B": 1, "C": 2}
     plan = history._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_customers_are_not_shuffled_once_for_every_day(spark):
+    """Two days in different months; the RON rate is known from the second one on."""
+    need, january, february = dt.date(2026, 1, 1), dt.date(2026, 1, 31), dt.date(2026, 2, 1)
+    lines = [(1, 10.0, "EUR"), (1, 50.0, "RON"), (2, -20.0, "RON"), (3, None, "EUR"), (None, 1.0, "EUR")]
+    lines = spark.createDataFrame(
+        [(customer, "completed", "Books", "RO", total, currency, need) for customer, total, currency in lines],
+        "customer_id long, status string, category string, country string, line_total double, currency string, fx_reference_date date",
+    )
+    rates = [(need, "EUR", 1.0, january), (need, "EUR", 1.0, february), (need, "RON", 5.0, february)]
+    rates = spark.createDataFrame(rates, "fx_date date, currency string, rate_to_eur double, run_date date")
+    found = reports_by_day(lines, rates, spark.createDataFrame([(january,), (february,)], "run_date date"))
+    assert "hashpartitioning(run_date, customer_id" not in re.sub(r"#\d+L?", "", found._jdf.queryExecution().executedPlan().toString())
+    got = {r["run_date"]: (r["missing_rates"], r["negatives"], r["customers"], r["countries"], r["grand_total_eur"]) for r in found.collect()}
+    assert got == {january: (2, 0, 3, 0, 11.0), february: (0, 1, 4, 0, 17.0)}
