@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import read_order_ts
 from orderflow.operators.cleaning import REASON
 from orderflow.operators.dedup import repeated_digests, split_by_digest
-from orderflow.operators.membership import not_in
+from orderflow.operators.membership import not_in, split_by_key
 from orderflow.operators.rules import first_reason, order_line_rules
 from orderflow.operators.typed import typed_columns
 from orderflow.schemas import RAW_COLUMNS
@@ -91,6 +91,16 @@ def upsert(
     return kept.unionByName(replaced).unionByName(loose).select(*cols)
 
 
+def upsert_in_place(target: DataFrame, winners: DataFrame, loose: DataFrame, key: Sequence[str] = KEY, cols: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """``upsert`` for a target that isn't stored by key: a bitmap of the changed keys tells which rows
+    stay, so that only rows likely to be replaced are shuffled."""
+    key, cols = list(key), list(cols)
+    rows, keys = target.select(*cols), winners.select(*key)
+    kept, likely = split_by_key(rows.where(~_null_key(rows, key)), keys, key)
+    stays = kept.unionByName(likely.join(keys, key, "left_anti").select(*cols)).unionByName(rows.where(_null_key(rows, key)))
+    return stays.unionByName(winners.select("row.*").select(*cols)).unionByName(loose.select(*cols))
+
+
 def line_history(target: DataFrame, changes: DataFrame, key: Sequence[str] = KEY, cols: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Each distinct line with the periods (``valid_from``, ``valid_to``) in which merging the changes
     by arrival would have held it. NULL means from the start, and until now.

@@ -159,7 +159,9 @@ def run_stored_refresh(spark: SparkSession, target_path: str, raw_path: str, cha
     return refreshed
 
 
-def run_partitioned_refresh(target_path: str, target_raw: DataFrame, changes: DataFrame) -> DataFrame:
+def run_partitioned_refresh(
+    target_path: str, target_raw: DataFrame, changes: DataFrame, winners: DataFrame | None = None, loose: DataFrame | None = None
+) -> DataFrame:
     """Apply ``changes`` to the clean table at ``target_path``, stored by ``fx_reference_date``.
 
     ``target_raw`` holds the raw lines that the table was cleaned from. Only partitions of touched
@@ -167,10 +169,12 @@ def run_partitioned_refresh(target_path: str, target_raw: DataFrame, changes: Da
     as they are, and go from the old file of their date to the new one without a shuffle. Lines
     without a full key are cleaned again. A touched date left without clean rows is overwritten with
     an empty partition. If a run breaks off while Spark swaps the files of dates, write the table anew.
+    ``winners`` and ``loose`` may pass precomputed ``key_winners`` and ``loose_rows``.
     """
     spark, day, keyless = target_raw.sparkSession, read_date(F.col(PARTITION_COL)), F.expr("order_id IS NULL OR sku IS NULL")
-    winners = stage(inc.key_winners(changes), "key-winners")
-    added = winners.select("row.*").unionByName(stage(inc.loose_rows(target_raw, changes, inc.KEY, RAW_COLUMNS), "keyless-lines"))
+    winners = stage(inc.key_winners(changes), "key-winners") if winners is None else winners
+    loose = stage(inc.loose_rows(target_raw, changes, inc.KEY, RAW_COLUMNS), "keyless-lines") if loose is None else loose
+    added = winners.select("row.*").unionByName(loose)
     stored = spark.read.schema(CLEAN_SCHEMA).parquet(target_path)
     keys = winners.select(*inc.KEY)
     kept, likely = split_by_key(stored.where(~keyless), keys, inc.KEY)
@@ -238,18 +242,23 @@ def incremental_refreshes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_refreshes(raw: DataFrame, deliveries: Sequence[DataFrame], quotes: DataFrame, warehouse: str) -> DataFrame:
-    """Store raw and clean lines by rate date under ``warehouse``, merge each delivery into what the
-    last one stored and rebuild ``customer_spend_eur``. Returns one row of counts per delivery."""
-    spark = raw.sparkSession
-    raw_path, clean_path = table_path(warehouse, "orders_raw"), table_path(warehouse, "orders_clean")
-    write_raw_by_date(raw, raw_path)
+    """Store clean lines by rate date under ``warehouse``, merge each delivery into the lines that the
+    last one stored and rebuild ``customer_spend_eur``. Returns one row of counts per delivery.
+
+    Every delivery stores the merged raw lines as a table of its own, ``orders_raw_<number>``. Lines
+    that it doesn't change are copied by the tasks that read them, whatever dates it touches.
+    """
+    spark, clean_path = raw.sparkSession, table_path(warehouse, "orders_clean")
     write_partitioned_clean(raw, clean_path)
     rows = []
     for number, changes in enumerate(deliveries, start=1):
-        clean = run_stored_refresh(spark, clean_path, raw_path, changes)
+        winners = stage(inc.key_winners(changes), "key-winners")
+        loose = stage(inc.loose_rows(raw, changes, inc.KEY, RAW_COLUMNS), "keyless-lines")
+        clean = run_partitioned_refresh(clean_path, raw, changes, winners, loose)
+        raw = publish(inc.upsert_in_place(raw, winners, loose), warehouse, f"orders_raw_{number}")
         converted = fx.convert_to_eur(clean, fx.sized_for_join(fx.build_fx_rates(clean, quotes)))
         spend = publish(spend_by(converted, ordered=False), warehouse, "customer_spend_eur")
-        rows.append((number, changes.count(), spark.read.parquet(raw_path).count(), clean.count(), *spend_summary(spend).first()))
+        rows.append((number, changes.count(), raw.count(), clean.count(), *spend_summary(spend).first()))
     return spark.createDataFrame(rows, "delivery int, updates long, raw_lines long, clean_lines long, customers long, grand_total_eur double")
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.session import scratch_path
 
+#: Codec of stored tables, which takes less room than Spark's default. Staged ones are read once or twice and keep the default.
+CODEC = "zstd"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -29,9 +32,9 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = Non
     few files; adaptive execution still splits a partition that holds a large share of rows.
     """
     if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path, compression=CODEC)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression=CODEC)
 
 
 def publish(df: DataFrame, warehouse: str, name: str) -> DataFrame:
@@ -61,4 +64,4 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str, in_place:
     with the same partitions, even this one, as each task then holds few of them.
     """
     rows = df if in_place else df.hint("rebalance", partition_col)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path, compression=CODEC)

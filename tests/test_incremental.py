@@ -128,6 +128,21 @@ def test_unchanged_lines_are_not_shuffled_by_a_refresh(spark, workdir, monkeypat
     assert len(plans) == 2 and all("Union" in plan.partition("RebalancePartitions")[0] for plan in plans)
 
 
+def test_lines_that_no_delivery_changes_are_merged_without_a_shuffle(spark):
+    same = line(order_id="A0")
+    target = raw_df(spark, [line(order_id=f"A{n}") for n in range(40)] + [same, line(order_id=None), line(order_id=None)])
+    changes = _upd(spark, [(line(order_id="A1", qty="3"), 1, 0), (line(order_id="new"), 1, 0), (line(order_id=None), 1, 0), (line(order_id="new", sku=None), 1, 0)])
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = inc.upsert_in_place(target, inc.key_winners(changes), inc.loose_rows(target, changes, inc.KEY, RAW_COLUMNS))
+        unchanged = merged._jdf.queryExecution().sparkPlan().children().apply(0).toString()
+        assert "BroadcastHashJoin" in unchanged and "SortMergeJoin" not in unchanged
+        assert _ms(merged.collect()) == _ms(inc.upsert(target, changes).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+
+
 def test_rows_set_apart_have_none_of_the_keys(spark, monkeypatch):
     rows = spark.range(3000).selectExpr("cast(id % 1000 AS string) AS a", "id AS b")
     keys = spark.range(0, 2000, 7).selectExpr("cast(id AS string) AS a")
